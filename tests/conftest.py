@@ -7,13 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import Awkward, write_archive
+from tests.support import settings
+from trendweir.operators import skew
 from trendweir.sources.workspace import Workspace
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
-    settings = {
+    options = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
@@ -23,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()
@@ -38,3 +41,24 @@ def data_dir() -> Path:
 @pytest.fixture
 def space(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_archive(tmp_path_factory.mktemp("awkward"), Awkward(7).tables())
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Send small data down the paths meant for large data: no broadcasts, and hot keys split."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def foreign_session(spark: SparkSession) -> Iterator[None]:
+    """A session far from UTC, whose clocks change within the test data, and without ANSI mode."""
+    changes = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
+    with settings(spark, changes):
+        yield

@@ -1,14 +1,16 @@
 """Building small DataFrames and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,6 +41,14 @@ def frame(
     return spark.createDataFrame(arrow_table(schema, records))
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], input_type: str, values: Iterable
+) -> list:
+    """What a column function makes of each value, in order."""
+    inputs = frame(spark, f"value {input_type}", [(value,) for value in values])
+    return inputs.select(function(F.col("value")).alias("result")).toArrow()[0].to_pylist()
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -64,17 +74,27 @@ def run_sql(sql: str, archive: Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def plan(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
-    previous = {key: spark.conf.get(key) for key in changes}
+    previous = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in previous.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _sorted(records: Iterable[tuple]) -> list[tuple]:

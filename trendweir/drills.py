@@ -5,8 +5,9 @@ touching production tables.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from enum import Enum, auto
 from functools import reduce
 
@@ -44,23 +45,28 @@ class UnreliableWarehouse(FolderWarehouse):
 
     def __init__(self, warehouse: FolderWarehouse, table: str, fault: Fault) -> None:
         super().__init__(warehouse.spark, warehouse.path)
-        self._pending = {(table, fault)}
+        self._pending = {table: fault}
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._strike(table, Fault.BEFORE_WRITE)
-        super().replace(table, rows)
-        self._strike(table, Fault.AFTER_WRITE)
+        with self._at_risk(table):
+            super().replace(table, rows)
 
     def append(self, table: str, rows: DataFrame, batch: str) -> bool:
-        self._strike(table, Fault.BEFORE_WRITE)
-        added = super().append(table, rows, batch)
-        self._strike(table, Fault.AFTER_WRITE)
-        return added
-
-    def _strike(self, table: str, moment: Fault) -> None:
-        if (table, moment) in self._pending:
-            self._pending.clear()
-            raise Outage(f"drill: {moment.name} failure on {table}")
+        with self._at_risk(table):
+            return super().append(table, rows, batch)
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], batch: str) -> bool:
+        with self._at_risk(table):
+            return super().upsert(table, rows, keys, batch)
+
+    @contextmanager
+    def _at_risk(self, table: str) -> Iterator[None]:
+        fault = self._pending.pop(table, None)
+        if fault is Fault.BEFORE_WRITE:
+            raise Outage(f"drill: {table} cannot be written")
+        yield
+        if fault is Fault.AFTER_WRITE:
+            raise Outage(f"drill: the write to {table} is not acknowledged")
 
 
 def warehouse_refresh(spark: SparkSession, archive: str) -> DataFrame:

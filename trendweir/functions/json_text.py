@@ -6,6 +6,8 @@ damaged message pass as a good one, so the functions here close those gaps.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,11 +25,14 @@ _STRICT = {
 _MARK = "\ufdd0\ufdd1"
 
 # The numbers that do not survive a trip through a double: fractions, exponents and minus zero.
-_INEXACT = r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0)"
+# `_UP_TO_INEXACT` steps over strings, whose content only looks like such a number.
+_INEXACT = r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0)(?=\s*+[,}\]])"
+_OPENER = r"[:,\[]\s*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_INEXACT = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_INEXACT}))*+:\s*+)({_INEXACT})'
+_UP_TO_INEXACT = rf'\G((?:{_STRING}|[^":,\[]++|{_OPENER}(?!{_INEXACT}))*+{_OPENER})({_INEXACT})'
 
-_QUOTE_BEFORE_BRACE = r'"(?=\{|\\u007[bB])'
+# How a text field starts if it holds such a number after that trip.
+_RESPELLED = r'\A(?:-?[0-9]++\.|0\z|"-?Infinity)'
 
 
 def payload_text(payload: Column) -> Column:
@@ -41,12 +46,12 @@ def parse_message(text: Column, schema: StructType) -> Column:
     Keys are case-sensitive, missing keys give null fields and extra keys are ignored. A number
     keeps the spelling it was sent with.
     """
-    return _whole_value(_quote_numbers(text), schema)
+    return _keeping_spelling(_whole_value, text, schema)
 
 
 def parse_record(record: Column, schema: StructType) -> Column:
     """Read an object known to be well formed. A value of the wrong type nulls only its field."""
-    return F.from_json(_quote_numbers(record), schema)
+    return _keeping_spelling(F.from_json, record, schema)
 
 
 def array_objects(text: Column) -> Column:
@@ -55,20 +60,21 @@ def array_objects(text: Column) -> Column:
     The result has an entry for every element: the JSON text, on one line, of an object, and null
     for anything else, so that positions are kept.
     """
-    elements = _whole_value(_quote_numbers(text, _MARK), ArrayType(TEXT))
+    protected = F.when(_has_inexact(text), _quote_numbers(text, _MARK)).otherwise(text)
 
     def keep_objects(found: Column) -> Column:
         # A string element loses its quotes, so one that starts with a brace would look like an
         # object. A copy in which such strings start with a space tells the two apart.
-        padded = F.regexp_replace(text, _QUOTE_BEFORE_BRACE, '" ')
-        shapes = F.when(text.rlike(_QUOTE_BEFORE_BRACE), F.from_json(padded, ArrayType(TEXT)))
+        padded = F.regexp_replace(text, r'"(?=\{|\\u007[bB])', '" ')
+        is_ambiguous = text.contains('"{') | text.contains(r'"\u007')
+        shapes = F.when(is_ambiguous, F.from_json(padded, ArrayType(TEXT)))
         return F.zip_with(
             found,
             shapes.otherwise(found),
             lambda element, shape: F.when(shape.startswith("{"), _unquote_numbers(element)),
         )
 
-    return _bind(elements, keep_objects)
+    return _bind(_whole_value(protected, ArrayType(TEXT)), keep_objects)
 
 
 def field_types(text: Column) -> Column:
@@ -112,10 +118,26 @@ def _whole_value(text: Column, value_type: DataType) -> Column:
     return _bind(F.from_json(wrapped, schema, _STRICT), unwrap)
 
 
+def _keeping_spelling(
+    parse: Callable[[Column, StructType], Column], text: Column, schema: StructType
+) -> Column:
+    """Parse an object, and in the rare case that a number was respelled, again with it quoted."""
+
+    def checked(parsed: Column) -> Column:
+        texts = [parsed[field.name] for field in schema if field.dataType == TEXT]
+        is_suspect = reduce(or_, (value.rlike(_RESPELLED) for value in texts), F.lit(False))
+        again = parse(_quote_numbers(text), schema)
+        return F.when(F.when(is_suspect, _has_inexact(text)), again).otherwise(parsed)
+
+    return _bind(parse(text, schema), checked)
+
+
+def _has_inexact(text: Column) -> Column:
+    return text.rlike(_OPENER + _INEXACT)
+
+
 def _quote_numbers(text: Column, mark: str = "") -> Column:
-    """Turn the numbers that the parser would respell into strings. Most texts have none."""
-    quoted = F.regexp_replace(text, _UP_TO_INEXACT, f'$1"{mark}$2"')
-    return F.when(text.rlike(rf":\s*+{_INEXACT}"), quoted).otherwise(text)
+    return F.regexp_replace(text, _UP_TO_INEXACT, f'$1"{mark}$2"')
 
 
 def _unquote_numbers(text: Column) -> Column:

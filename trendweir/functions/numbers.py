@@ -1,12 +1,14 @@
 """Numbers read from dirty text, and arithmetic that cannot fail.
 
 Spark's casts accept more than plain numbers ('1d', 'NaN', control characters), so text is matched
-against a pattern before it is cast.
+against a pattern before it is cast. That is also faster, because a failing cast throws inside.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendweir.functions.text import first_match
+
 _INTEGER = r"[+-]?[0-9]++"
 _FRACTION = r"(?:\.[0-9]++)?"
 _DECIMAL = rf"{_INTEGER}{_FRACTION}(?:[eE]{_INTEGER})?"
@@ -25,12 +27,14 @@ def is_decimal(text: Column) -> Column:
 
 def to_count(text: Column, integer_type: str = "int") -> Column:
     """Read a counter as an integer: ' 12 ' and '12.7' are 12; '2e3' and overflow are null."""
-    return F.regexp_extract(text, _COUNT, 1).try_cast(integer_type)
+    # Nearly all counters are bare digits, which need no extraction.
+    digits = F.when(text.rlike(r"\A[0-9]++\z"), text).otherwise(first_match(text, _COUNT))
+    return digits.try_cast(integer_type)
 
 
 def to_integer(text: Column) -> Column:
     """Read a signed whole number as a 64-bit integer. A fraction makes it null."""
-    return F.regexp_extract(text, rf"\A\s*+({_INTEGER})\s*+\z", 1).try_cast("long")
+    return first_match(text, rf"\A\s*+({_INTEGER})\s*+\z").try_cast("long")
 
 
 def to_number(text: Column) -> Column:
@@ -45,7 +49,7 @@ def valid_count(text: Column) -> Column:
 
 def first_number(text: Column, pattern: str = "[0-9]+") -> Column:
     """The first run of digits as a double: '100.9 m²' is 100 and '1 200 m²' is 1."""
-    return F.regexp_extract(text, pattern, 0).try_cast("double")
+    return first_match(text, pattern, group=0).try_cast("double")
 
 
 def to_whole(number: Column) -> Column:

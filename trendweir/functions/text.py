@@ -1,4 +1,4 @@
-"""Words, hashtags and links in titles and posts."""
+"""Patterns, words, hashtags and links in text."""
 
 import re
 
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 VIDEO_LINK_PREFIX = "https://video.example/v/"
 
 
+def first_match(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match. Without one it is null, not empty text."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def words(text: Column) -> Column:
     """The runs of letters and digits, in any script, of the lower-cased text."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)

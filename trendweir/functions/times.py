@@ -8,6 +8,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendweir.functions.text import first_match
+
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -67,4 +69,4 @@ def parse_iso_time(text: Column) -> Column:
 
 
 def _utc_instant(text: Column, pattern: str) -> Column:
-    return F.concat(F.regexp_extract(text, pattern, 1), F.lit("Z")).try_cast("timestamp_ltz")
+    return F.concat(first_match(text, pattern), F.lit("Z")).try_cast("timestamp_ltz")

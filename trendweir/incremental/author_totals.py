@@ -1,10 +1,11 @@
 """Author totals in which each video counts once, by its latest fetch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import ratio, wide
-from trendweir.incremental.base import MaintainedTable
+from trendweir.incremental.base import MaintainedTable, merged_with
+from trendweir.operators.joins import Lookup
 from trendweir.operators.records import with_valid_counters
 from trendweir.operators.rows import require_columns
 from trendweir.schemas import COUNTERS, FETCH_ORDER
@@ -24,21 +25,22 @@ class AuthorTotals(MaintainedTable):
         self.totals = warehouse.keyed("current_author_totals", ["author"])
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
-        self.shares.upsert(self._newer_shares(rows), delivery)
-        followed = set(self.totals.batches())
-        for name in self.shares.batches():
-            if name not in followed:
-                self.totals.merge(_differences(self.shares.changes(name)), name, _add_up)
+        if delivery not in self.shares.batches():
+            self.shares.upsert(self._newer_shares(rows), delivery)
+        for name in self.shares.batches()[len(self.totals.batches()) :]:
+            totals = merged_with(self.totals, _differences(self.shares.changes(name)), _add_up)
+            self.totals.upsert(totals.withColumn(DELETED, F.col("videos") == 0), name)
 
     def read(self) -> DataFrame:
+        def total(counter: str) -> Column:
+            return F.when(F.col(f"with_{counter}") > 0, F.col(counter).cast("long"))
+
         return self.totals.read().select(
             "author",
             "videos",
-            F.when(F.col("with_views") > 0, F.col("views").cast("long")).alias("total_views"),
+            total("views").alias("total_views"),
             ratio(F.col("likes"), F.col("with_likes")).alias("avg_likes"),
-            F.when(F.col("with_comments") > 0, F.col("comments").cast("long")).alias(
-                "total_comments"
-            ),
+            total("comments").alias("total_comments"),
         )
 
     def _newer_shares(self, rows: DataFrame) -> DataFrame:
@@ -47,10 +49,9 @@ class AuthorTotals(MaintainedTable):
         offered = fetches.groupBy("video_id").agg(share)
         if not self.shares.batches():
             return offered.withColumn("displaced", F.when(F.lit(False), F.col("share")))
-        stored = self.shares.read(only=fetches.select("video_id"))
-        paired = offered.join(
-            stored.select("video_id", F.col("share").alias("displaced")), "video_id", "left"
-        )
+        new = Lookup(offered, ["video_id"])
+        stored = self.shares.read(only=new).select("video_id", F.col("share").alias("displaced"))
+        paired = new.table.join(stored, "video_id", "left")
         return paired.where(F.col("displaced").isNull() | (F.col("share") > F.col("displaced")))
 
 
@@ -72,4 +73,4 @@ def _differences(changes: DataFrame) -> DataFrame:
 
 def _add_up(rows: DataFrame) -> DataFrame:
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in rows.drop("author").dtypes]
-    return rows.groupBy("author").agg(*sums).withColumn(DELETED, F.col("videos") == 0)
+    return rows.groupBy("author").agg(*sums)

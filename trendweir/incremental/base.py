@@ -1,10 +1,13 @@
 """What all incrementally maintained tables have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from trendweir.operators.joins import Lookup
+from trendweir.sources.tables import KeyedTable
+
 
 class MaintainedTable(ABC):
     """A stored result that takes deliveries of raw rows."""
@@ -22,3 +25,13 @@ class MaintainedTable(ABC):
         for name, rows in deliveries.items():
             self.apply(rows, name)
         return self.read()
+
+
+def merged_with(
+    table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The new state of the keys in `rows`, where `combine` reduces any rows to one per key."""
+    if not table.batches():
+        return combine(rows)
+    new = Lookup(combine(rows), table.keys)
+    return combine(new.table.unionByName(table.read(only=new)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import is_positive_finite, ratio
-from trendweir.incremental.base import MaintainedTable
+from trendweir.incremental.base import MaintainedTable, merged_with
 from trendweir.operators.records import with_valid_counters
 from trendweir.operators.rows import require_columns
 from trendweir.schemas import COUNTERS, FETCH_ORDER, SCRAPE_ORDER
@@ -24,6 +24,8 @@ class CurrentVideos(MaintainedTable):
         self.videos = warehouse.keyed("current_videos", ["video_id"])
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
+        if delivery in self.videos.batches():
+            return
         observed = [
             F.when(F.col(name).isNotNull(), F.struct(*FETCH_ORDER, name)).alias(name)
             for name in _VIDEO_FIELDS
@@ -34,7 +36,7 @@ class CurrentVideos(MaintainedTable):
             F.col("fetched_at").alias("first_fetched_at"),
             F.col("fetched_at").alias("last_fetched_at"),
         )
-        self.videos.merge(fetches, delivery, self._combine)
+        self.videos.upsert(merged_with(self.videos, fetches, self._combine), delivery)
 
     def read(self) -> DataFrame:
         values = {name: F.col(name)[name] for name in _VIDEO_FIELDS}
@@ -57,6 +59,8 @@ class CurrentAdverts(MaintainedTable):
         self.set_aside = warehouse.appended("listings_without_url")
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
+        if delivery in self.adverts.batches():
+            return
         self.set_aside.append(rows.where(F.col("url").isNull()), delivery)
         is_usable = is_positive_finite(F.col("price_in_usd"))
         price = F.when(is_usable, F.struct(*SCRAPE_ORDER, "price_in_usd"))
@@ -67,7 +71,7 @@ class CurrentAdverts(MaintainedTable):
             price.alias("first_priced"),
             price.alias("last_priced"),
         )
-        self.adverts.merge(scrapes, delivery, self._combine)
+        self.adverts.upsert(merged_with(self.adverts, scrapes, self._combine), delivery)
 
     def read(self) -> DataFrame:
         first_price = F.col("first_priced.price_in_usd")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendweir.incremental.base import MaintainedTable
-from trendweir.operators.aggregates import latest
-from trendweir.operators.joins import attach
+from trendweir.operators.aggregates import earliest_time, latest
+from trendweir.operators.joins import Lookup
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import by_time, highest, lowest, running, total
+from trendweir.operators.windows import Series, highest, lowest, over_time, total
 from trendweir.schemas import FETCH_ORDER
+from trendweir.sources.scratch import materialize
 from trendweir.sources.tables import replacing
 from trendweir.sources.warehouse import FolderWarehouse
 
@@ -30,54 +31,33 @@ class TitleHistory(MaintainedTable):
     def apply(self, rows: DataFrame, delivery: str) -> None:
         titled = require_columns(rows, ["video_id", "title"])
         self.sightings.append(titled.select("video_id", *FETCH_ORDER, "title"), delivery)
-        merged = set(self.versions.batches())
-        for name in self.sightings.batches():
-            if name not in merged:
-                self.versions.upsert(self._revised_versions(name), name)
+        for name in self.sightings.batches()[len(self.versions.batches()) :]:
+            self.versions.upsert(self._revised_versions(name), name)
 
     def read(self) -> DataFrame:
         return self.versions.read()
 
     def _revised_versions(self, delivery: str) -> DataFrame:
         new = self.sightings.read([delivery])
-        if not self.versions.batches():
-            return title_versions(one_per_fetch(new))
+        if not (merged := self.versions.batches()):
+            return title_versions(new)
 
-        # As a constant, the earliest time lets the scan skip the files of older sightings.
-        earliest = new.agg(F.unix_micros(F.min("fetched_at"))).first()[0]
-        since = F.timestamp_micros(F.lit(earliest).cast("long"))
-        videos = new.select("video_id").distinct()
-        recent = one_per_fetch(self.sightings.read().where(F.col("fetched_at") >= since))
-        replayed = attach(recent, videos, ["video_id"], "left_semi")
+        videos = Lookup(new.select("video_id").distinct(), ["video_id"])
+        since = earliest_time(new, "fetched_at")
+        overlapping = self.sightings.read(merged).where(F.col("fetched_at") >= since)
+        replayed = videos.attach_to(overlapping.distinct(), "left_semi")
 
         old = self.versions.read(only=videos)
         settled = old.where(F.col("valid_from") < since).select(
             "video_id", F.col("valid_from").alias("fetched_at"), "title"
         )
-        return replacing(old.select(*_VERSION_KEY), title_versions(settled.unionByName(replayed)))
-
-
-def one_per_fetch(sightings: DataFrame) -> DataFrame:
-    """The title of each video at each fetch time. Of several, the last one stored counts."""
-    deciding = latest(sightings, ["video_id", "fetched_at"], ["batch_id", "slot"])
-    return deciding.select("video_id", "fetched_at", "title")
-
-
-def title_versions(titles: DataFrame) -> DataFrame:
-    """Turn one title per video and time into numbered runs of equal titles."""
-    video, time = ["video_id"], ["fetched_at"]
-    previous = {"previous": highest(F.struct("fetched_at", "title"))}
-    compared = running(titles, video, time, by_time("fetched_at"), before=previous)
-    changes = compared.where(~F.col("title").eqNullSafe(F.col("previous.title"))).drop("previous")
-    versions = running(
-        changes,
-        video,
-        time,
-        by_time("fetched_at"),
-        before={"earlier_versions": total(F.lit(1))},
-        after={"valid_to": lowest(F.col("fetched_at"))},
-    )
-    return versions.select(
+        context = materialize(replayed.unionByName(settled, allowMissingColumns=True))
+        return replacing(old.select(*_VERSION_KEY), title_versions(new.unionByName(context)))
+
+
+def title_versions(sightings: DataFrame) -> DataFrame:
+    """Number each video's runs of equal titles. At one fetch time, the last title stored counts."""
+    return over_time(sightings, ["video_id"], "fetched_at", _number_runs).select(
         "video_id",
         (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
         "title",
@@ -85,3 +65,13 @@ def title_versions(titles: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def _number_runs(sightings: DataFrame, series: Series) -> DataFrame:
+    titles = latest(sightings, ["video_id", "fetched_at"], ["batch_id", "slot"])
+    compared = series.running(titles, before={"last": highest(F.struct("fetched_at", "title"))})
+    return series.running(
+        compared.where(~F.col("title").eqNullSafe(F.col("last.title"))),
+        before={"earlier_versions": total(F.lit(1))},
+        after={"valid_to": lowest(F.col("fetched_at"))},
+    )

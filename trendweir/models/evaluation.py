@@ -5,16 +5,33 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendweir.operators.skew import frequent_keys
 from trendweir.sources.files import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
 HELD_OUT_SHARE = 0.2
 
+# Chance may move the held-out share this far from its target, and no further.
+SHARE_TOLERANCE = 0.025
 
-def is_held_out(key: Column, share: float = HELD_OUT_SHARE) -> Column:
-    """Whether a key is kept from training. A hash decides, so every run and retry agrees."""
-    return F.xxhash64(key) < int((share - 0.5) * 2**64)
+# A key with this many rows, if they exceed the tolerance, would upset the share by itself.
+_MANY_ROWS = 20
+
+
+def held_out_flag(rows: DataFrame, key: Column) -> Column:
+    """Whether a row is kept from training. Equal keys stay together; a null key is not.
+
+    A hash of the key decides, so every run and every retried task agrees. On large data the
+    cut is a constant; on small or skewed data it moves just enough to keep the share.
+    """
+    keyed = rows.where(key.isNotNull())
+    too_large = list(frequent_keys(keyed, [key], SHARE_TOLERANCE, _MANY_ROWS))
+    key_hash = F.xxhash64(key)
+    draw = F.when(key.isNull() | key_hash.isin(too_large), 1.0).otherwise(key_hash / 2.0**64 + 0.5)
+    limits = [HELD_OUT_SHARE - SHARE_TOLERANCE, HELD_OUT_SHARE + SHARE_TOLERANCE]
+    low, high = keyed.select(draw.alias("draw")).approxQuantile("draw", limits, 1e-4) or limits
+    return draw < min(max(HELD_OUT_SHARE, low), high)
 
 
 def save_metrics(metrics: DataFrame, model_path: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import clamp, is_positive_finite
-from trendweir.models.evaluation import is_held_out, save_metrics
+from trendweir.models.evaluation import held_out_flag, save_metrics
 from trendweir.operators.records import PLACE, known_year, with_unit_prices
 from trendweir.operators.regions import regional_medians, with_regional_medians
 from trendweir.operators.rows import require_columns
@@ -43,11 +43,12 @@ class PriceModel:
     @classmethod
     def fit(cls, priced: DataFrame) -> Self:
         """Learn from rows of `describe_listings` that have a price."""
-        rows = priced.withColumn("log_price", F.log("price_per_sqm"))
-        levels = regional_medians(rows, "log_price")
-        deviations = _with_level(rows, levels).select(
-            (F.col("log_price") - F.col("level")).alias("label"), _features()
-        )
+        log_price = F.log("price_per_sqm")
+        # A level to the nearest percent is close enough, and leaves few different values to sort.
+        coarse = priced.withColumn("log_price", F.rint(log_price * 100) / 100)
+        levels = regional_medians(coarse, "log_price")
+        label = (log_price - F.col("level")).alias("label")
+        deviations = _with_level(priced, levels).select(label, _features())
         plausible = materialize(deviations.where(F.abs("label") <= MAX_DEVIATION))
         if plausible.isEmpty():
             return cls(levels, None)
@@ -85,8 +86,7 @@ class PriceModel:
 
 
 def describe_listings(listings: DataFrame) -> DataFrame:
-    """The listings with a usable area, in the model's terms. An advert is held out as a whole."""
-    advert = F.coalesce("url", F.col("listing_id").cast("string"))
+    """The listings with a usable area, in the model's terms."""
     sized = with_unit_prices(listings).where(is_positive_finite(F.col("area")))
     return sized.select(
         "listing_id",
@@ -96,13 +96,14 @@ def describe_listings(listings: DataFrame) -> DataFrame:
         known_year().alias("year"),
         "price_in_usd",
         "price_per_sqm",
-        is_held_out(advert).alias("held_out"),
+        F.xxhash64(F.coalesce("url", F.col("listing_id").cast("string"))).alias("advert"),
     )
 
 
 def estimate_prices(listings: DataFrame, model_path: str) -> DataFrame:
     """Train and save a model, price all listings with the saved copy, and report its error."""
     rows = materialize(describe_listings(listings))
+    rows = rows.withColumn("held_out", held_out_flag(rows, F.col("advert")))
     PriceModel.fit(require_columns(rows, ["price_per_sqm"]).where("NOT held_out")).save(model_path)
     scored = PriceModel.load(listings.sparkSession, model_path).predict(rows)
     save_metrics(_median_errors(scored), model_path)

@@ -50,14 +50,16 @@ def learn_lexicon(tokens: DataFrame) -> DataFrame:
         "tokens", F.lit(0), lambda score, token: score + token["sign"] * _seed(token["word"])
     )
     plain_words = F.filter("tokens", lambda token: token["sign"] > 0)["word"]
-    # Every post also gets the empty word, whose counts are then the numbers of posts.
-    uses = tokens.select(
-        seed_score.alias("score"), F.explode(F.array_union(plain_words, F.lit([""]))).alias("word")
+    scored = tokens.select(seed_score.alias("score"), F.array_join(plain_words, " ").alias("words"))
+    # A text teaches once, however often it was reposted. Each also gets the empty word, whose
+    # counts are then the numbers of texts.
+    uses = (
+        scored.where(F.col("score") != 0)
+        .distinct()
+        .withColumn("word", F.explode(F.array_union(F.split("words", " "), F.lit([""]))))
     )
     counts = materialize(
-        uses.where(F.col("score") != 0)
-        .groupBy("word")
-        .agg(
+        uses.groupBy("word").agg(
             F.count_if(F.col("score") > 0).alias("positive"),
             F.count_if(F.col("score") < 0).alias("negative"),
         )
@@ -105,8 +107,7 @@ def daily_tone(responses: DataFrame, model_path: str) -> DataFrame:
             signed_tokens(F.col("text")).alias("tokens"),
         )
     )
-    # A text teaches once, however often it was reposted.
-    write_parquet(learn_lexicon(posts.select("tokens").distinct()), f"{model_path}/lexicon")
+    write_parquet(learn_lexicon(posts), f"{model_path}/lexicon")
     lexicon = read_parquet(responses.sparkSession, f"{model_path}/lexicon")
 
     post = ["search_term", "created_at", "text_hash"]

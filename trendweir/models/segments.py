@@ -11,8 +11,8 @@ from trendweir.sources.scratch import materialize
 
 SEGMENTS = 6
 
-# K-means can settle on a poor solution. One that leaves more than this share of the variance
-# unexplained is tried again from another start.
+# K-means can settle on a poor solution. One that leaves a segment empty, or more than this share
+# of the variance unexplained, is tried again from another start.
 GOOD_ENOUGH = 0.35
 MAX_STARTS = 5
 
@@ -50,10 +50,13 @@ def _standardised(rows: DataFrame) -> tuple[DataFrame, float]:
 
 
 def _best_clustering(points: DataFrame, segments: int, variance: float) -> KMeansModel:
+    def faults(model: KMeansModel) -> tuple[int, float]:
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
     attempts = []
     for seed in range(MAX_STARTS):
         kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
         attempts.append(kmeans.fit(points))
-        if attempts[-1].summary.trainingCost <= GOOD_ENOUGH * variance:
+        if faults(attempts[-1]) <= (0, GOOD_ENOUGH * variance):
             break
-    return min(attempts, key=lambda model: model.summary.trainingCost)
+    return min(attempts, key=faults)

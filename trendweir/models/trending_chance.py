@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import clamp, magnitude_slice, ratio
 from trendweir.functions.times import DAY
-from trendweir.models.evaluation import is_held_out, save_metrics
+from trendweir.models.evaluation import held_out_flag, save_metrics
 from trendweir.operators.aggregates import earliest
 from trendweir.operators.records import with_valid_counters
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import running, total
+from trendweir.operators.windows import Series, total
 from trendweir.schemas import FETCH_ORDER
 from trendweir.sources.scratch import materialize
 
@@ -23,7 +23,6 @@ def first_impressions(videos: DataFrame, trending: DataFrame) -> DataFrame:
     return with_valid_counters(debuts.join(charted, "video_id", "left")).select(
         "video_id",
         F.col("trended").isNotNull().alias("trended"),
-        is_held_out(F.col("video_id")).alias("held_out"),
         _features().alias("features"),
     )
 
@@ -31,6 +30,7 @@ def first_impressions(videos: DataFrame, trending: DataFrame) -> DataFrame:
 def score_videos(videos: DataFrame, trending: DataFrame, model_path: str) -> DataFrame:
     """Train and save a logistic regression, score with the saved copy, and report its quality."""
     rows = materialize(first_impressions(videos, trending))
+    rows = rows.withColumn("held_out", held_out_flag(rows, F.col("video_id")))
     training = rows.where("NOT held_out").withColumn("label", F.col("trended").cast("double"))
     if training.isEmpty():
         return rows.drop("features").withColumn("chance", F.lit(0.5))
@@ -54,8 +54,8 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
         F.count_if("trended").cast("double").alias("hits"),
         F.count_if(~F.col("trended")).cast("double").alias("misses"),
     )
-    slices = magnitude_slice(F.col("chance"), 2**10)
-    ranked = running(ties, [], ["chance"], slices, before={"beaten": total(F.col("misses"))})
+    scale = Series([], ["chance"], magnitude_slice(F.col("chance"), 2**10))
+    ranked = scale.running(ties, before={"beaten": total(F.col("misses"))})
     wins = F.sum(F.col("hits") * (F.col("beaten") + F.col("misses") / 2))
     return ranked.agg(
         F.sum(F.col("hits") + F.col("misses")).cast("long").alias("held_out_videos"),

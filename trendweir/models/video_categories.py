@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendweir.functions.labels import category_label
 from trendweir.functions.text import words
-from trendweir.models.evaluation import is_held_out, save_metrics
+from trendweir.models.evaluation import held_out_flag, save_metrics
 from trendweir.operators.aggregates import latest
 from trendweir.operators.rows import require_columns
 from trendweir.schemas import FETCH_ORDER
@@ -26,13 +26,8 @@ def titled_videos(trending: DataFrame, videos: DataFrame) -> DataFrame:
     searched = videos.select("video_id", *FETCH_ORDER, "title", F.lit(0).alias("rank"))
     records = charted.unionByName(searched, allowMissingColumns=True)
     titled = require_columns(records, ["video_id", "title"])
-    label = category_label(F.col("category"))
-    return latest(titled, ["video_id"], ["rank", *FETCH_ORDER]).select(
-        "video_id",
-        "title",
-        label.alias("known_category"),
-        (label.isNotNull() & is_held_out(F.col("video_id"))).alias("held_out"),
-    )
+    label = category_label(F.col("category")).alias("known_category")
+    return latest(titled, ["video_id"], ["rank", *FETCH_ORDER]).select("video_id", "title", label)
 
 
 def fit(labelled: DataFrame) -> PipelineModel:
@@ -62,6 +57,8 @@ def predict(model: PipelineModel, videos: DataFrame) -> DataFrame:
 def categorise_videos(trending: DataFrame, videos: DataFrame, model_path: str) -> DataFrame:
     """Train and save a model, label all videos with the saved copy, and report its accuracy."""
     rows = materialize(titled_videos(trending, videos))
+    labelled_video = F.when(F.col("known_category").isNotNull(), F.col("video_id"))
+    rows = rows.withColumn("held_out", held_out_flag(rows, labelled_video))
     training = require_columns(rows, ["known_category"]).where("NOT held_out")
     if training.isEmpty():
         return rows.drop("title").withColumn("predicted_category", F.lit(None).cast("string"))

@@ -14,7 +14,7 @@ from trendweir.models.evaluation import save_metrics
 from trendweir.operators.quantiles import quantiles, value_counts
 from trendweir.operators.records import view_readings
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import by_time, highest, lowest, running, total
+from trendweir.operators.windows import highest, lowest, total
 from trendweir.sources.files import read_parquet, write_parquet
 from trendweir.sources.scratch import materialize
 
@@ -34,11 +34,8 @@ def growth_steps(videos: DataFrame) -> DataFrame:
     `is_final` marks the step that leads to a video's last reading.
     """
     reading = F.struct("fetched_at", "views")
-    linked = running(
-        view_readings(videos),
-        ["video_id"],
-        ["fetched_at"],
-        by_time("fetched_at"),
+    linked = view_readings(
+        videos,
         before={"earlier": highest(reading)},
         after={"target": lowest(reading), "later_readings": total(F.lit(1))},
     )

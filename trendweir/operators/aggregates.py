@@ -21,6 +21,25 @@ def group_mean(rows: DataFrame, keys: Sequence[str], column: str, name: str) ->
     return group_totals(rows, keys, sums={}, means={name: F.col(column)})
 
 
+def drill_down(
+    rows: DataFrame, levels: Mapping[str, str], measures: Mapping[str, Column]
+) -> DataFrame:
+    """Measures overall and at ever finer levels, each given as the name of its `grain` and a key.
+
+    The grain tells a total from a group whose key is null. The total, with the grain 'all', is
+    there even without rows: one blank row is added for it, so the measures must skip nulls.
+    """
+    blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("_real"))
+    padded = rows.withColumn("_real", F.lit(True)).unionByName(blank, allowMissingColumns=True)
+    grain = F.lit([*reversed(levels), "all"])[F.bit_count(F.grouping_id())]
+    groups = padded.rollup(*levels.values()).agg(
+        grain.alias("grain"),
+        F.bool_or("_real").alias("_real"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+    return groups.where("_real OR grain = 'all'").select("grain", *levels.values(), *measures)
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:
@@ -47,3 +66,9 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows in the largest group. It runs a Spark job."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     return sizes.agg(F.max("_rows")).first()[0] or 0
+
+
+def earliest_time(rows: DataFrame, column: str) -> Column:
+    """The least timestamp as a constant, by which a scan can skip files. It runs a Spark job."""
+    since_epoch = rows.agg(F.unix_micros(F.min(column))).first()[0]
+    return F.timestamp_micros(F.lit(since_epoch).cast("long"))

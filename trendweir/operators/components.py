@@ -6,8 +6,9 @@ whatever the shape of the graph, so even a long chain takes a logarithmic number
 cheaper than the last (Bögeholz, Brand and Todor, "In-database connected component analysis").
 """
 
+import math
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,13 @@ from trendweir.operators.joins import Lookup, attach
 from trendweir.schemas import LONG, struct
 from trendweir.sources.scratch import materialize
 
-# With Spark's 10,000 rows per Arrow batch, a task holds a million edges in memory at a time.
-BATCHES_PER_CHUNK = 100
+# A task holds about this many edges in memory at a time, and follows all paths among them.
+EDGES_PER_CHUNK = 500_000
 
 _Batches = Iterator[pa.RecordBatch]
 
 
-def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Label the nodes of an undirected graph, given as non-null (source, target) rows.
 
     The result has a (node, component) row for every node with an edge to another node. A
@@ -32,8 +33,9 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     """
     edges = _proper(edges)
     steps: list[DataFrame] = []
-    while not edges.isEmpty():
-        leaders = Lookup(_leaders(edges, len(steps), batches_per_chunk), ["node"])
+    while remaining := edges.count():
+        chunks = edges.coalesce(math.ceil(remaining / edges_per_chunk))
+        leaders = Lookup(_leaders(chunks, len(steps), edges_per_chunk), ["node"])
         steps.append(leaders.table)
         for end in ("source", "target"):
             relabelled = leaders.attach_to(edges.withColumn("node", F.col(end)), "inner")
@@ -55,24 +57,25 @@ def _proper(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _leaders(edges: DataFrame, step: int, batches_per_chunk: int) -> DataFrame:
+def _leaders(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFrame:
     """Each node's leader: the best of the candidates that the chunks of edges propose for it."""
     node_type = edges.schema["source"].dataType
     ranked = edges.withColumns(
         {f"{end}_priority": F.xxhash64(F.lit(step), end) for end in ("source", "target")}
     )
     proposals = ranked.mapInArrow(
-        _proposer(batches_per_chunk), struct(node=node_type, leader=node_type, priority=LONG)
+        _proposer(edges_per_chunk), struct(node=node_type, leader=node_type, priority=LONG)
     )
     return proposals.groupBy("node").agg(F.min_by("leader", "priority").alias("component"))
 
 
-def _proposer(batches_per_chunk: int) -> Callable[[_Batches], _Batches]:
+def _proposer(edges_per_chunk: int) -> Callable[[_Batches], _Batches]:
     """The task function. As a closure it is sent by value, so executors need not import it."""
 
     def propose(batches: _Batches) -> _Batches:
-        for chunk in batched(batches, batches_per_chunk):
-            edges = pa.Table.from_batches(chunk)
+        for first in batches:
+            more = islice(batches, edges_per_chunk // first.num_rows)
+            edges = pa.Table.from_batches([first, *more])
             ends = pa.concat_arrays(edges["source"].chunks + edges["target"].chunks)
             encoded = ends.dictionary_encode()
             nodes = encoded.dictionary

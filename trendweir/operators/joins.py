@@ -4,11 +4,14 @@ import re
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweir.functions.times import micros, micros_between
-from trendweir.operators.windows import by_time, highest, running
+from trendweir.operators.rows import require_columns
+from trendweir.operators.skew import hot_keys, split_hot
+from trendweir.operators.windows import Series, highest, sliced_by_time
 from trendweir.sources import filesystem
 from trendweir.sources.scratch import materialize, scratch_folder
 
@@ -55,26 +58,24 @@ def salted_join(
 
     Only the table's rows for hot keys are repeated. The salt is a hash of the whole row, so a
     retried task sends every row to the same place again; the rows should therefore carry an id
-    or be distinct.
+    or be distinct. The keys have the same types on both sides.
     """
-    key_hash = F.xxhash64(*keys)
-    # A key is hot if it holds more than one of these shares, so fewer keys than shares are hot.
-    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(key_hash.alias("_hot_key")).count()
-    total = sizes.agg(F.sum("count")).scalar()
-    ways = F.ceil(F.col("count") / total * shares).alias("_ways")
-    hot = F.broadcast(materialize(sizes.select("_hot_key", ways).where("_ways > 1")))
-
-    is_hot = key_hash == F.col("_hot_key")
-    spread = F.coalesce("_ways", F.lit(1))
-    row_hash = F.xxhash64(*(f"`{name}`" for name in rows.columns))
-    salted = rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(row_hash, spread))
-    repeated = table.join(hot, is_hot, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), spread - 1))
-    )
-    helpers = ("_hot_key", "_ways")
-    joined = join_groups(salted.drop(*helpers), repeated.drop(*helpers), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    shares = hot_keys(rows, keys)
+    if not shares:
+        return join_groups(rows, table, keys, how)
+
+    # `hot_keys` bounds the size of this table.
+    listed = pa.table({"_hot_key": list(shares), "_shares": list(shares.values())})
+    hot = F.broadcast(rows.sparkSession.createDataFrame(listed))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
+
+    spread = F.coalesce("_shares", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), spread))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), spread - 1)))
+    return join_groups(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def as_of_join(
@@ -86,25 +87,33 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row, as the struct `match`, its key's last history row at or before its time.
 
-    The history has at most one row per key and time, and no null keys. `match` is null if there
-    is no such row or it is older than `max_age`. Both sides are merged into one timeline, so the
-    work is linear where a range join would pair each row with all of its key's history.
+    Of history rows with the same time, the greatest by its other columns, in their order, is the
+    last. `match` is null if there is no such row or it is older than `max_age`. Both sides are
+    merged into one timeline, so the work is linear where a range join would pair each row with
+    all of its key's history.
     """
     details = [name for name in history.columns if name not in (*keys, time)]
-    known = history.select(*keys, time, F.struct(time, *details).alias("_known"))
-    is_row = F.col("_known").isNull()
-    timeline = running(
-        rows.unionByName(known, allowMissingColumns=True),
-        keys,
-        order=[time, is_row],
-        slices=by_time(time),
-        before={"match": highest(F.col("_known"))},
+    entries = require_columns(history, keys).select(
+        *keys, time, F.struct(time, *details).alias("_entry")
     )
-    matched = timeline.where(is_row).drop("_known")
-    if max_age is None:
-        return matched
-    is_recent = micros_between(F.col("match")[time], F.col(time)) <= micros(max_age)
-    return matched.withColumn("match", F.when(is_recent, F.col("match")))
+    is_row = F.col("_entry").isNull()
+    last_entry = {"match": highest(F.col("_entry"))}
+
+    ordinary, hot = split_hot(rows.unionByName(entries, allowMissingColumns=True), keys)
+    matched = Series(keys, [time, is_row]).running(ordinary, before=last_entry).where(is_row)
+    if hot is not None:
+        # Many rows may share even their time, so each instant is looked up only once.
+        instants = hot.groupBy(*keys, time).agg(
+            F.max("_entry").alias("_entry"), F.bool_or(is_row).alias("_wanted")
+        )
+        resolved = sliced_by_time(keys, time).running(instants, before=last_entry).where("_wanted")
+        answers = resolved.select(*keys, time, F.greatest("match", "_entry").alias("match"))
+        matched = matched.unionByName(attach(hot.where(is_row), answers, [*keys, time]))
+
+    match = F.col("match")
+    if max_age is not None:
+        match = F.when(micros_between(match[time], F.col(time)) <= micros(max_age), match)
+    return matched.select(*rows.columns, match.alias("match"))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -66,7 +66,8 @@ def quantiles(
 
 def exact_quantile(rows: DataFrame, column: str, share: float = 0.5) -> DataFrame:
     """One row with the exact quantile of a whole column, under its name; null without values."""
-    return quantiles(value_counts(rows, [], column), [], {column: share}).select(column)
+    counts = value_counts(rows.withColumn("_group", F.lit(0)), ["_group"], column)
+    return quantiles(counts, ["_group"], {column: share}).agg(F.max(column).alias(column))
 
 
 def impute_median(rows: DataFrame, column: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The readings of the raw data that many jobs share, so that they all mean the same by them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from trendweir.functions.numbers import (
     valid_count,
 )
 from trendweir.operators.rows import expand_struct, require_columns
+from trendweir.operators.windows import Fold, Series, over_time
 from trendweir.schemas import COUNTERS
 
 # Construction years outside this range are typing errors or placeholders.
@@ -35,10 +36,18 @@ def with_valid_counters(records: DataFrame) -> DataFrame:
     return records.withColumns({name: valid_count(F.col(name)) for name in COUNTERS})
 
 
-def view_readings(videos: DataFrame) -> DataFrame:
-    """One row per video and fetch time, with the greatest valid `views` at that instant."""
+def view_readings(videos: DataFrame, **folds: Mapping[str, Fold]) -> DataFrame:
+    """One row per video and fetch time, with the greatest valid `views` at that instant.
+
+    The `before` and `after` folds add aggregates over the video's other readings.
+    """
+
+    def follow(fetches: DataFrame, series: Series) -> DataFrame:
+        readings = fetches.groupBy("video_id", "fetched_at").agg(F.max("views").alias("views"))
+        return series.running(readings, **folds)
+
     usable = require_columns(with_valid_counters(videos), ["video_id", "views"])
-    return usable.groupBy("video_id", "fetched_at").agg(F.max("views").alias("views"))
+    return over_time(usable, ["video_id"], "fetched_at", follow)
 
 
 def distinct_posts(

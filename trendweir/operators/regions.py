@@ -10,16 +10,17 @@ from trendweir.operators.rows import require_columns
 from trendweir.sources.scratch import materialize
 
 
-def regional_medians(rows: DataFrame, column: str) -> DataFrame:
+def regional_medians(rows: DataFrame, column: str, overall: bool = True) -> DataFrame:
     """A column's exact `median` and `observations` at each `level`: location, country and all."""
     country, location, nothing = F.col("country"), F.col("location"), F.lit(None).cast("string")
-    regions = F.array(
+    regions = [
         F.when(country.isNotNull() & location.isNotNull(), _region("location", country, location)),
         F.when(country.isNotNull(), _region("country", country, nothing)),
-        _region("all", nothing, nothing),
-    )
+    ]
+    if overall:
+        regions.append(_region("all", nothing, nothing))
     keys = ["level", *PLACE]
-    values = require_columns(rows.select(column, F.inline(regions)), ["level"])
+    values = require_columns(rows.select(column, F.inline(F.array(*regions))), ["level"])
     return materialize(quantiles(value_counts(values, keys, column), keys, {"median": 0.5}))
 
 

@@ -1,11 +1,12 @@
-"""Running aggregates over groups that are too large for one task.
+"""Running aggregates, also over keys that are too large for one task.
 
-A plain window sorts all rows of a key in a single task. Here a key's rows are cut into
+A plain window sorts all rows of a key in a single task. Here a large key's rows are cut into
 consecutive slices that are handled apart, and only one row of each slice meets the key's other
 slices, to learn what came before and after it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendweir.functions.times import time_slice
+from trendweir.operators.skew import split_hot
 
 # Four weeks make 4,032 slices, and a decade still only half a million.
 SLICE_LENGTH = timedelta(minutes=10)
@@ -41,52 +43,87 @@ def lowest(value: Column) -> Fold:
     return Fold(value, F.min, F.least)
 
 
-def by_time(column: str) -> Column:
-    """Slices for rows that are ordered by a timestamp."""
-    return time_slice(F.col(column), SLICE_LENGTH)
+_Direction = Callable[[str | Column], Column]
+_Folds = Sequence[tuple[str, Fold, _Direction]]
 
 
-def running(
+@dataclass(frozen=True)
+class Series:
+    """The rows of each key, in order.
+
+    `slices` numbers the slices, and must be filled and never decrease along the order. Without it
+    each key is handled whole, which takes one shuffle instead of three.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str | Column]
+    slices: Column | None = None
+
+    def running(
+        self,
+        rows: DataFrame,
+        before: Mapping[str, Fold] | None = None,
+        after: Mapping[str, Fold] | None = None,
+    ) -> DataFrame:
+        """Add named aggregates over the same key's rows that come `before` or `after` each row."""
+        folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
+        folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
+        return self._whole(rows, folds) if self.slices is None else self._sliced(rows, folds)
+
+    def _whole(self, rows: DataFrame, folds: _Folds) -> DataFrame:
+        own_key = Window.partitionBy(*self.keys)
+        results = {
+            name: combine(aggregate(value).over(_passed(own_key, self.order, way)), F.lit(None))
+            for name, (value, aggregate, combine), way in folds
+        }
+        return rows.withColumns(results)
+
+    def _sliced(self, rows: DataFrame, folds: _Folds) -> DataFrame:
+        own_slice = Window.partitionBy(*self.keys, "_slice")
+        whole_slice = own_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+        # The first row of each slice is its envoy. A key's envoys meet under a null `_venue`,
+        # while all other rows stay with their slice.
+        venue = F.when(F.row_number().over(own_slice.orderBy(*self.order)) > 1, F.col("_slice"))
+        is_envoy = F.col("_venue").isNull()
+        meeting = Window.partitionBy(*self.keys, "_venue")
+
+        within, between, together = {"_venue": venue}, {}, {}
+        for name, (value, aggregate, combine), way in folds:
+            summary = f"_summary_{name}"
+            within[name] = aggregate(value).over(_passed(own_slice, self.order, way))
+            within[summary] = aggregate(value).over(whole_slice.orderBy(*self.order))
+            other_slices = aggregate(F.col(summary)).over(_passed(meeting, ["_slice"], way))
+            between[summary] = F.when(is_envoy, other_slices)
+            together[name] = combine(F.col(name), F.max(summary).over(whole_slice))
+
+        result = rows.withColumn("_slice", self.slices)
+        for step in (within, between, together):
+            result = result.withColumns(step)
+        return result.drop("_slice", "_venue", *between)
+
+
+def sliced_by_time(keys: Sequence[str], time: str) -> Series:
+    """The series of keys that may be of any size, ordered by a timestamp."""
+    return Series(keys, [time], time_slice(F.col(time), SLICE_LENGTH))
+
+
+def over_time(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str | Column],
-    slices: Column,
-    before: Mapping[str, Fold] | None = None,
-    after: Mapping[str, Fold] | None = None,
+    time: str,
+    compute: Callable[[DataFrame, Series], DataFrame],
 ) -> DataFrame:
-    """Add named aggregates over the rows of the same key that come `before` or `after` each row.
+    """Apply a computation that follows each key through time, and slice only the hot keys.
 
-    The row itself is in neither. `slices` numbers the slices, and must be filled and never
-    decrease along `order`.
+    Ordinary keys are shuffled once, which then serves every grouping and window in `compute` that
+    includes the keys. `compute` should first reduce the rows to one per key and time.
     """
-    folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
-    folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
-    own_slice = Window.partitionBy(*keys, "_slice")
-    whole_slice = own_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    # The first row of each slice is its envoy. A key's envoys meet under a null `_venue`, while
-    # all other rows stay with their slice.
-    is_envoy = F.col("_venue").isNull()
-    venue = F.when(F.row_number().over(own_slice.orderBy(*order)) > 1, F.col("_slice"))
-    meeting = Window.partitionBy(*keys, "_venue")
-
-    within, between, together = {"_venue": venue}, {}, {}
-    for name, (value, aggregate, combine), direction in folds:
-        outside = f"_outside_{name}"
-        within[name] = aggregate(value).over(_passed(own_slice, order, direction))
-        within[outside] = aggregate(value).over(whole_slice.orderBy(*order))
-        other_slices = aggregate(F.col(outside)).over(_passed(meeting, ["_slice"], direction))
-        between[outside] = F.when(is_envoy, other_slices)
-        together[name] = combine(F.col(name), F.max(outside).over(whole_slice))
-
-    result = rows.withColumn("_slice", slices)
-    for step in (within, between, together):
-        result = result.withColumns(step)
-    return result.drop("_slice", "_venue", *between)
-
-
-def _passed(
-    window: WindowSpec, order: Sequence[str | Column], direction: Callable[..., Column]
-) -> WindowSpec:
+    ordinary, hot = split_hot(rows, keys)
+    result = compute(ordinary.repartition(*keys), Series(keys, [time]))
+    return result if hot is None else result.unionByName(compute(hot, sliced_by_time(keys, time)))
+
+
+def _passed(window: WindowSpec, order: Sequence[str | Column], way: _Direction) -> WindowSpec:
     """The rows passed so far. A frame that ran to the end would take quadratic time in Spark."""
-    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+    return window.orderBy(*map(way, order)).rowsBetween(Window.unboundedPreceding, -1)

@@ -21,6 +21,7 @@ from trendweir.operators.rows import rename_columns
 from trendweir.plans.ledger import deliver_once
 from trendweir.schemas import POST_RECORD, TRENDING_RECORD, VIDEO_RECORD
 from trendweir.sources.lake import POSTS, TRENDING, VIDEOS, Lake
+from trendweir.sources.scratch import cached
 from trendweir.sources.topics import Broker, publish_records
 
 # A message's key says which record of the lake it carries.
@@ -67,9 +68,9 @@ def _deliver(
     broker: Broker | None,
 ) -> None:
     def deliver(new_responses: DataFrame, batch: str) -> None:
-        records = rename_columns(flatten(new_responses), {"response_id": "batch_id"})
-        lake.land(records.withColumn("landed_at", F.current_timestamp()), feed, batch)
-        if broker:
-            publish_feed(records, feed, payload, broker, batch)
+        with cached(rename_columns(flatten(new_responses), {"response_id": "batch_id"})) as records:
+            lake.land(records.withColumn("landed_at", F.current_timestamp()), feed, batch)
+            if broker:
+                publish_feed(records, feed, payload, broker, batch)
 
     deliver_once(responses, "response_id", lake, f"collect-{feed}", deliver)

@@ -18,7 +18,7 @@ from trendweir.operators.rows import expand_struct
 from trendweir.plans.feeds import clean_videos
 from trendweir.plans.ledger import deliver_once
 from trendweir.schemas import POST_RECORD, TRENDING_RECORD, VIDEO_RECORD
-from trendweir.sources.files import write_parquet, write_partitions
+from trendweir.sources.files import replace_files, write_parquet, write_partitions
 from trendweir.sources.lake import POSTS, TRENDING, VIDEOS, Lake
 from trendweir.sources.scratch import cached
 from trendweir.sources.tables import BatchTable
@@ -92,7 +92,7 @@ def clean_video_output(files: DataFrame, lake: Lake) -> None:
 def convert_trending_output(files: DataFrame, lake: Lake, file_format: str = "parquet") -> None:
     """Rewrite the trending collector's files as typed records, incomplete ones included."""
     with _feed_records(files, TRENDING, TRENDING_RECORD, lake) as records:
-        records.write.save(lake.converted(TRENDING), format=file_format, mode="overwrite")
+        replace_files(records, lake.converted(TRENDING), file_format)
 
 
 def load_post_output(files: DataFrame, lake: Lake, warehouse: Warehouse) -> None:

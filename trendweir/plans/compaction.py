@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendweir.functions.text import first_match
 from trendweir.functions.times import utc_day
 from trendweir.schemas import DATE, combined, struct
 from trendweir.sources import filesystem
@@ -13,23 +14,15 @@ from trendweir.sources.files import read_parquet, write_partitions
 from trendweir.sources.lake import RAW_SCHEMAS, Lake
 
 
-def landed_records(
-    spark: SparkSession, lake: Lake, feed: str, days: Sequence[date] = ()
-) -> DataFrame:
-    """The raw records filed under these landing days, by default all, with their `landed_day`."""
-    wanted = "{" + ",".join(map(str, days)) + "}" if days else "*"
-    folders = filesystem.matching(spark, f"{lake.raw(feed)}/*/landed_day={wanted}")
-    records = spark.read.json(folders, schema=RAW_SCHEMAS[feed], recursiveFileLookup=True)
-    return records.withColumn("landed_day", utc_day(F.col("landed_at")))
-
-
 def compact(spark: SparkSession, lake: Lake, feed: str, days: Sequence[date] = ()) -> None:
-    """Rewrite these days, by default all, with one copy of each batch that was stored twice.
+    """Rewrite these landing days, by default all, with one copy of each batch stored twice.
 
-    Other days are neither read nor touched. The raw zone stays as it is, so after a stop the job
-    is simply run again.
+    It takes the records that `Lake.land` filed by day. Other days are neither read nor touched,
+    and the raw zone stays as it is, so after a stop the job is simply run again.
     """
-    records = landed_records(spark, lake, feed, days).distinct()
+    folders = _day_folders(spark, lake, feed, days)
+    landed = spark.read.json(folders, schema=RAW_SCHEMAS[feed], recursiveFileLookup=True)
+    records = landed.distinct().withColumn("landed_day", utc_day(F.col("landed_at")))
     # Rebalancing gathers a small day into one file and splits a large one over many tasks.
     write_partitions(records.hint("rebalance", "landed_day"), lake.compacted(feed), ["landed_day"])
 
@@ -40,13 +33,28 @@ def compacted_records(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
     return read_parquet(spark, lake.compacted(feed), schema)
 
 
-def compaction_report(landed: DataFrame, compacted: DataFrame) -> DataFrame:
+def compaction_report(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
     """Per day, the records before and after compaction, and checksums of the titles kept."""
-    before = landed.groupBy("landed_day").agg(F.count("*").alias("landed_records"))
-    after = compacted.groupBy("landed_day").agg(
-        F.count("*").alias("kept_records"),
-        F.count_distinct("batch_id").alias("batches"),
-        F.count_if(F.col("title").isNull()).alias("null_titles"),
-        F.sum(F.length("title")).alias("title_chars"),
+    # A raw record is a line, so counting them needs no parsing.
+    lines = spark.read.text(_day_folders(spark, lake, feed), recursiveFileLookup=True)
+    files = lines.groupBy(F.input_file_name().alias("file")).count()
+    day = first_match(F.col("file"), r"landed_day=([0-9-]+)/[^/]*\z").cast("date")
+    before = files.groupBy(day.alias("landed_day")).agg(F.sum("count").alias("landed_records"))
+    after = (
+        compacted_records(spark, lake, feed)
+        .groupBy("landed_day")
+        .agg(
+            F.count("*").alias("kept_records"),
+            F.count_distinct("batch_id").alias("batches"),
+            F.count_if(F.col("title").isNull()).alias("null_titles"),
+            F.sum(F.length("title")).alias("title_chars"),
+        )
     )
     return before.join(after, "landed_day", "left").fillna(0)
+
+
+def _day_folders(
+    spark: SparkSession, lake: Lake, feed: str, days: Sequence[date] = ()
+) -> list[str]:
+    wanted = "{" + ",".join(map(str, days)) + "}" if days else "*"
+    return filesystem.matching(spark, f"{lake.raw(feed)}/*/landed_day={wanted}")

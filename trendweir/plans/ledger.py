@@ -23,24 +23,24 @@ def deliver_once(
     recognise, even if more input has arrived since. Ids are unique and never null.
     """
     spark = inputs.sparkSession
-    ids = inputs.select(id_column)
-    claims = BatchTable(spark, f"{lake.progress(job)}/claims", ids.schema)
+    claims = BatchTable(spark, f"{lake.progress(job)}/claims", inputs.select(id_column).schema)
 
     def receipt(batch: str) -> str:
         return f"{lake.progress(job)}/delivered/{batch}"
 
-    batches = claims.batches()
-    unclaimed = ids.join(claims.read(), id_column, "left_anti") if batches else ids
-    if not unclaimed.isEmpty():
-        batches.append(f"{job}-{len(batches) + 1:06d}")
-        claims.append(unclaimed, batches[-1])
-
-    delivered = {path.rpartition("/")[2] for path in filesystem.matching(spark, receipt("*"))}
-    for batch in batches:
-        if batch in delivered:
-            continue
-        claimed = claims.read([batch])
-        if not claimed.join(ids, id_column, "left_anti").isEmpty():
-            raise ValueError(f"the input lacks rows of {batch}, which is not yet delivered")
-        deliver(inputs.join(claimed, id_column, "left_semi"), batch)
+    def complete(rows: DataFrame, batch: str) -> None:
+        deliver(rows, batch)
         filesystem.touch(spark, receipt(batch))
+
+    batches = claims.batches()
+    if batches and not filesystem.exists(spark, receipt(batches[-1])):
+        owed = claims.read(batches[-1:])
+        if not owed.join(inputs, id_column, "left_anti").isEmpty():
+            raise ValueError(f"the input lacks rows of {batches[-1]}, which is not yet delivered")
+        complete(inputs.join(owed, id_column, "left_semi"), batches[-1])
+
+    new = inputs.join(claims.read(), id_column, "left_anti") if batches else inputs
+    if not batches or not new.isEmpty():
+        batch = f"{job}-{len(batches) + 1:06d}"
+        claims.append(new.select(id_column), batch)
+        complete(new, batch)

@@ -114,10 +114,7 @@ def compact_raw_zone(spark: SparkSession, archive: str) -> DataFrame:
     for name, records in deliveries(read_table(spark, archive, "videos_raw"), "landed_at").items():
         lake.land(records, VIDEOS, name)
     compaction.compact(spark, lake, VIDEOS)
-    return compaction.compaction_report(
-        compaction.landed_records(spark, lake, VIDEOS),
-        compaction.compacted_records(spark, lake, VIDEOS),
-    )
+    return compaction.compaction_report(spark, lake, VIDEOS)
 
 
 def publish_lake_records(spark: SparkSession, archive: str) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from trendweir.functions.labels import CATEGORY_LABELS
 from trendweir.functions.numbers import first_number
+from trendweir.functions.text import first_match
 from trendweir.operators.records import view_readings
-from trendweir.operators.windows import by_time, highest, running
+from trendweir.operators.windows import highest
 from trendweir.plans.listings import MIN_AREA
 
 SQUARE_METRES_PER_SQUARE_FOOT = 0.09290304
 
 # Digits, groups of thousands after a space or no-break space, and a fraction after '.' or ','.
-_WRITTEN_NUMBER = r"[0-9]++(?:[  ][0-9]{3}(?![0-9]))*+(?:[.,][0-9]++)?"
+_WRITTEN_NUMBER = r"[0-9]++(?:[ \xA0][0-9]{3}(?![0-9]))*+(?:[.,][0-9]++)?"
 
 
 def unknown_categories(trending: DataFrame) -> DataFrame:
@@ -45,13 +46,7 @@ def falling_views(videos: DataFrame) -> DataFrame:
     """The fetches at which a video's running view count lies below an earlier one."""
     # Of equal peaks the earliest wins, hence the negated time.
     reading = F.struct("views", (-F.unix_micros("fetched_at")).alias("earliness"))
-    compared = running(
-        view_readings(videos),
-        ["video_id"],
-        ["fetched_at"],
-        by_time("fetched_at"),
-        before={"peak": highest(reading)},
-    )
+    compared = view_readings(videos, before={"peak": highest(reading)})
     return compared.where(F.col("views") < F.col("peak.views")).select(
         "video_id",
         "fetched_at",
@@ -64,7 +59,7 @@ def falling_views(videos: DataFrame) -> DataFrame:
 
 def full_area(text: Column) -> Column:
     """An area in square metres, read with its thousands, its fraction and its unit."""
-    digits = F.translate(F.regexp_extract(text, _WRITTEN_NUMBER, 0), ",  ", ".")
+    digits = F.translate(first_match(text, _WRITTEN_NUMBER, group=0), ", \N{NO-BREAK SPACE}", ".")
     unit = F.when(text.rlike("(?i)ft"), SQUARE_METRES_PER_SQUARE_FOOT).otherwise(1.0)
     return digits.try_cast("double") * unit
 

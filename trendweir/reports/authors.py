@@ -10,7 +10,7 @@ from trendweir.operators.components import connected_components
 from trendweir.operators.joins import attach
 from trendweir.operators.records import with_valid_counters
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import running, total
+from trendweir.operators.windows import Series, total
 from trendweir.schemas import FETCH_ORDER
 from trendweir.sources.scratch import materialize
 
@@ -31,11 +31,9 @@ def leaderboard(videos: DataFrame) -> DataFrame:
     ties = authors.groupBy("total_views").agg(
         F.count("*").alias("authors"), F.sum(wide(F.col("total_views"))).alias("views")
     )
-    placed = running(
+    scale = Series([], ["total_views"], magnitude_slice(F.col("total_views"), 2**10))
+    placed = scale.running(
         ties,
-        keys=[],
-        order=["total_views"],
-        slices=magnitude_slice(F.col("total_views"), 2**12),
         before={"views_below": total(F.col("views"))},
         after={"views_above": total(F.col("views")), "authors_above": total(F.col("authors"))},
     )

@@ -4,14 +4,25 @@ A chart's polls are the times at which it was fetched, however far apart: a fetc
 happened takes no video off the chart.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendweir.operators.aggregates import latest
-from trendweir.operators.joins import as_of_join, attach
+from trendweir.operators.joins import Lookup, as_of_join
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import Fold, by_time, highest, lowest, running, total
+from trendweir.operators.windows import (
+    Fold,
+    Series,
+    highest,
+    lowest,
+    over_time,
+    sliced_by_time,
+    total,
+)
+from trendweir.schemas import FETCH_ORDER
 
+_POLL = ("chart_id", "fetched_at")
 _ENTRY = ("chart_id", "video_id")
 
 
@@ -59,28 +70,26 @@ def movers(trending: DataFrame) -> DataFrame:
 def with_known_authors(trending: DataFrame, videos: DataFrame) -> DataFrame:
     """Each chart record with its video's author as the searches last saw it at that moment."""
     records = trending.select("batch_id", "slot", "video_id", "fetched_at").distinct()
-    credited = require_columns(videos, ["video_id", "author"])
-    sightings = latest(credited, ["video_id", "fetched_at"], ["batch_id", "slot"])
-    history = sightings.select("video_id", "fetched_at", "author")
+    history = require_columns(videos, ["author"]).select("video_id", *FETCH_ORDER, "author")
     return as_of_join(records, history, ["video_id"], "fetched_at").select(
         *records.columns, "match.author", F.col("match.fetched_at").alias("author_seen_at")
     )
 
 
-def _follow(trending: DataFrame, **folds: dict[str, Fold]) -> DataFrame:
+def _follow(trending: DataFrame, **folds: Mapping[str, Fold]) -> DataFrame:
     """Each video's position on each poll, with aggregates over its other polls of that chart."""
-    poll = ["chart_id", "fetched_at"]
-    polls = running(
-        trending.select(*poll).distinct(),
-        ["chart_id"],
-        ["fetched_at"],
-        by_time("fetched_at"),
+    numbered = sliced_by_time(["chart_id"], "fetched_at").running(
+        trending.select(*_POLL).distinct(),
         before={"poll_no": total(F.lit(1))},
         after={"next_poll_at": lowest(F.col("fetched_at"))},
     )
-    listed = require_columns(trending, ["video_id"]).groupBy(*poll, "video_id")
-    positions = attach(listed.agg(F.min("slot").alias("slot")), polls, poll)
-    return running(positions, _ENTRY, ["fetched_at"], by_time("fetched_at"), **folds)
+    polls = Lookup(numbered, _POLL)
+
+    def follow(records: DataFrame, series: Series) -> DataFrame:
+        positions = records.groupBy(*_POLL, "video_id").agg(F.min("slot").alias("slot"))
+        return series.running(polls.attach_to(positions), **folds)
+
+    return over_time(require_columns(trending, ["video_id"]), _ENTRY, "fetched_at", follow)
 
 
 def _move(time: str, slot: Column, previous_slot: Column, movement: Column) -> Column:

@@ -25,7 +25,7 @@ def price_outliers(listings: DataFrame) -> DataFrame:
     """
     priced = require_columns(priced_listings(listings), ["country"])
     rows = priced.select("listing_id", *PLACE, "price_per_sqm")
-    medians = regional_medians(rows, "price_per_sqm")
+    medians = regional_medians(rows, "price_per_sqm", overall=False)
     is_reliable = (F.col("level") == "country") | (F.col("observations") >= MIN_PRICE_PEERS)
     price, median = F.col("price_per_sqm"), F.col("region.median")
     direction = F.when(price > median * OUTLIER_FACTOR, "high").when(
@@ -104,22 +104,17 @@ def property_groups(listings: DataFrame) -> DataFrame:
         .where(F.col("rows") > 1)
     )
     links = attach(clues, shared_clues, ["kind", "clue"], "inner").select("listing_id", "anchor")
-    components = connected_components(links.toDF("source", "target"))
+    labels = connected_components(links.toDF("source", "target")).toDF("listing_id", "component")
 
-    members = listings.select(*SCRAPE_ORDER).join(
-        components.withColumnRenamed("node", "listing_id"), "listing_id", "left"
+    members = materialize(listings.select(*SCRAPE_ORDER).join(labels, "listing_id"))
+    properties = members.groupBy("component").agg(
+        F.min("listing_id").alias("first_id"),
+        F.count("*").alias("rows"),
+        F.max_by("listing_id", F.struct(*SCRAPE_ORDER)).alias("current_id"),
     )
-    properties = (
-        require_columns(members, ["component"])
-        .groupBy("component")
-        .agg(
-            F.min("listing_id").alias("first_id"),
-            F.count("*").alias("rows"),
-            F.max_by("listing_id", F.struct(*SCRAPE_ORDER)).alias("current_id"),
-        )
-    )
-    labelled = members.withColumn("component", F.coalesce("component", "listing_id"))
-    return attach(labelled, properties, ["component"]).select(
+    linked = attach(members.select("listing_id", "component"), properties, ["component"])
+    everything = listings.select("listing_id").join(linked, "listing_id", "left")
+    return everything.select(
         "listing_id",
         F.coalesce("first_id", "listing_id").alias("property_id"),
         F.coalesce("rows", F.lit(1)).alias("property_rows"),

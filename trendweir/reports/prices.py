@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import ratio
+from trendweir.operators.aggregates import drill_down
 from trendweir.operators.joins import attach
 from trendweir.operators.quantiles import quantiles, value_counts, weighted_mean
 from trendweir.operators.records import PLACE, known_decade, priced_listings, with_unit_prices
@@ -19,31 +20,19 @@ MIN_LISTINGS_FOR_FIT = 30
 
 
 def rollup(listings: DataFrame) -> DataFrame:
-    """Listing counts and prices per square metre of each location, each country and the world.
-
-    `grain` tells a total from the group of listings whose country or location is missing.
-    """
+    """Listing counts and prices per square metre of each location, each country and the world."""
     is_priced = F.col("price_per_sqm").isNotNull()
     total_price, total_area = (
         F.sum(F.when(is_priced, F.col(name))) for name in ("price_in_usd", "area")
     )
-    grain = (
-        F.when(F.grouping("country") == 1, "all")
-        .when(F.grouping("location") == 1, "country")
-        .otherwise("location")
-    )
     measures = {
-        "listings": F.count("*"),
+        "listings": F.count("listing_id"),
         "adverts": F.count_distinct("url"),
         "priced_listings": F.count("price_per_sqm"),
         "avg_price_per_sqm": F.avg("price_per_sqm"),
         "pooled_price_per_sqm": ratio(total_price, total_area),
     }
-    groups = with_unit_prices(listings).rollup(*PLACE)
-    totals = groups.agg(
-        grain.alias("grain"), *(measure.alias(name) for name, measure in measures.items())
-    )
-    return totals.select("grain", *PLACE, *measures)
+    return drill_down(with_unit_prices(listings), {name: name for name in PLACE}, measures)
 
 
 def quartiles(listings: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from trendweir.functions.times import utc_day, week_start
+from trendweir.operators.aggregates import drill_down
 from trendweir.operators.rows import require_columns
 from trendweir.plans.feeds import label_categories
 from trendweir.schemas import DATE, LONG, struct
@@ -38,20 +39,14 @@ def store_daily_summaries(videos: DataFrame, path: str) -> None:
 def distinct_estimates(spark: SparkSession, path: str) -> DataFrame:
     """Different videos and authors per day, per week and overall, from the stored sketches."""
     summaries = read_parquet(spark, path, _SUMMARY)
-    grain = (
-        F.when(F.grouping("week") == 1, "all")
-        .when(F.grouping("fetch_day") == 1, "week")
-        .otherwise("day")
-    )
-    periods = summaries.withColumn("week", week_start(F.col("fetch_day")))
-    estimates = periods.rollup("week", "fetch_day").agg(
-        grain.alias("grain"),
-        F.coalesce("fetch_day", "week").alias("period_start"),
-        F.sum("records").alias("records"),
-        F.hll_sketch_estimate(F.hll_union_agg("videos")).alias("approx_videos"),
-        F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_authors"),
-    )
-    return estimates.drop("week", "fetch_day")
+    weekly = summaries.withColumn("week", week_start(F.col("fetch_day")))
+    measures = {
+        "records": F.zeroifnull(F.sum("records")),
+        "approx_videos": F.hll_sketch_estimate(F.hll_union_agg("videos")),
+        "approx_authors": F.hll_sketch_estimate(F.hll_union_agg("authors")),
+    }
+    periods = drill_down(weekly, {"week": "week", "day": "fetch_day"}, measures)
+    return periods.select("grain", F.coalesce("fetch_day", "week").alias("period_start"), *measures)
 
 
 def view_quantiles(trending: DataFrame) -> DataFrame:

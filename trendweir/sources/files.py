@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from trendweir.schemas import TEXT
+from trendweir.sources import filesystem
 
 # Spark's default for text formats drops the microseconds.
 _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
@@ -49,9 +50,26 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return spark.read.load(path, format="parquet", schema=schema)
 
 
+def replace_files(
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    partition_by: Sequence[str] = (),
+    **options: object,
+) -> None:
+    """Write a table in place of an earlier one. A folder that holds other files is refused."""
+    spark = rows.sparkSession
+    if filesystem.exists(spark, path) and not filesystem.exists(spark, f"{path}/_SUCCESS"):
+        # An interrupted write leaves no marker, but also nothing except Spark's own files.
+        own = ("_", ".", "part-", *(f"{name}=" for name in partition_by))
+        if not all(name.startswith(own) for name in filesystem.names(spark, path)):
+            raise FileExistsError(f"{path} holds files that are no table, so it is not replaced")
+    rows.write.save(path, file_format, "overwrite", list(partition_by), **options)
+
+
 def write_parquet(rows: DataFrame, path: str) -> None:
     """Replace a Parquet table."""
-    rows.write.parquet(path, mode="overwrite")
+    replace_files(rows, path, "parquet")
 
 
 def write_partitions(
@@ -64,9 +82,10 @@ def write_partitions(
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a CSV export, such that reading it as `STANDARD_CSV` gives every value back."""
-    rows.write.csv(
+    replace_files(
+        rows,
         path,
-        mode="overwrite",
+        "csv",
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
@@ -80,8 +99,8 @@ def land_raw(records: DataFrame, path: str, batch: str, partition_by: Sequence[s
 
     Every batch has a folder of its own, so landing it again does not double it.
     """
-    writer = records.write.partitionBy(*partition_by).option("timestampFormat", _EXACT_TIME)
-    writer.json(f"{path}/batch={quote(batch, safe='')}", mode="overwrite")
+    folder = f"{path}/batch={quote(batch, safe='')}"
+    replace_files(records, folder, "json", partition_by, timestampFormat=_EXACT_TIME)
 
 
 def convert_records(
@@ -93,5 +112,4 @@ def convert_records(
     multiline: bool = False,
 ) -> None:
     """Rewrite JSON record files as Parquet, ORC or, with Spark's Avro package, Avro."""
-    records = read_json(spark, source, schema, multiline)
-    records.write.save(target, format=file_format, mode="overwrite")
+    replace_files(read_json(spark, source, schema, multiline), target, file_format)

@@ -28,6 +28,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries, or a file's own name."""
+    filesystem, location = resolve(spark, path)
+    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under a path."""
     filesystem, location = resolve(spark, path)

@@ -36,15 +36,17 @@ def read_table(
 
 
 def write_table(rows: DataFrame, url: str, table: str, properties: Mapping[str, str]) -> None:
-    """Replace a table with these rows, which should be cheap to count.
+    """Replace a table with these rows.
 
     A task whose executor is lost just after its commit is run again and inserts its rows twice.
-    The row count is therefore checked, so that the load fails and can be repeated.
+    The row count is therefore checked, so that the load fails and can be repeated. Counting first
+    also has the whole cluster compute the rows, and not just the few tasks that insert them.
     """
-    rows.write.jdbc(url, _checked(table), "overwrite", {**_WRITE_DEFAULTS, **properties})
+    with cached(rows):
+        expected = rows.count()
+        rows.write.jdbc(url, _checked(table), "overwrite", {**_WRITE_DEFAULTS, **properties})
     with _transaction(rows.sparkSession, url, properties) as connection:
         stored = _count(connection, f"SELECT COUNT(*) FROM {table}")
-    expected = rows.count()
     if stored != expected:
         raise IncompleteLoad(f"{table} holds {stored} rows instead of {expected}")
 
@@ -71,15 +73,12 @@ def apply_batch(
             return False
 
     staging = f"{table}_staging"
-    with cached(changes):
-        write_table(changes, url, staging, properties)
+    write_table(changes, url, staging, properties)
 
     columns = ", ".join(map(_quoted, target.columns))
     with _transaction(spark, url, properties) as connection:
         if keys:
-            same_key = " AND ".join(_same_value(table, staging, _quoted(key)) for key in keys)
-            staged = f"SELECT 1 FROM {staging} WHERE {same_key}"
-            _statement(connection, f"DELETE FROM {table} WHERE EXISTS ({staged})").execute()
+            _delete_staged_keys(connection, table, staging, list(map(_quoted, keys)))
         live = f"SELECT {columns} FROM {staging} WHERE NOT {_quoted(DELETED)}"
         _statement(connection, f"INSERT INTO {table} ({columns}) {live}").execute()
         _statement(connection, f"INSERT INTO {LEDGER} VALUES (?, ?)", table, batch).execute()
@@ -130,9 +129,18 @@ def _count(connection: JavaObject, sql: str, *values: str) -> int:
     return result.getLong(1)
 
 
-def _same_value(table: str, other: str, column: str) -> str:
-    left, right = f"{table}.{column}", f"{other}.{column}"
-    return f"({left} = {right} OR ({left} IS NULL AND {right} IS NULL))"
+def _delete_staged_keys(
+    connection: JavaObject, table: str, staging: str, keys: Sequence[str]
+) -> None:
+    equal = " AND ".join(f"t.{key} = s.{key}" for key in keys)
+    same = " AND ".join(f"(t.{k} = s.{k} OR t.{k} IS NULL AND s.{k} IS NULL)" for k in keys)
+    has_null = " OR ".join(f"t.{key} IS NULL" for key in keys)
+    # A database can hash or index only plain equality, so keys with a null get their own pass.
+    for is_staged in (
+        f"EXISTS (SELECT 1 FROM {staging} s WHERE {equal})",
+        f"({has_null}) AND EXISTS (SELECT 1 FROM {staging} s WHERE {same})",
+    ):
+        _statement(connection, f"DELETE FROM {table} t WHERE {is_staged}").execute()
 
 
 def _quoted(column: str) -> str:

@@ -54,9 +54,11 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while several outputs are written from them."""
-    rows.persist()
-    try:
+    if rows.is_cached:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
 

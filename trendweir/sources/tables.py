@@ -5,13 +5,14 @@ complete. Nothing already written is changed, so a stop at any point leaves the
 it was. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendweir.operators.joins import Lookup
 from trendweir.sources import filesystem
 
 # In a batch of changes, a row with this flag removes its key.
@@ -102,19 +103,12 @@ class KeyedTable:
             self._parts.append(with_deleted_flag(self.read()), _SNAPSHOT + batch)
         return True
 
-    def merge(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Upsert what `combine` makes of new rows together with the stored rows of their keys."""
-        if self.batches():
-            rows = rows.unionByName(self.read(only=rows.select(*self.keys)))
-        return self.upsert(combine(rows), batch)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match `only`, a DataFrame of key columns."""
+    def read(self, only: Lookup | None = None) -> DataFrame:
+        """The current rows, or just those with a match in `only`, a lookup by key columns."""
         parts = self._live_parts()
         rows = self._parts.read_parts(parts)
         if only is not None:
-            same = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in only.columns]
-            rows = rows.alias("old").join(only.distinct().alias("new"), same, "left_semi")
+            rows = only.attach_to(rows, "left_semi")
         if len(parts) > 1:
             newest = Window.partitionBy(*self.keys).orderBy(F.desc(_PART), DELETED)
             rows = rows.withColumn("_age", F.row_number().over(newest)).where("_age = 1")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import valid_count
 from trendweir.functions.times import DAY, micros
-from trendweir.operators.aggregates import latest
+from trendweir.operators.aggregates import earliest_time
 from trendweir.operators.joins import as_of_join, attach
 from trendweir.operators.records import open_messages
 from trendweir.operators.rows import require_columns
@@ -35,7 +35,7 @@ def topic_readings(messages: DataFrame) -> DataFrame:
 
 def match_readings(trending: DataFrame, videos: DataFrame) -> DataFrame:
     """Match each trending reading with its video's last reading of the 24 hours up to it."""
-    history = latest(videos.drop("topic"), ["video_id", "sent_at"], ["message_id"])
+    history = videos.select("video_id", "sent_at", "message_id", "author", "views")
     rows = trending.drop("topic", "author")
     return as_of_join(rows, history, ["video_id"], "sent_at", MAX_AGE).select(
         "message_id",
@@ -67,9 +67,7 @@ def _affected(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
     spans = new.groupBy("video_id").agg(
         F.min("sent_at").alias("first_new"), F.max("sent_at").alias("last_new")
     )
-    # As a constant, the batch's oldest time lets the scan skip the files of earlier days.
-    oldest = new.agg(F.unix_micros(F.min("sent_at"))).first()[0]
-    horizon = _shifted(F.timestamp_micros(F.lit(oldest).cast("long")), -MAX_AGE)
+    horizon = _shifted(earliest_time(new, "sent_at"), -MAX_AGE)
     nearby = attach(stored.where(F.col("sent_at") >= horizon), spans, ["video_id"], "inner")
 
     def since(start: Column) -> DataFrame:

@@ -75,6 +75,11 @@ class StreamJob(ABC):
     ) -> None:
         """Start the job and wait until it has caught up, is stopped or fails."""
         self.start(source, warehouse, checkpoints, interval).awaitTermination()
+        spark = source.sparkSession
+        if not filesystem.matching(spark, f"{checkpoints}/{self.table}/commits/*"):
+            # No message has ever come. Readers should still find the table.
+            nothing = spark.createDataFrame([], self.transform(source).schema)
+            self.store(warehouse, nothing, "empty")
 
     def result(self, warehouse: Warehouse) -> DataFrame:
         """The current rows of the job's table."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweir.functions.times import DAY, micros, micros_between, time_slice
+from trendweir.operators.joins import Lookup
 from trendweir.operators.records import open_messages, with_valid_counters
 from trendweir.operators.rows import require_columns
 from trendweir.schemas import TRENDING_PAYLOAD
@@ -54,12 +55,13 @@ class SpellJob(StreamJob):
 
     def store(self, warehouse: Warehouse, rows: DataFrame, batch: str) -> bool:
         table = require_folder(warehouse).keyed(self.table, self.keys)
-        if not table.batches():
-            return table.upsert(merge_spells(daily_spells(rows)), batch)
-        new = materialize(daily_spells(rows))
-        old = table.read(only=new.select("video_id"))
-        merged = merge_spells(new.unionByName(old))
-        return table.upsert(replacing(old.select(*self.keys), merged), batch)
+        if table.batches():
+            new = materialize(daily_spells(rows))
+            old = table.read(only=Lookup(new.select("video_id").distinct(), ["video_id"]))
+            changes = replacing(old.select(*self.keys), merge_spells(new.unionByName(old)))
+        else:
+            changes = merge_spells(daily_spells(rows))
+        return warehouse.upsert(self.table, changes, self.keys, batch)
 
 
 def _fuse(pieces: DataFrame) -> DataFrame:
