@@ -5,6 +5,7 @@ touching production tables.
 """
 
 import logging
+import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -135,9 +136,10 @@ def _expect_outage(run: Callable[[FolderWarehouse], None], warehouse: FolderWare
     try:
         run(warehouse)
     except StreamingQueryException as error:
-        if Outage.__name__ not in str(error):
+        # The sink's own exception comes back from the JVM as text only.
+        if not (cause := re.search(f"{Outage.__name__}: (.*)", str(error))):
             raise
-        log.info("the stream stopped on the failed write, as it should")
+        log.warning("the stream stopped and is restarted (%s)", cause[1])
     else:
         log.warning("the stream had no batch to write, so the drill's failure did not occur")
 

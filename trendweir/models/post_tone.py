@@ -35,48 +35,36 @@ NEGATION_REACH = 3
 # A word is learned if its lean is this many standard errors from none.
 MIN_SIGNIFICANCE = 3.5
 
+# With fewer seeded texts than this on either side, their subject would pass for their tone.
+MIN_TEXTS_PER_SIDE = 100
+
 # A post counts as positive or negative from this tone on.
 MIN_TONE = 0.2
 
 _TOKEN = r"[\p{L}\p{M}]++(?:'\p{L}++)?|\p{So}"
 
 
-def learn_lexicon(tokens: DataFrame) -> DataFrame:
+def learn_lexicon(posts: DataFrame) -> DataFrame:
     """The `weight`, from -1 to 1, of the seeds and of each word that clearly leans one way.
 
-    `tokens` has one row per post, with an array `tokens` from `signed_tokens`.
+    The posts have an array `tokens` from `signed_tokens`.
     """
-    seed_score = F.aggregate(
-        "tokens", F.lit(0), lambda score, token: score + token["sign"] * _seed(token["word"])
-    )
-    plain_words = F.filter("tokens", lambda token: token["sign"] > 0)["word"]
-    scored = tokens.select(seed_score.alias("score"), F.array_join(plain_words, " ").alias("words"))
-    # A text teaches once, however often it was reposted. Each also gets the empty word, whose
-    # counts are then the numbers of texts.
-    uses = (
-        scored.where(F.col("score") != 0)
-        .distinct()
-        .withColumn("word", F.explode(F.array_union(F.split("words", " "), F.lit([""]))))
-    )
-    counts = materialize(
-        uses.groupBy("word").agg(
-            F.count_if(F.col("score") > 0).alias("positive"),
-            F.count_if(F.col("score") < 0).alias("negative"),
-        )
+    word = F.col("word")
+    listed = posts.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(POSITIVE + NEGATIVE)).alias("word")
     )
-    everything = counts.where(F.col("word") == "").first()
+    seeds = listed.withColumn("weight", _seed(word).cast("double"))
+
+    counts = materialize(_texts_by_side(posts))
+    texts = counts.where(word == "").first()
+    if not texts or min(texts.positive, texts.negative) < MIN_TEXTS_PER_SIDE:
+        return seeds
+
     positive, negative = F.col("positive") + 0.5, F.col("negative") + 0.5
-    prior = math.log((everything.positive + 0.5) / (everything.negative + 0.5)) if everything else 0
-    lean = F.log(positive / negative) - prior
+    lean = F.log(positive / negative) - math.log(texts.positive / texts.negative)
     is_clear = F.abs(lean) >= MIN_SIGNIFICANCE * F.sqrt(1 / positive + 1 / negative)
-    learned = counts.where(is_clear & (_seed(F.col("word")) == 0))
-
-    seeds = tokens.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(POSITIVE + NEGATIVE)).alias("word")
-    )
-    return learned.select("word", F.tanh(lean / 2).alias("weight")).unionByName(
-        seeds.withColumn("weight", _seed(F.col("word")).cast("double"))
-    )
+    learned = counts.where(is_clear & (_seed(word) == 0))
+    return seeds.unionByName(learned.select(word, F.tanh(lean / 2).alias("weight")))
 
 
 def signed_tokens(text: Column) -> Column:
@@ -124,5 +112,24 @@ def daily_tone(responses: DataFrame, model_path: str) -> DataFrame:
     )
 
 
+def _texts_by_side(posts: DataFrame) -> DataFrame:
+    """In how many texts that the seeds call positive, and negative, each word stands unnegated.
+
+    A text counts once, however often it was reposted. Each also gets the empty word, whose counts
+    are then the numbers of texts.
+    """
+    score = F.aggregate(
+        "tokens", F.lit(0), lambda so_far, token: so_far + token["sign"] * _seed(token["word"])
+    )
+    plain_words = F.filter("tokens", lambda token: token["sign"] > 0)["word"]
+    words = F.array_union(plain_words, F.lit([""]))
+    texts = posts.select(score.alias("score"), words.alias("words"))
+    uses = texts.where(F.col("score") != 0).distinct().withColumn("word", F.explode("words"))
+    return uses.groupBy("word").agg(
+        F.count_if(F.col("score") > 0).alias("positive"),
+        F.count_if(F.col("score") < 0).alias("negative"),
+    )
+
+
 def _seed(word: Column) -> Column:
     return F.when(word.isin(POSITIVE), 1).when(word.isin(NEGATIVE), -1).otherwise(0)

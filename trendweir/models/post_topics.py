@@ -24,8 +24,8 @@ MIN_POSTS_PER_WORD = 2
 MAX_SHARE_OF_POSTS = 0.08
 
 # Online training takes this many steps, each on about this many posts. All posts are then scored.
-TRAINING_STEPS = 30
-POSTS_PER_STEP = 100_000
+TRAINING_STEPS = 25
+POSTS_PER_STEP = 10_000
 
 
 def theme_shares(responses: DataFrame, model_path: str, themes: int = THEMES) -> DataFrame:
@@ -75,7 +75,7 @@ def fit(posts: DataFrame, themes: int = THEMES) -> PipelineModel | None:
         subsamplingRate=min(1.0, POSTS_PER_STEP / count),
         learningOffset=1.0,
     )
-    return Pipeline(stages=[vectorizer, allocation]).fit(posts)
+    return Pipeline(stages=[vectorizer, allocation]).fit(_on_all_cores(posts))
 
 
 def assign_themes(model: PipelineModel, posts: DataFrame) -> DataFrame:
@@ -92,3 +92,9 @@ def assign_themes(model: PipelineModel, posts: DataFrame) -> DataFrame:
     return strongest.select(
         *posts.columns, topic.alias("topic"), F.get(F.lit(names), topic).alias("top_words")
     )
+
+
+def _on_all_cores(posts: DataFrame) -> DataFrame:
+    """Training is bound by arithmetic, so a table of few files is worth spreading out."""
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    return posts.repartition(cores) if len(posts.inputFiles()) < cores else posts

@@ -1,17 +1,21 @@
 """Validation of raw property CSV lines, so that a broken line is set aside and not misread."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweir.functions.csv_text import field_value, has_fields, split_fields
 from trendweir.functions.numbers import is_decimal
 from trendweir.operators.rows import expand_struct
 from trendweir.schemas import DOUBLE, TEXT, struct
-from trendweir.sources.files import write_parquet
+from trendweir.sources.files import read_parquet, write_parquet
 from trendweir.sources.lake import Lake
 from trendweir.sources.scratch import cached
 
 IMPORTED_LINES = "listing_lines"
+SKIPPED_LINES = "skipped_listing_lines"
+
+_HARMLESS = ("blank", "header")
+_BROKEN = ("malformed", "bad_number")
 
 EXPORT_FIELDS = struct(
     url=TEXT,
@@ -57,13 +61,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def import_lines(lines: DataFrame, lake: Lake) -> None:
-    """Replace the typed table of good lines, and quarantine all others with text and status.
+    """Replace the typed table of good lines and the quarantine of broken ones.
 
-    Blank and header lines are harmless, but listing them too accounts for every line.
+    Blank and header lines are harmless. They are only noted, so that every line is accounted for.
     """
-    is_ok = F.col("status") == "ok"
+    status = F.col("status")
     with cached(classify_lines(lines)) as classified:
-        accepted = classified.where(is_ok).drop("csv_line", "status")
+        accepted = classified.where(status == "ok").drop("csv_line", "status")
         write_parquet(accepted, lake.cleaned(IMPORTED_LINES))
-        refused = classified.where(~is_ok).select(*lines.columns, "status")
-        write_parquet(refused, lake.quarantine(IMPORTED_LINES))
+        verdicts = classified.select(*lines.columns, status)
+        write_parquet(verdicts.where(status.isin(*_BROKEN)), lake.quarantine(IMPORTED_LINES))
+        write_parquet(verdicts.where(status.isin(*_HARMLESS)), lake.progress(SKIPPED_LINES))
+
+
+def import_report(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every line of the last import with its status, and its fields if it was imported."""
+    imported = read_parquet(spark, lake.cleaned(IMPORTED_LINES)).withColumn("status", F.lit("ok"))
+    others = spark.read.parquet(lake.quarantine(IMPORTED_LINES), lake.progress(SKIPPED_LINES))
+    return others.drop("csv_line").unionByName(imported, allowMissingColumns=True)

@@ -101,11 +101,7 @@ def import_listing_csv(spark: SparkSession, archive: str) -> DataFrame:
     """The fate of every raw CSV line: the imported rows together with the quarantined ones."""
     lake = Workspace.scratch(spark).lake
     listing_import.import_lines(read_table(spark, archive, "listing_lines"), lake)
-    imported = read_parquet(spark, lake.cleaned(listing_import.IMPORTED_LINES))
-    refused = read_parquet(spark, lake.quarantine(listing_import.IMPORTED_LINES))
-    return refused.select("line_id", "status").unionByName(
-        imported.withColumn("status", F.lit("ok")), allowMissingColumns=True
-    )
+    return listing_import.import_report(spark, lake)
 
 
 def compact_raw_zone(spark: SparkSession, archive: str) -> DataFrame:

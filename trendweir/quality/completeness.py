@@ -1,12 +1,15 @@
-"""Data that should have arrived and did not."""
+"""Data that arrived late or not at all."""
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import valid_count
-from trendweir.functions.times import hours_between, micros, micros_between, time_slice
+from trendweir.functions.times import hours_between, micros, micros_between, time_slice, utc_day
+from trendweir.operators.quantiles import quantiles, value_counts
 from trendweir.operators.records import open_messages
 from trendweir.operators.responses import search_ids
 from trendweir.operators.rows import require_columns
@@ -64,3 +67,21 @@ def polling_gaps(trending: DataFrame, interval: timedelta = POLL_INTERVAL) -> Da
         hours_between(start, end).alias("gap_hours"),
         (F.round(intervals) - 1).cast("int").alias("missed_polls"),
     )
+
+
+def landing_delays(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed and day of fetching, how many seconds the batches took to reach the lake.
+
+    It tells how long to wait before a day's figures can be called final.
+    """
+    delay = (micros_between(F.col("fetched_at"), F.col("landed_at")) / 1e6).alias("delay")
+    day = utc_day(F.col("fetched_at")).alias("fetch_day")
+    parts = (
+        records.select(F.lit(feed).alias("feed"), "batch_id", day, delay)
+        for feed, records in feeds.items()
+    )
+    batches = reduce(DataFrame.unionByName, parts).distinct()
+    keys = ["feed", "fetch_day"]
+    shares = {"median_seconds": 0.5, "p95_seconds": 0.95, "max_seconds": 1}
+    spread = quantiles(value_counts(batches, keys, "delay"), keys, shares)
+    return spread.withColumnRenamed("observations", "batches")

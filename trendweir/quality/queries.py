@@ -71,3 +71,15 @@ def chart_polling_gaps(spark: SparkSession, archive: str) -> DataFrame:
 def listing_area_audit(spark: SparkSession, archive: str) -> DataFrame:
     """The listings whose area the property job misreads."""
     return values.misread_areas(read_table(spark, archive, "listings_raw"))
+
+
+def batch_landing_delays(spark: SparkSession, archive: str) -> DataFrame:
+    """How long each day's video and trending batches took from the collector to the lake."""
+    videos = read_table(spark, archive, "videos_raw")
+    trending = read_table(spark, archive, "trending_raw")
+    return completeness.landing_delays({VIDEOS: videos, TRENDING: trending})
+
+
+def country_spelling_audit(spark: SparkSession, archive: str) -> DataFrame:
+    """The misspelled countries that get rows of their own in the table of country prices."""
+    return values.spelling_variants(read_table(spark, archive, "listings_raw"), "country")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from trendweir.functions.labels import CATEGORY_LABELS
 from trendweir.functions.numbers import first_number
 from trendweir.functions.text import first_match
+from trendweir.operators.aggregates import top_rows
 from trendweir.operators.records import view_readings
+from trendweir.operators.rows import require_columns
 from trendweir.operators.windows import highest
 from trendweir.plans.listings import MIN_AREA
 
@@ -76,3 +78,18 @@ def misread_areas(listings: DataFrame, min_area: float = MIN_AREA) -> DataFrame:
     simple, full = F.col("simple_area"), F.col("full_area")
     changes_side = (simple > min_area) != (full > min_area)
     return areas.where(simple != full).withColumn("changes_side", changes_side)
+
+
+def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
+    """The values that differ from a more common one only in case or white space, and that one.
+
+    The jobs compare text exactly, so each such variant splits a group in the warehouse.
+    """
+    plain = F.lower(F.trim(F.regexp_replace("spelling", r"\s+", " ")))
+    counted = require_columns(rows, [column]).groupBy(F.col(column).alias("spelling"))
+    spellings = counted.agg(F.count("*").alias("records")).withColumn("plain", plain)
+    commonest = top_rows(spellings, ["plain"], [F.desc("records"), F.asc("spelling")], 1, "rank")
+    usual = commonest.select(
+        "plain", F.col("spelling").alias("usual_spelling"), F.col("records").alias("usual_records")
+    )
+    return spellings.join(usual, "plain").where("spelling != usual_spelling").drop("plain")

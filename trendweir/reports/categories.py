@@ -14,6 +14,7 @@ from trendweir.operators.aggregates import earliest, latest, top_rows
 from trendweir.operators.joins import join_groups
 from trendweir.operators.quantiles import quantiles, value_counts, weighted_mean
 from trendweir.operators.rows import require_columns
+from trendweir.operators.windows import Series, highest, over_time
 from trendweir.plans.feeds import label_categories
 from trendweir.schemas import COUNTERS, FETCH_ORDER
 from trendweir.sources.scratch import materialize
@@ -114,6 +115,23 @@ def title_keywords(trending: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def relabellings(trending: DataFrame) -> DataFrame:
+    """How often videos moved from one labelled category to another between two fetches."""
+
+    def with_previous(records: DataFrame, series: Series) -> DataFrame:
+        fetches = latest(records, ["video_id", "fetched_at"], ["batch_id", "slot"])
+        return series.running(fetches, before={"last": highest(F.struct("fetched_at", "category"))})
+
+    labelled = require_columns(label_categories(trending), ["video_id", "category"])
+    old, new = F.col("last.category"), F.col("category")
+    moves = over_time(labelled, ["video_id"], "fetched_at", with_previous).where(old != new)
+    return moves.groupBy(old.alias("from_category"), new.alias("to_category")).agg(
+        F.count("*").alias("moves"),
+        F.count_distinct("video_id").alias("videos"),
+        F.max("fetched_at").alias("last_moved_at"),
+    )
+
+
 def _with_publish_time(trending: DataFrame) -> DataFrame:
     parsed = trending.withColumn("published_at", parse_iso_time(F.col("published_date")))
     return require_columns(parsed, ["published_at"])

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendweir.functions.numbers import magnitude_slice
 from trendweir.operators.joins import Lookup, as_of_join
 from trendweir.operators.rows import require_columns
 from trendweir.operators.windows import (
@@ -41,6 +42,30 @@ def streaks(trending: DataFrame) -> DataFrame:
     return stays.drop("missed")
 
 
+def survival(trending: DataFrame) -> DataFrame:
+    """The chance that a stay on a chart lasts beyond each number of polls (Kaplan and Meier).
+
+    A stay that still goes on counts for as long as it was seen, but not as ended, so the chance is
+    not understated the way a plain histogram of lengths would.
+    """
+    lengths = (
+        streaks(trending)
+        .groupBy("polls")
+        .agg(
+            F.count_if(~F.col("still_listed")).alias("ended"),
+            F.count_if("still_listed").alias("ongoing"),
+        )
+    )
+    scale = Series([], ["polls"], magnitude_slice(F.col("polls"), 2**4))
+    stays = F.col("ended") + F.col("ongoing")
+    exposed = scale.running(lengths, after={"longer": total(stays)})
+    exposed = exposed.withColumn("at_risk", F.col("longer") + stays)
+    lasting = 1 - F.col("ended") / F.col("at_risk")
+    chained = scale.running(exposed, before={"log_so_far": total(F.log(lasting))})
+    chance = (F.exp("log_so_far") * lasting).alias("survival")
+    return chained.select("polls", "at_risk", "ended", "ongoing", chance)
+
+
 def movers(trending: DataFrame) -> DataFrame:
     """How each poll differs from the one before: new, back, up, down, same or out, per video."""
     followed = _follow(

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendweir.functions.numbers import ratio
+from trendweir.functions.numbers import is_positive_finite, ratio
 from trendweir.operators.aggregates import latest, top_rows
 from trendweir.operators.components import connected_components
 from trendweir.operators.joins import attach
 from trendweir.operators.records import PLACE, known_year, priced_listings
 from trendweir.operators.regions import regional_medians, with_regional_medians
 from trendweir.operators.rows import require_columns
+from trendweir.operators.windows import Series, highest, over_time
 from trendweir.schemas import SCRAPE_ORDER
 from trendweir.sources.scratch import materialize
 
@@ -94,6 +95,27 @@ def comparables(listings: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def price_changes(listings: DataFrame) -> DataFrame:
+    """Each scrape at which an advert's usable price differed from the one scraped before."""
+
+    def with_previous(scrapes: DataFrame, series: Series) -> DataFrame:
+        offer = F.struct("scraped_at", "price_in_usd")
+        deciding = latest(scrapes, ["url", "scraped_at"], ["listing_id"])
+        return series.running(deciding, before={"last": highest(offer)})
+
+    old, new = F.col("last.price_in_usd"), F.col("price_in_usd")
+    priced = require_columns(listings, ["url"]).where(is_positive_finite(new))
+    changes = over_time(priced, ["url"], "scraped_at", with_previous).where(old != new)
+    return changes.select(
+        "url",
+        F.col("last.scraped_at").alias("changed_after"),
+        F.col("scraped_at").alias("changed_by"),
+        old.alias("old_price"),
+        new.alias("new_price"),
+        (ratio(new, old) - 1).alias("relative_change"),
+    )
+
+
 def property_groups(listings: DataFrame) -> DataFrame:
     """Group the rows that advertise one property, linked by a shared url or a shared photo."""
     clues = listings.unpivot("listing_id", ["url", "image"], "kind", "clue").where("clue != ''")

@@ -79,11 +79,21 @@ def category_title_keywords(spark: SparkSession, archive: str) -> DataFrame:
     return categories.title_keywords(read_table(spark, archive, "trending_raw"))
 
 
+def category_changes(spark: SparkSession, archive: str) -> DataFrame:
+    """Between which categories trending videos were moved, and how often."""
+    return categories.relabellings(read_table(spark, archive, "trending_raw"))
+
+
 def trending_streaks(spark: SparkSession, archive: str) -> DataFrame:
     """Each unbroken stay of a video on a chart."""
     return charts.streaks(read_table(spark, archive, "trending_raw"))
 
 
+def chart_survival(spark: SparkSession, archive: str) -> DataFrame:
+    """The chance that a video stays on a chart beyond each number of polls."""
+    return charts.survival(read_table(spark, archive, "trending_raw"))
+
+
 def chart_movers(spark: SparkSession, archive: str) -> DataFrame:
     """New entries, returns, climbers, fallers and exits from each poll of a chart to the next."""
     return charts.movers(read_table(spark, archive, "trending_raw"))
@@ -109,6 +119,11 @@ def search_term_overlap(spark: SparkSession, archive: str) -> DataFrame:
     return searches.term_overlap(read_table(spark, archive, "search_responses"))
 
 
+def search_term_novelty(spark: SparkSession, archive: str) -> DataFrame:
+    """How many of each term's daily videos are new, which shows when a search has run dry."""
+    return searches.novelty(read_table(spark, archive, "search_responses"))
+
+
 def post_daily_engagement(spark: SparkSession, archive: str) -> DataFrame:
     """Daily post volume and engagement per search term."""
     return posts.daily_engagement(read_table(spark, archive, "post_responses"))
@@ -161,6 +176,11 @@ def comparable_listings(spark: SparkSession, archive: str) -> DataFrame:
     return listings.comparables(read_table(spark, archive, "listings_raw"))
 
 
+def advert_price_changes(spark: SparkSession, archive: str) -> DataFrame:
+    """Every cut and rise of an advert's price, with the period in which it happened."""
+    return listings.price_changes(read_table(spark, archive, "listings_raw"))
+
+
 def relisted_property_groups(spark: SparkSession, archive: str) -> DataFrame:
     """The listing rows grouped by the property that they advertise."""
     return listings.property_groups(read_table(spark, archive, "listings_raw"))

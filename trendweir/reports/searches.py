@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendweir.operators.aggregates import top_rows
+from trendweir.functions.times import utc_day
+from trendweir.operators.aggregates import earliest, top_rows
 from trendweir.operators.responses import flatten_videos, search_ids
 from trendweir.operators.rows import require_columns
 from trendweir.sources.scratch import materialize
@@ -62,3 +63,20 @@ def term_overlap(searches: DataFrame) -> DataFrame:
     return sized.select(
         "term_a", "term_b", "videos_a", "videos_b", in_both, overlap.alias("overlap")
     )
+
+
+def novelty(searches: DataFrame) -> DataFrame:
+    """Per term and day, the different videos found, and those that no search had found before.
+
+    A video is credited to the one search that returned it first, by time and then by run.
+    """
+    sightings = materialize(
+        search_ids(searches)
+        .groupBy("video_id", "search_term", utc_day(F.col("fetched_at")).alias("fetch_day"))
+        .agg(F.min(F.struct("fetched_at", "run_id")).alias("first_run"))
+    )
+    term_day = ["search_term", "fetch_day"]
+    found = sightings.groupBy(*term_day).agg(F.count("*").alias("videos"))
+    discoveries = earliest(sightings, ["video_id"], ["first_run"]).groupBy(*term_day)
+    counts = found.join(discoveries.agg(F.count("*").alias("new_videos")), term_day, "left")
+    return counts.fillna(0).withColumn("new_share", F.col("new_videos") / F.col("videos"))

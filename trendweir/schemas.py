@@ -28,7 +28,7 @@ def struct(**fields: DataType) -> StructType:
 
 
 def all_text(*names: str) -> StructType:
-    """A struct in which every field is text."""
+    """A struct in which every field is text. A repeated name gives one field."""
     return struct(**dict.fromkeys(names, TEXT))
 
 

@@ -34,7 +34,7 @@ def current_videos(messages: DataFrame) -> DataFrame:
     The author comes from its last video message and the category from its last trending message,
     since each topic knows only one of the two.
     """
-    payload = all_text("video_id", "title", "author", "category", *COUNTERS)
+    payload = all_text(*VIDEO_PAYLOAD.names, *TRENDING_PAYLOAD.names)
     records = with_valid_counters(open_messages(messages, payload))
     is_trending = F.col("topic") == TRENDING
 
