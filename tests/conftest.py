@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import Awkward, write_archive
-from tests.support import settings
-from trendweir.operators import skew
+from tests.support import FOREIGN_SETTINGS, large_data_paths, settings
 from trendweir.sources.workspace import Workspace
 
 
@@ -21,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
@@ -49,16 +49,12 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Send small data down the paths meant for large data: no broadcasts, and hot keys split."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_data_paths(spark):
         yield
 
 
 @pytest.fixture
 def foreign_session(spark: SparkSession) -> Iterator[None]:
-    """A session far from UTC, whose clocks change within the test data, and without ANSI mode."""
-    changes = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
-    with settings(spark, changes):
+    with settings(spark, FOREIGN_SETTINGS):
         yield

@@ -6,6 +6,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,11 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trendweir.operators import skew
 from trendweir.sources.archive import TABLES
 
 # A Monday.
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
+# A session far from UTC, whose clocks change within the test data, and without ANSI mode.
+FOREIGN_SETTINGS = {
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.ansi.enabled": "false",
+}
+
 
 def at(hours: float = 0, **more: float) -> datetime:
     """An instant some time after `START`."""
@@ -97,6 +105,14 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Send small data down the paths meant for large data: no broadcasts, and hot keys split."""
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, patch.object(skew, "MIN_HOT_ROWS", 1):
+        yield
+
+
 def _sorted(records: Iterable[tuple]) -> list[tuple]:
     def order(record: tuple) -> tuple:
         exact = [_plain(value) for value in record if not isinstance(value, float)]

@@ -42,8 +42,9 @@ def test_integers_have_no_fraction(spark):
 
 
 def test_numbers_exclude_what_only_java_would_read(spark):
-    junk = dict.fromkeys(["1d", "2f", "NaN", "Infinity", "0x10", "3.4K", "1,204", "", None])
-    check(spark, numbers.to_number, "string", {"2e3": 2000.0, " -1.5\n": -1.5, "007": 7.0} | junk)
+    junk = dict.fromkeys(["1d", "2f", "NaN", "Infinity", "0x10", "3.4K", "1,204", ".", "", None])
+    readable = {"2e3": 2000.0, " -1.5\n": -1.5, "007": 7.0, ".5": 0.5, "5.": 5.0}
+    check(spark, numbers.to_number, "string", readable | junk)
 
 
 def test_valid_counts_are_bare_digits(spark):

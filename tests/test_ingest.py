@@ -55,6 +55,14 @@ def test_every_object_of_every_good_file_is_published_unchanged(spark, archive):
         assert (row.video_id, row.likes) == (fields.get("video_id"), fields.get("likes"))
 
 
+def test_any_feed_name_is_a_topic_of_its_own(spark, tmp_path):
+    names = ["videos", "Videos", " videos ", "", "../up", "_hidden", "007", "a=b%20*", "é"]
+    files = [(number, name, at(), "[{}]") for number, name in enumerate(names)]
+    archive = str(write_archive(tmp_path, {"collector_files": files}))
+    published = queries.route_collector_files(spark, archive)
+    assert_rows(published.select("file_id", "feed"), enumerate(names))
+
+
 def test_lake_records_survive_the_topic_exactly(spark, archive):
     published = queries.publish_lake_records(spark, archive)
     source = read_table(spark, archive, "videos_raw").drop("fetched_at", "landed_at")

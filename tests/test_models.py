@@ -195,14 +195,16 @@ def test_places_that_share_no_age_class_are_adjusted_apart(spark):
     assert_rows(adjusted, [("mixed", 400.0), ("new", 4000.0), ("apart", 7.0)])
 
 
-def test_planted_themes_are_found_again_in_unseen_posts(spark):
-    random = Random(11)
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_planted_themes_are_found_again_in_unseen_posts(spark, seed):
+    random = Random(seed)
 
     def posts(count):
         planted = [number % 4 for number in range(count)]
         own_words = [[f"t{theme}w{random.randrange(30)}" for _ in range(6)] for theme in planted]
         noisy = [[*own, "the", f"noise{random.randrange(50)}"] for own in own_words]
-        return frame(spark, "planted int, words array<string>", zip(planted, noisy, strict=True))
+        records = zip(range(count), planted, noisy, strict=True)
+        return frame(spark, "id int, planted int, words array<string>", records)
 
     model = post_topics.fit(posts(800), themes=4)
     assigned = post_topics.assign_themes(model, posts(200)).collect()
@@ -212,7 +214,9 @@ def test_planted_themes_are_found_again_in_unseen_posts(spark):
 
 def test_theme_shares_cover_every_post_of_every_day(spark, sample, tmp_path):
     responses = sample("post_responses")
-    shares = post_topics.theme_shares(responses, str(tmp_path)).toPandas()
+    result = post_topics.theme_shares(responses, str(tmp_path))
+    assert_rows(post_topics.theme_shares(responses.repartition(5), str(tmp_path)), result)
+    shares = result.toPandas()
     assert shares.posts.sum() == distinct_posts(responses).count()
     assert np.allclose(shares.groupby("post_day").share.sum(), 1)
     assert shares.topic.nunique() == post_topics.THEMES

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, plan, rows, settings
-from trendweir.operators import aggregates, joins, quantiles, skew, windows
+from trendweir.operators import aggregates, folds, joins, quantiles, skew, windows
 from trendweir.operators.components import connected_components
 from trendweir.operators.rows import (
     above,
@@ -107,8 +107,8 @@ def test_running_aggregates_do_not_depend_on_the_slices(spark, slice_size):
     slices = slice_size and F.floor(F.col("step") / slice_size)
     result = windows.Series(["k"], ["step"], slices).running(
         frame(spark, "k string, step int, x int", records),
-        before={"sum": windows.total(F.col("x")), "peak": windows.highest(F.col("x"))},
-        after={"least": windows.lowest(F.col("x"))},
+        before={"sum": folds.total(F.col("x")), "peak": folds.highest(F.col("x"))},
+        after={"least": folds.lowest(F.col("x"))},
     )
 
     def brute_force(key, step, x):
@@ -145,13 +145,13 @@ def test_no_task_gets_the_bulk_of_a_key_with_a_third_of_the_rows(spark):
     assert len(skew.hot_keys(table, ["k"])) == 1
 
     def count_up(part, series):
-        return series.running(part, before={"n": windows.total(F.lit(1))})
+        return series.running(part, before={"n": folds.total(F.lit(1))})
 
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = joins.salted_join(table, table.groupBy("k").agg(F.count("*").alias("n")), ["k"])
         for result in (joined, windows.over_time(table, ["k"], "time", count_up)):
             placed = result.where("n >= 0").withColumn("task", F.spark_partition_id())
-            assert aggregates.largest_group(placed, ["task", "k"]) < 4_000
+            assert placed.groupBy("task", "k").count().agg(F.max("count")).first()[0] < 4_000
 
 
 @pytest.mark.usefixtures("either_size")

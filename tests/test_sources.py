@@ -22,7 +22,7 @@ from trendweir.sources.tables import BatchTable, KeyedTable, replacing
 def tricky(spark):
     """Values that text formats tend to bend. The strings are random noise made up for the test."""
     random = Random(4)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é😀", "null", "\ufeff"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é😀", "null", "\ufeff", "\0"]
     texts = ["".join(random.choices(pieces, k=random.randrange(5))) for _ in range(600)]
     numbers = [1.5, -0.0, 1e-300, 3e10, float("nan"), float("inf"), float("-inf"), None]
     records = [

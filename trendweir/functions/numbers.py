@@ -11,7 +11,7 @@ from trendweir.functions.text import first_match
 
 _INTEGER = r"[+-]?[0-9]++"
 _FRACTION = r"(?:\.[0-9]++)?"
-_DECIMAL = rf"{_INTEGER}{_FRACTION}(?:[eE]{_INTEGER})?"
+_EXPONENT = rf"(?:[eE]{_INTEGER})?"
 _COUNT = rf"\A\s*+({_INTEGER}){_FRACTION}\s*+\z"
 
 
@@ -22,7 +22,7 @@ def is_count(text: Column) -> Column:
 
 def is_decimal(text: Column) -> Column:
     """Whether the text is digits with optional sign, fraction and exponent, and nothing else."""
-    return text.rlike(rf"\A{_DECIMAL}\z")
+    return text.rlike(rf"\A{_INTEGER}{_FRACTION}{_EXPONENT}\z")
 
 
 def to_count(text: Column, integer_type: str = "int") -> Column:
@@ -38,8 +38,9 @@ def to_integer(text: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """Read a decimal number as a double: '2e3' is 2000; 'N/A' and '1,204' are null."""
-    return F.when(text.rlike(rf"\A\s*+{_DECIMAL}\s*+\z"), text.try_cast("double"))
+    """Read a decimal number as a double: '2e3' is 2000 and '.5' is 0.5; '1,204' is null."""
+    is_number = text.rlike(rf"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++){_EXPONENT}\s*+\z")
+    return F.when(is_number, text.try_cast("double"))
 
 
 def valid_count(text: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import ratio, wide
 from trendweir.incremental.base import MaintainedTable, merged_with
+from trendweir.operators.folds import Fold, total
 from trendweir.operators.joins import Lookup
 from trendweir.operators.records import with_valid_counters
 from trendweir.operators.rows import require_columns
@@ -28,19 +29,19 @@ class AuthorTotals(MaintainedTable):
         if delivery not in self.shares.batches():
             self.shares.upsert(self._newer_shares(rows), delivery)
         for name in self.shares.batches()[len(self.totals.batches()) :]:
-            totals = merged_with(self.totals, _differences(self.shares.changes(name)), _add_up)
+            totals = merged_with(self.totals, _signed_shares(self.shares.changes(name)), _sums())
             self.totals.upsert(totals.withColumn(DELETED, F.col("videos") == 0), name)
 
     def read(self) -> DataFrame:
-        def total(counter: str) -> Column:
+        def known(counter: str) -> Column:
             return F.when(F.col(f"with_{counter}") > 0, F.col(counter).cast("long"))
 
         return self.totals.read().select(
             "author",
             "videos",
-            total("views").alias("total_views"),
+            known("views").alias("total_views"),
             ratio(F.col("likes"), F.col("with_likes")).alias("avg_likes"),
-            total("comments").alias("total_comments"),
+            known("comments").alias("total_comments"),
         )
 
     def _newer_shares(self, rows: DataFrame) -> DataFrame:
@@ -55,22 +56,20 @@ class AuthorTotals(MaintainedTable):
         return paired.where(F.col("displaced").isNull() | (F.col("share") > F.col("displaced")))
 
 
-def _differences(changes: DataFrame) -> DataFrame:
+def _signed_shares(changes: DataFrame) -> DataFrame:
     """What each changed video adds to its new author and takes from its old one."""
     entries = F.array(
         F.struct(F.lit(1).alias("sign"), F.col("share")),
         F.struct(F.lit(-1).alias("sign"), F.col("displaced").alias("share")),
     )
-    signed = require_columns(changes.select(F.inline(entries)), ["share"]).select("sign", "share.*")
-    sign = F.col("sign").cast("long")
-    return signed.select(
-        "author",
-        sign.alias("videos"),
-        *(wide(sign * F.col(name)).alias(name) for name in COUNTERS),
-        *(F.when(F.col(name).isNotNull(), sign).alias(f"with_{name}") for name in COUNTERS),
-    )
+    return require_columns(changes.select(F.inline(entries)), ["share"]).select("sign", "share.*")
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    sums = [F.sum(name).cast(kind).alias(name) for name, kind in rows.drop("author").dtypes]
-    return rows.groupBy("author").agg(*sums)
+def _sums() -> dict[str, Fold]:
+    """An author's state: the videos, each counter's sum, and the videos that have that counter."""
+    sign = F.col("sign")
+    return {
+        "videos": total(sign),
+        **{name: total(wide(sign * F.col(name))) for name in COUNTERS},
+        **{f"with_{name}": total(F.when(F.col(name).isNotNull(), sign)) for name in COUNTERS},
+    }

@@ -1,10 +1,12 @@
 """What all incrementally maintained tables have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from trendweir.operators.folds import Fold
 from trendweir.operators.joins import Lookup
 from trendweir.sources.tables import KeyedTable
 
@@ -27,11 +29,16 @@ class MaintainedTable(ABC):
         return self.read()
 
 
-def merged_with(
-    table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The new state of the keys in `rows`, where `combine` reduces any rows to one per key."""
+def merged_with(table: KeyedTable, rows: DataFrame, state: Mapping[str, Fold]) -> DataFrame:
+    """The new state of each key in `rows`: their own aggregates, combined with the stored ones."""
+    new = rows.groupBy(*table.keys).agg(
+        *(fold.aggregate(fold.value).alias(name) for name, fold in state.items())
+    )
     if not table.batches():
-        return combine(rows)
-    new = Lookup(combine(rows), table.keys)
-    return combine(new.table.unionByName(table.read(only=new)))
+        return new
+    touched = Lookup(new, table.keys)
+    stored = table.read(only=touched).select(*table.keys, F.struct(*state).alias("_stored"))
+    combined = {
+        name: fold.combine(F.col(name), F.col("_stored")[name]) for name, fold in state.items()
+    }
+    return touched.table.join(stored, table.keys, "left").withColumns(combined).drop("_stored")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import is_positive_finite, ratio
 from trendweir.incremental.base import MaintainedTable, merged_with
+from trendweir.operators.folds import Fold, highest, lowest, total
 from trendweir.operators.records import with_valid_counters
 from trendweir.operators.rows import require_columns
 from trendweir.schemas import COUNTERS, FETCH_ORDER, SCRAPE_ORDER
@@ -26,30 +27,18 @@ class CurrentVideos(MaintainedTable):
     def apply(self, rows: DataFrame, delivery: str) -> None:
         if delivery in self.videos.batches():
             return
-        observed = [
-            F.when(F.col(name).isNotNull(), F.struct(*FETCH_ORDER, name)).alias(name)
-            for name in _VIDEO_FIELDS
-        ]
-        fetches = with_valid_counters(require_columns(rows, ["video_id"])).select(
-            "video_id",
-            *observed,
-            F.col("fetched_at").alias("first_fetched_at"),
-            F.col("fetched_at").alias("last_fetched_at"),
-        )
-        self.videos.upsert(merged_with(self.videos, fetches, self._combine), delivery)
+        state = {
+            **{name: _newest_known(name) for name in _VIDEO_FIELDS},
+            "first_fetched_at": lowest(F.col("fetched_at")),
+            "last_fetched_at": highest(F.col("fetched_at")),
+        }
+        fetches = with_valid_counters(require_columns(rows, ["video_id"]))
+        self.videos.upsert(merged_with(self.videos, fetches, state), delivery)
 
     def read(self) -> DataFrame:
         values = {name: F.col(name)[name] for name in _VIDEO_FIELDS}
         return self.videos.read().withColumns(values)
 
-    @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("video_id").agg(
-            *(F.max(name).alias(name) for name in _VIDEO_FIELDS),
-            F.min("first_fetched_at").alias("first_fetched_at"),
-            F.max("last_fetched_at").alias("last_fetched_at"),
-        )
-
 
 class CurrentAdverts(MaintainedTable):
     """Each advert as last scraped, with its price change since it was first seen."""
@@ -64,14 +53,15 @@ class CurrentAdverts(MaintainedTable):
         self.set_aside.append(rows.where(F.col("url").isNull()), delivery)
         is_usable = is_positive_finite(F.col("price_in_usd"))
         price = F.when(is_usable, F.struct(*SCRAPE_ORDER, "price_in_usd"))
-        scrapes = require_columns(rows, ["url"]).select(
-            "url",
-            F.struct(*SCRAPE_ORDER, "country", "location", "apartment_total_area").alias("last"),
-            F.lit(1).cast("long").alias("scrapes"),
-            price.alias("first_priced"),
-            price.alias("last_priced"),
-        )
-        self.adverts.upsert(merged_with(self.adverts, scrapes, self._combine), delivery)
+        scrape = F.struct(*SCRAPE_ORDER, "country", "location", "apartment_total_area")
+        state = {
+            "last": highest(scrape),
+            "scrapes": total(F.lit(1)),
+            "first_priced": lowest(price),
+            "last_priced": highest(price),
+        }
+        scrapes = require_columns(rows, ["url"])
+        self.adverts.upsert(merged_with(self.adverts, scrapes, state), delivery)
 
     def read(self) -> DataFrame:
         first_price = F.col("first_priced.price_in_usd")
@@ -89,11 +79,6 @@ class CurrentAdverts(MaintainedTable):
             ratio(last_price, first_price).alias("price_ratio"),
         )
 
-    @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("url").agg(
-            F.max("last").alias("last"),
-            F.sum("scrapes").alias("scrapes"),
-            F.min("first_priced").alias("first_priced"),
-            F.max("last_priced").alias("last_priced"),
-        )
+
+def _newest_known(field: str) -> Fold:
+    return highest(F.when(F.col(field).isNotNull(), F.struct(*FETCH_ORDER, field)))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from trendweir.incremental.base import MaintainedTable
 from trendweir.operators.aggregates import earliest_time, latest
+from trendweir.operators.folds import highest, lowest, total
 from trendweir.operators.joins import Lookup
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import Series, highest, lowest, over_time, total
+from trendweir.operators.windows import Series, over_time
 from trendweir.schemas import FETCH_ORDER
 from trendweir.sources.scratch import materialize
 from trendweir.sources.tables import replacing

@@ -1,31 +1,47 @@
-"""The themes that posts talk about, found by latent Dirichlet allocation.
+"""The themes that posts talk about, found from the words that occur together.
 
-Posts come in many languages, so there is no list of stop words. Words that occur in a large share
-of all posts are left out instead.
+Posts are too short for latent Dirichlet allocation to settle reliably. Instead, one pass over all
+posts counts how often the common words meet. The leading eigenvectors of that table of fixed size,
+rotated until each word belongs to few of them, are the themes (Rohe and Zeng, "Vintage factor
+analysis with varimax performs statistical inference"). Nothing is random, so a rerun agrees.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweir.functions.text import prose, words
 from trendweir.functions.times import utc_day
 from trendweir.operators.records import distinct_posts
+from trendweir.sources.files import write_parquet
 from trendweir.sources.scratch import materialize
 
 THEMES = 10
 WORDS_PER_THEME = 8
 
-VOCABULARY_SIZE = 50_000
-MIN_POSTS_PER_WORD = 2
+# The model knows this many words, so their table of meetings takes 32 MB.
+VOCABULARY_SIZE = 2_000
+
+# Posts come in many languages, so there is no list of stop words. A word that is in more than this
+# share of all posts is taken for one.
 MAX_SHARE_OF_POSTS = 0.08
+MIN_POSTS_PER_WORD = 2
+
+_ROTATION_STEPS = 200
+
 
-# Online training takes this many steps, each on about this many posts. All posts are then scored.
-TRAINING_STEPS = 25
-POSTS_PER_STEP = 10_000
+@dataclass(frozen=True)
+class Themes:
+    """Each theme's most telling words, and a table of `word` and its `weights` for all themes."""
+
+    names: list[str]
+    weights: DataFrame
 
 
 def theme_shares(responses: DataFrame, model_path: str, themes: int = THEMES) -> DataFrame:
@@ -36,65 +52,82 @@ def theme_shares(responses: DataFrame, model_path: str, themes: int = THEMES) ->
     """
     posts = materialize(
         distinct_posts(responses).select(
-            utc_day(F.col("created_at")).alias("post_day"),
+            "created_at",
+            F.xxhash64("text").alias("text_hash"),
             words(prose(F.col("text"))).alias("words"),
         )
     )
     if model := fit(posts, themes):
-        model.write().overwrite().save(f"{model_path}/pipeline")
+        write_parquet(model.weights, f"{model_path}/weights")
         assigned = assign_themes(model, posts)
     else:
         no_theme = {"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")}
         assigned = posts.withColumns(no_theme)
 
-    daily = assigned.groupBy("post_day", "topic", "top_words").agg(F.count("*").alias("posts"))
+    day = utc_day(F.col("created_at")).alias("post_day")
+    daily = assigned.groupBy(day, "topic", "top_words").agg(F.count("*").alias("posts"))
     whole_day = F.sum("posts").over(Window.partitionBy("post_day"))
     return daily.withColumn("share", F.col("posts") / whole_day)
 
 
-def fit(posts: DataFrame, themes: int = THEMES) -> PipelineModel | None:
-    """Learn themes from the posts' `words`. Give None if there are too few posts to tell."""
-    count = posts.count()
-    max_posts_per_word = int(count * MAX_SHARE_OF_POSTS)
-    if max_posts_per_word < MIN_POSTS_PER_WORD:
-        return None
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        binary=True,
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_POSTS_PER_WORD,
-        maxDF=max_posts_per_word,
-    ).fit(posts)
-    if not vectorizer.vocabulary:
+def fit(posts: DataFrame, themes: int = THEMES) -> Themes | None:
+    """Learn themes, largest first, from the posts' `words`. Give None if no telling words meet."""
+    vocabulary = _telling_words(posts)
+    if not vocabulary or not (meetings := _count_meetings(posts, vocabulary)).any():
         return None
-    allocation = LDA(
-        k=themes,
-        seed=0,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=min(1.0, POSTS_PER_STEP / count),
-        learningOffset=1.0,
-    )
-    return Pipeline(stages=[vectorizer, allocation]).fit(_on_all_cores(posts))
-
-
-def assign_themes(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """Add each post's strongest `topic` and that theme's `top_words`."""
-    vectorizer, allocation = model.stages
-    vocabulary = vectorizer.vocabulary
-    described = allocation.describeTopics(WORDS_PER_THEME).orderBy("topic").collect()
-    names = [" ".join(vocabulary[index] for index in theme.termIndices) for theme in described]
-
-    weights = vector_to_array(F.col("topicDistribution"))
-    ranked = F.transform(weights, lambda w, i: F.struct(w.alias("weight"), i.alias("topic")))
-    strongest = model.transform(posts).select(*posts.columns, F.array_max(ranked).alias("best"))
-    topic = F.when(F.col("best.weight") > 0, F.col("best.topic"))
-    return strongest.select(
-        *posts.columns, topic.alias("topic"), F.get(F.lit(names), topic).alias("top_words")
-    )
-
 
-def _on_all_cores(posts: DataFrame) -> DataFrame:
-    """Training is bound by arithmetic, so a table of few files is worth spreading out."""
+    # Adding the mean keeps rare words, whose meetings are mostly chance, from dominating.
+    company = meetings.sum(axis=1, keepdims=True)
+    scale = 1 / np.sqrt(company + company.mean())
+    strengths, directions = np.linalg.eigh(meetings * scale * scale.T)
+    loadings = _varimax(directions[:, strengths > 0][:, -themes:]).clip(min=0)
+    loadings = loadings[:, np.argsort(-(company * loadings**2).sum(axis=0))]
+
+    names = [
+        " ".join(vocabulary[index] for index in np.argsort(-theme)[:WORDS_PER_THEME])
+        for theme in loadings.T
+    ]
+    table = pa.table({"word": vocabulary, "weights": (loadings * scale).tolist()})
+    return Themes(names, posts.sparkSession.createDataFrame(table))
+
+
+def assign_themes(model: Themes, posts: DataFrame) -> DataFrame:
+    """Replace `words` by the strongest `topic` and its `top_words`. The rest identifies a post."""
+    post = posts.drop("words").columns
+    used = posts.select(*post, F.explode_outer(F.array_distinct("words")).alias("word"))
+    scores = [
+        F.struct(F.sum(F.col("weights")[topic]).alias("score"), F.lit(topic).alias("topic"))
+        for topic in range(len(model.names))
+    ]
+    # The table has at most `VOCABULARY_SIZE` rows.
+    weighted = used.join(F.broadcast(model.weights), "word", "left")
+    strongest = weighted.groupBy(*post).agg(F.array_max(F.array(*scores)).alias("best"))
+    topic = F.when(F.col("best.score") > 0, F.col("best.topic"))
+    name = F.get(F.lit(model.names), topic)
+    return strongest.select(*post, topic.alias("topic"), name.alias("top_words"))
+
+
+def _telling_words(posts: DataFrame) -> list[str]:
+    used = posts.select(F.explode(F.array_distinct("words")).alias("word"))
+    is_telling = F.col("count").between(MIN_POSTS_PER_WORD, posts.count() * MAX_SHARE_OF_POSTS)
+    ranked = used.groupBy("word").count().where(is_telling).orderBy(F.desc("count"), "word")
+    return [row.word for row in ranked.take(VOCABULARY_SIZE)]
+
+
+def _count_meetings(posts: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+    # Every task fills a whole table, so there should be no more tasks than cores.
     cores = posts.sparkSession.sparkContext.defaultParallelism
-    return posts.repartition(cores) if len(posts.inputFiles()) < cores else posts
+    vectors = vectorizer.transform(posts).select("features").coalesce(cores)
+    meetings = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
+    return meetings.toArray() * (1 - np.eye(len(vocabulary)))
+
+
+def _varimax(directions: np.ndarray) -> np.ndarray:
+    """Rotate the columns until each has a few large, positive entries and many near zero."""
+    rotated = directions
+    for _ in range(_ROTATION_STEPS):
+        gradient = directions.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0))
+        left, _, right = np.linalg.svd(gradient)
+        rotated = directions @ left @ right
+    return rotated * np.sign((rotated**3).sum(axis=0))

@@ -9,9 +9,10 @@ from trendweir.functions.numbers import clamp, magnitude_slice, ratio
 from trendweir.functions.times import DAY
 from trendweir.models.evaluation import held_out_flag, save_metrics
 from trendweir.operators.aggregates import earliest
+from trendweir.operators.folds import total
 from trendweir.operators.records import with_valid_counters
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import Series, total
+from trendweir.operators.windows import Series
 from trendweir.schemas import FETCH_ORDER
 from trendweir.sources.scratch import materialize
 

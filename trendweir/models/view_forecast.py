@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from trendweir.functions.numbers import clamp
 from trendweir.functions.times import hours_between
 from trendweir.models.evaluation import save_metrics
+from trendweir.operators.folds import highest, lowest, total
 from trendweir.operators.quantiles import quantiles, value_counts
 from trendweir.operators.records import view_readings
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import highest, lowest, total
 from trendweir.sources.files import read_parquet, write_parquet
 from trendweir.sources.scratch import materialize
 

@@ -62,12 +62,6 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return top_rows(rows, keys, [F.asc(name) for name in order], 1, "_rank").drop("_rank")
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows in the largest group. It runs a Spark job."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return sizes.agg(F.max("_rows")).first()[0] or 0
-
-
 def earliest_time(rows: DataFrame, column: str) -> Column:
     """The least timestamp as a constant, by which a scan can skip files. It runs a Spark job."""
     since_epoch = rows.agg(F.unix_micros(F.min(column))).first()[0]

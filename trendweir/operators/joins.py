@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweir.functions.times import micros, micros_between
+from trendweir.operators.folds import highest
 from trendweir.operators.rows import require_columns
 from trendweir.operators.skew import hot_keys, split_hot
-from trendweir.operators.windows import Series, highest, sliced_by_time
+from trendweir.operators.windows import Series, sliced_by_time
 from trendweir.sources import filesystem
 from trendweir.sources.scratch import materialize, scratch_folder
 

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import magnitude_slice, ratio
-from trendweir.operators.aggregates import largest_group
-from trendweir.operators.joins import attach
+from trendweir.operators.joins import Lookup, attach
 from trendweir.sources.scratch import materialize
 
 VALUES_PER_TASK = 100_000
@@ -54,11 +53,18 @@ def quantiles(
     if not all(0 < share <= 1 for share in shares.values()):
         raise ValueError(f"shares must be above 0 and at most 1: {shares}")
     counts = counts.select(*keys, "value", "frequency")
+    settled = []
     for resolution in _RESOLUTIONS:
-        if largest_group(counts, keys) <= values_per_task:
+        sizes = counts.groupBy(*keys).count()
+        too_many = sizes.where(F.col("count") > values_per_task).select(*keys)
+        if too_many.isEmpty():
             break
-        counts = materialize(_lump_distant_values(counts, keys, shares.values(), resolution))
+        crowded = Lookup(too_many, keys)
+        settled.append(crowded.attach_to(counts, "left_anti"))
+        unsettled = crowded.attach_to(counts, "left_semi")
+        counts = materialize(_lump_distant_values(unsettled, keys, shares.values(), resolution))
 
+    counts = reduce(DataFrame.unionByName, settled, counts)
     picks = [F.min(F.when(_holds(p), F.col("value"))).alias(name) for name, p in shares.items()]
     observations = F.sum("frequency").alias("observations")
     return _with_positions(counts, keys).groupBy(*keys).agg(observations, *picks)

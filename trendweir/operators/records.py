@@ -14,8 +14,9 @@ from trendweir.functions.numbers import (
     unit_price,
     valid_count,
 )
+from trendweir.operators.folds import Fold
 from trendweir.operators.rows import expand_struct, require_columns
-from trendweir.operators.windows import Fold, Series, over_time
+from trendweir.operators.windows import Series, over_time
 from trendweir.schemas import COUNTERS
 
 # Construction years outside this range are typing errors or placeholders.

@@ -8,41 +8,17 @@ slices, to learn what came before and after it.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendweir.functions.times import time_slice
+from trendweir.operators.folds import Fold
 from trendweir.operators.skew import split_hot
 
 # Four weeks make 4,032 slices, and a decade still only half a million.
 SLICE_LENGTH = timedelta(minutes=10)
 
-
-class Fold(NamedTuple):
-    """An aggregate of a value, and how to combine two of its partial results."""
-
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def total(value: Column) -> Fold:
-    """The sum of a value, 0 over no rows."""
-    return Fold(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
-
-
-def highest(value: Column) -> Fold:
-    """The greatest non-null value. Of structs that start with a time, that is the newest."""
-    return Fold(value, F.max, F.greatest)
-
-
-def lowest(value: Column) -> Fold:
-    """The least non-null value."""
-    return Fold(value, F.min, F.least)
-
-
 _Direction = Callable[[str | Column], Column]
 _Folds = Sequence[tuple[str, Fold, _Direction]]
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from trendweir import schemas
 from trendweir.functions.json_text import parse_record, payload_text
+from trendweir.functions.labels import or_default
 from trendweir.operators.rows import rename_columns
 from trendweir.plans import collection, collector_files, compaction, listing_import, listings
 from trendweir.plans.feeds import TRENDING_JOB, VIDEO_JOB, FeedJob
@@ -72,7 +73,9 @@ def route_collector_files(spark: SparkSession, archive: str) -> DataFrame:
     collector_files.route_files(files, space.lake, space.broker)
     key = schemas.struct(file_id=schemas.LONG, slot=schemas.INT)
     messages = _opened(space.broker.messages.read(), key, schemas.all_text("video_id", "likes"))
-    return messages.select("key.*", F.col("topic").alias("feed"), "message", "record.*")
+    # A partition folder cannot tell empty text from null.
+    feed = or_default(F.col("topic"), "").alias("feed")
+    return messages.select("key.*", feed, "message", "record.*")
 
 
 def clean_video_files(spark: SparkSession, archive: str) -> DataFrame:

@@ -7,9 +7,9 @@ from trendweir.functions.labels import CATEGORY_LABELS
 from trendweir.functions.numbers import first_number
 from trendweir.functions.text import first_match
 from trendweir.operators.aggregates import top_rows
+from trendweir.operators.folds import highest
 from trendweir.operators.records import view_readings
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import highest
 from trendweir.plans.listings import MIN_AREA
 
 SQUARE_METRES_PER_SQUARE_FOOT = 0.09290304
@@ -69,7 +69,8 @@ def full_area(text: Column) -> Column:
 def misread_areas(listings: DataFrame, min_area: float = MIN_AREA) -> DataFrame:
     """The listings whose first run of digits is not their area, and if that changes their class."""
     text = F.col("apartment_total_area")
-    areas = listings.select(
+    # Most texts have neither a separator nor feet, and are ruled out without reading a number.
+    areas = listings.where(text.rlike(r"[0-9][ \xA0.,][0-9]|(?i)ft")).select(
         "listing_id",
         text.alias("area_text"),
         first_number(text).alias("simple_area"),

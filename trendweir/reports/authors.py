@@ -7,10 +7,11 @@ from trendweir.functions.numbers import magnitude_slice, ratio, wide
 from trendweir.functions.times import utc_day
 from trendweir.operators.aggregates import latest
 from trendweir.operators.components import connected_components
+from trendweir.operators.folds import total
 from trendweir.operators.joins import attach
 from trendweir.operators.records import with_valid_counters
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import Series, total
+from trendweir.operators.windows import Series
 from trendweir.schemas import FETCH_ORDER
 from trendweir.sources.scratch import materialize
 

@@ -11,10 +11,11 @@ from trendweir.functions.numbers import ratio
 from trendweir.functions.text import words
 from trendweir.functions.times import hours_between, parse_iso_time, utc_day, utc_hour, week_start
 from trendweir.operators.aggregates import earliest, latest, top_rows
+from trendweir.operators.folds import highest
 from trendweir.operators.joins import join_groups
 from trendweir.operators.quantiles import quantiles, value_counts, weighted_mean
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import Series, highest, over_time
+from trendweir.operators.windows import Series, over_time
 from trendweir.plans.feeds import label_categories
 from trendweir.schemas import COUNTERS, FETCH_ORDER
 from trendweir.sources.scratch import materialize

@@ -10,17 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import magnitude_slice
+from trendweir.operators.folds import Fold, highest, lowest, total
 from trendweir.operators.joins import Lookup, as_of_join
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import (
-    Fold,
-    Series,
-    highest,
-    lowest,
-    over_time,
-    sliced_by_time,
-    total,
-)
+from trendweir.operators.windows import Series, over_time, sliced_by_time
 from trendweir.schemas import FETCH_ORDER
 
 _POLL = ("chart_id", "fetched_at")

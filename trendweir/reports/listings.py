@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from trendweir.functions.numbers import is_positive_finite, ratio
 from trendweir.operators.aggregates import latest, top_rows
 from trendweir.operators.components import connected_components
+from trendweir.operators.folds import highest
 from trendweir.operators.joins import attach
 from trendweir.operators.records import PLACE, known_year, priced_listings
 from trendweir.operators.regions import regional_medians, with_regional_medians
 from trendweir.operators.rows import require_columns
-from trendweir.operators.windows import Series, highest, over_time
+from trendweir.operators.windows import Series, over_time
 from trendweir.schemas import SCRAPE_ORDER
 from trendweir.sources.scratch import materialize
 

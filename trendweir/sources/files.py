@@ -14,7 +14,7 @@ _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 # CSV as spreadsheets write it: inner quotes are doubled and a backslash is an ordinary character.
 # With a null marker that no export holds, a bare empty field is null and "" is empty text.
-STANDARD_CSV = {"escape": '"', "nullValue": "\ufdd0"}
+STANDARD_CSV = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": "\ufdd0"}
 
 
 def read_json(

@@ -3,7 +3,7 @@ FROM (
     SELECT author,
         TRY_CAST(regexp_extract(
             COLUMNS('^(views|likes|comments)$'),
-            '^[\s\v]*([+-]?\d+(\.\d+)?([eE][+-]?\d+)?)[\s\v]*$', 1
+            '^[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v]*$', 1
         ) AS DOUBLE) AS "\1"
     FROM videos_raw
     WHERE COLUMNS('^(title|author|views|likes|comments)$') IS NOT NULL

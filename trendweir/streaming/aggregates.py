@@ -4,7 +4,7 @@ Every aggregate used here is indifferent to order, which is why late messages co
 task also combines its own rows before the shuffle, so a hot video costs it one row per batch.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendweir.functions.json_text import array_objects
@@ -37,25 +37,23 @@ def current_videos(messages: DataFrame) -> DataFrame:
     payload = all_text(*VIDEO_PAYLOAD.names, *TRENDING_PAYLOAD.names)
     records = with_valid_counters(open_messages(messages, payload))
     is_trending = F.col("topic") == TRENDING
-
-    def last(*columns: str, where: Column) -> Column:
-        ordered = F.struct("sent_at", is_trending.alias("is_trending"), "message_id", *columns)
-        return F.max(F.when(where, ordered))
-
-    state = require_columns(records, ["video_id", "views"]).groupBy("video_id")
-    return state.agg(
-        last("title", *COUNTERS, "topic", where=F.lit(True)).alias("any"),
-        last("author", where=~is_trending).alias("searched"),
-        last("category", where=is_trending).alias("charted"),
+    message = F.struct(
+        "sent_at", is_trending.alias("is_trending"), "message_id", "topic", *payload.names[1:]
+    )
+    videos = require_columns(records, ["video_id", "views"]).groupBy("video_id")
+    state = videos.agg(
+        F.max(F.when(~is_trending, message)).alias("searched"),
+        F.max(F.when(is_trending, message)).alias("charted"),
         F.count("*").alias("messages"),
-    ).select(
+    )
+    return state.withColumn("last", F.greatest("searched", "charted")).select(
         "video_id",
-        "any.title",
+        "last.title",
         "searched.author",
         F.col("charted.category").alias("category_id"),
-        *(f"any.{name}" for name in COUNTERS),
-        F.col("any.sent_at").alias("updated_at"),
-        "any.topic",
+        *(f"last.{name}" for name in COUNTERS),
+        F.col("last.sent_at").alias("updated_at"),
+        "last.topic",
         "messages",
     )
 
