@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows
+from trendweir.functions.text import prose, words
 from trendweir.models import (
     listing_prices,
     place_index,
@@ -222,6 +223,17 @@ def test_theme_shares_cover_every_post_of_every_day(spark, sample, tmp_path):
     assert shares.topic.nunique() == post_topics.THEMES
 
 
+def test_themes_agree_with_the_search_terms_that_they_never_saw(spark, data_dir):
+    responses = read_table(spark, str(data_dir / "sf0.1"), "post_responses")
+    posts = distinct_posts(responses, within=["search_term"]).withColumn(
+        "words", words(prose(F.col("text")))
+    )
+    assigned = post_topics.assign_themes(post_topics.fit(posts), posts).toPandas()
+    by_term = pd.crosstab(assigned.search_term, assigned.topic)
+    assert by_term.max(axis="columns").sum() >= 0.85 * len(assigned)
+    assert by_term.sum().max() <= 0.5 * len(assigned)
+
+
 def test_tone_follows_words_emoji_and_negation(spark, tmp_path):
     texts = {
         "positive": ["I LOVE it", "😂", "not bad at all", "No, it is great ❤️"],

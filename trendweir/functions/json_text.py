@@ -127,7 +127,8 @@ def _keeping_spelling(
         texts = [parsed[field.name] for field in schema if field.dataType == TEXT]
         is_suspect = reduce(or_, (value.rlike(_RESPELLED) for value in texts), F.lit(False))
         again = parse(_quote_numbers(text), schema)
-        return F.when(F.when(is_suspect, _has_inexact(text)), again).otherwise(parsed)
+        needs_quotes = F.when(is_suspect, _has_inexact(text))
+        return F.when(needs_quotes, again).otherwise(parsed)
 
     return _bind(parse(text, schema), checked)
 

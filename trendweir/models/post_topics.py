@@ -6,13 +6,14 @@ rotated until each word belongs to few of them, are the themes (Rohe and Zeng, "
 analysis with varimax performs statistical inference"). Nothing is random, so a rerun agrees.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from trendweir.sources.scratch import materialize
 THEMES = 10
 WORDS_PER_THEME = 8
 
-# The model knows this many words, so their table of meetings takes 32 MB.
-VOCABULARY_SIZE = 2_000
+# The model knows this many words, so their table of meetings takes 8 MB.
+VOCABULARY_SIZE = 1_000
 
 # Posts come in many languages, so there is no list of stop words. A word that is in more than this
 # share of all posts is taken for one.
@@ -115,12 +116,30 @@ def _telling_words(posts: DataFrame) -> list[str]:
 
 
 def _count_meetings(posts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    # Every task fills a whole table, so there should be no more tasks than cores.
+    """In how many posts each two words meet. A task tallies its posts in one table of its own."""
+    size = len(vocabulary)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((size, size))
+        for batch in batches:
+            listed = batch["words"]
+            found = pc.index_in(listed.flatten(), pa.array(vocabulary))
+            word = found.drop_null().to_numpy()
+            post = listed.value_parent_indices().filter(found.is_valid()).to_numpy()
+            # Walk a second position from each word to the end of its post.
+            end = np.searchsorted(post, post, side="right")
+            one = other = np.arange(len(word))
+            while (inside := other + 1 < end[one]).any():
+                one, other = one[inside], other[inside] + 1
+                np.add.at(table, (word[one], word[other]), 1)
+        yield pa.record_batch({"word": np.arange(size), "meetings": list(table + table.T)})
+
     cores = posts.sparkSession.sparkContext.defaultParallelism
-    vectors = vectorizer.transform(posts).select("features").coalesce(cores)
-    meetings = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
-    return meetings.toArray() * (1 - np.eye(len(vocabulary)))
+    distinct_words = posts.select(F.array_distinct("words").alias("words")).coalesce(cores)
+    tallies = distinct_words.mapInArrow(tally, "word long, meetings array<double>")
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("meetings")))).alias("meetings")
+    rows = tallies.groupBy("word").agg(summed).toArrow().sort_by("word")
+    return np.stack(rows["meetings"].to_numpy())
 
 
 def _varimax(directions: np.ndarray) -> np.ndarray:

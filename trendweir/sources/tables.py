@@ -50,6 +50,7 @@ class BatchTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         folder = f"{self.path}/{_PART}={len(known):09d}_{quote(batch, safe='')}"
         writer.partitionBy(*self.partition_by).parquet(folder, mode="overwrite")
+        self.schema = self.schema or rows.schema
         return True
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
