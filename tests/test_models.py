@@ -144,8 +144,10 @@ def test_view_forecast(spark, sample, tmp_path):
     assert_rows(again.drop("actual_views"), forecasts.drop("actual_views"))
 
 
-def test_segments_are_compact_and_settled(spark, sample, tmp_path):
-    found = segments.segment_listings(sample("listings_raw"), str(tmp_path)).toPandas()
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_segments_are_compact_and_settled(spark, data_dir, tmp_path, size):
+    listings = read_table(spark, str(data_dir / size), "listings_raw")
+    found = segments.segment_listings(listings, str(tmp_path)).toPandas()
     logs = np.log(found[["area", "price_per_sqm"]])
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(found.segment).mean()

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendweir.operators.records import priced_listings
@@ -16,17 +16,24 @@ SEGMENTS = 6
 GOOD_ENOUGH = 0.35
 MAX_STARTS = 5
 
+# K-means passes over its input many times. It is therefore given the listings counted on a grid
+# with this many cells per standard deviation, which stays small however many listings there are.
+GRID_CELLS = 100
+
 _MEASURES = ("area", "price_per_sqm")
 
 
 def segment_listings(listings: DataFrame, model_path: str, segments: int = SEGMENTS) -> DataFrame:
     """Give each priced listing its `segment`, and save each segment's centre and size."""
     rows = materialize(priced_listings(listings).select("listing_id", *_MEASURES))
-    if rows.isEmpty():
-        assigned = rows.withColumn("segment", F.lit(0))
+    if axes := _standardised_axes(rows):
+        cell = F.array(*(F.rint(axis * GRID_CELLS) / GRID_CELLS for axis in axes)).alias("cell")
+        grid = rows.groupBy(cell).count().withColumn("features", array_to_vector(F.col("cell")))
+        model = _best_clustering(materialize(grid), segments, variance=rows.count() * len(axes))
+        points = rows.withColumn("features", array_to_vector(F.array(*axes)))
+        assigned = model.transform(points).drop("features")
     else:
-        points, variance = _standardised(rows)
-        assigned = _best_clustering(points, segments, variance).transform(points).drop("features")
+        assigned = rows.withColumn("segment", F.lit(0))
 
     centres = assigned.groupBy("segment").agg(
         F.count("*").alias("listings"),
@@ -36,27 +43,24 @@ def segment_listings(listings: DataFrame, model_path: str, segments: int = SEGME
     return assigned
 
 
-def _standardised(rows: DataFrame) -> tuple[DataFrame, float]:
-    """Add both logarithms at mean 0 and variance 1, and give their total sum of squares."""
+def _standardised_axes(rows: DataFrame) -> list[Column]:
+    """The logarithm of each measure that varies, at mean 0 and variance 1."""
     moments = [F.struct(F.avg(F.log(name)), F.stddev_pop(F.log(name))) for name in _MEASURES]
-    count, *scales = rows.agg(F.count("*"), *moments).first()
-    varying = [
+    return [
         (F.log(name) - mean) / deviation
-        for name, (mean, deviation) in zip(_MEASURES, scales, strict=True)
-        if deviation > 0
+        for name, (mean, deviation) in zip(_MEASURES, rows.agg(*moments).first(), strict=True)
+        if deviation
     ]
-    features = array_to_vector(F.array(*(varying or [F.lit(0.0)])))
-    return rows.withColumn("features", features), count * len(varying)
 
 
-def _best_clustering(points: DataFrame, segments: int, variance: float) -> KMeansModel:
+def _best_clustering(grid: DataFrame, segments: int, variance: float) -> KMeansModel:
     def faults(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost
 
+    kmeans = KMeans(k=segments, maxIter=100, tol=0.01, weightCol="count", predictionCol="segment")
     attempts = []
     for seed in range(MAX_STARTS):
-        kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
-        attempts.append(kmeans.fit(points))
+        attempts.append(kmeans.setSeed(seed).fit(grid))
         if faults(attempts[-1]) <= (0, GOOD_ENOUGH * variance):
             break
     return min(attempts, key=faults)
