@@ -13,7 +13,7 @@ from tests.support import assert_rows, at, frame, rows
 from trendweir.operators.joins import Lookup
 from trendweir.schemas import DOUBLE, TEXT, all_text, struct
 from trendweir.sources import files, filesystem, scratch, topics
-from trendweir.sources.archive import deliveries
+from trendweir.sources.archive import deliveries, stream_table
 from trendweir.sources.lake import object_store_options
 from trendweir.sources.tables import BatchTable, KeyedTable, replacing
 
@@ -82,6 +82,11 @@ def test_only_tables_are_replaced(spark, tmp_path):
         assert files.read_parquet(spark, f"{tmp_path}/interrupted").count() == count
 
 
+def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="video_messages"):
+        stream_table(spark, str(tmp_path), "video_messages")
+
+
 def test_deliveries_cover_every_row_once_and_in_order(spark):
     table = frame(spark, "time timestamp", [(at(hour),) for hour in (0, 0, 1, 4, 8, 9)])
     assert [part.count() for part in deliveries(table, "time").values()] == [3, 1, 2]

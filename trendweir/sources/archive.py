@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweir import schemas
+from trendweir.sources import filesystem
 from trendweir.sources.files import read_parquet
 
 TABLES = {
@@ -36,6 +37,8 @@ def stream_table(
     spark: SparkSession, archive: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read one table of an archive as a stream, which picks up files as they are added."""
+    if not filesystem.exists(spark, f"{archive}/{name}.parquet"):
+        raise FileNotFoundError(f"{archive} has no table {name}")
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a glob that matches it.
     return reader.parquet(f"{archive}/{{{name}}}.parquet")
