@@ -7,13 +7,15 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tests.support import assert_rows, at, frame, rows
+from tests.support import assert_rows, at, frame, plan, rows
 from trendweir.operators.joins import Lookup
 from trendweir.schemas import DOUBLE, TEXT, all_text, struct
 from trendweir.sources import files, filesystem, scratch, topics
-from trendweir.sources.archive import deliveries, stream_table
+from trendweir.sources.archive import deliveries, read_spread, stream_table
 from trendweir.sources.lake import object_store_options
 from trendweir.sources.tables import BatchTable, KeyedTable, replacing
 
@@ -82,6 +84,17 @@ def test_only_tables_are_replaced(spark, tmp_path):
         assert files.read_parquet(spark, f"{tmp_path}/interrupted").count() == count
 
 
+@pytest.mark.parametrize(("file_count", "is_shuffled"), [(1, True), (8, False)])
+def test_only_a_table_of_few_files_is_spread(spark, tmp_path, file_count, is_shuffled):
+    noise = F.sha2(F.col("id").cast("string"), 512)
+    lines = spark.range(30_000, numPartitions=file_count).select("id", noise)
+    lines.toDF("line_id", "csv_line").write.parquet(f"{tmp_path}/listing_lines.parquet")
+    spread = read_spread(spark, str(tmp_path), "listing_lines")
+    has_idle_cores = spark.sparkContext.defaultParallelism >= 4
+    assert ("Exchange" in plan(spread)) == (is_shuffled and has_idle_cores)
+    assert spread.count() == 30_000
+
+
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="video_messages"):
         stream_table(spark, str(tmp_path), "video_messages")
@@ -153,6 +166,27 @@ def test_kafka_is_read_from_the_earliest_offset(spark):
     }
 
 
+def test_kafka_gets_and_gives_the_columns_of_its_connector(spark, monkeypatch):
+    # The connector is not installed, so its two entry points are replaced by a loop-back.
+    sent = []
+
+    def save(writer, **options):
+        assert options == {"format": "kafka", "kafka.bootstrap.servers": "a:9092"}
+        sent.append(writer._df)
+
+    def load(_, **options):
+        position = {"partition": F.lit(0), "offset": F.lit(0), "timestamp": F.lit(at())}
+        return sent[0].where(F.col("topic") == options["subscribe"]).withColumns(position)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    for reader in (DataFrameReader, DataStreamReader):
+        monkeypatch.setattr(reader, "load", load)
+    broker = topics.open_broker(spark, "kafka://a:9092")
+    topics.publish_records(frame(spark, "id int, t string", [(1, "x")]), broker, "a", "b", ["id"])
+    for received in (broker.read_topic("a"), broker.replay_topic("a")):
+        assert_rows(received, [(0, 0, at(), '{"t":"x"}', '{"id":1}')])
+
+
 def test_kafka_message_ids_are_unique_and_rise_within_a_partition(spark):
     positions = [(0, 0), (1, 0), (0, 1), (1, 2**40)]
     schema = "partition int, offset long, timestamp timestamp, key binary, value binary"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendweir.plans import refresh
 from trendweir.plans.feeds import TRENDING_JOB, VIDEO_JOB
-from trendweir.sources.archive import deliveries, read_table, stream_table
+from trendweir.sources.archive import deliveries, read_spread, read_table, stream_table
 from trendweir.sources.files import land_raw, write_csv
 from trendweir.sources.lake import TRENDING, VIDEOS
 from trendweir.sources.warehouse import FolderWarehouse
@@ -74,9 +74,9 @@ def warehouse_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """Run the three batch jobs with one load failing once, and count each table's rows."""
     space = Workspace.scratch(spark)
     for job, table in ((VIDEO_JOB, "videos_raw"), (TRENDING_JOB, "trending_raw")):
-        records = read_table(spark, archive, table).select(*job.schema.names)
+        records = read_spread(spark, archive, table).select(*job.schema.names)
         land_raw(records, space.lake.raw(job.feed), "archive")
-    write_csv(read_table(spark, archive, "listings_raw"), space.export)
+    write_csv(read_spread(spark, archive, "listings_raw"), space.export)
 
     warehouse = UnreliableWarehouse(space.warehouse, TRENDING_JOB.table, Fault.BEFORE_WRITE)
     jobs = refresh.warehouse_jobs(spark, space.lake, space.export, warehouse)

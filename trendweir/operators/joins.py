@@ -29,7 +29,7 @@ class Lookup:
         path = scratch_folder(spark, "lookup")
         self.keys = list(keys)
         self.table = materialize(table, path)
-        self.is_small = filesystem.size_in_bytes(spark, path) <= _broadcast_limit(spark)
+        self.is_small = filesystem.usage(spark, path).size <= _broadcast_limit(spark)
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join rows to this table. `how` is left, inner, left_semi or left_anti."""

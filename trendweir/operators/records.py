@@ -71,6 +71,7 @@ def with_unit_prices(listings: DataFrame) -> DataFrame:
     """Add `area`, and `price_per_sqm` where both area and price are positive and finite."""
     area, price = F.col("area"), F.col("price_in_usd")
     is_priced = is_positive_finite(area) & is_positive_finite(price)
+    # Coming out of a struct, the area is parsed once, not again in every filter on it.
     measured = F.struct(first_number(F.col("apartment_total_area")).alias("area"))
     sized = expand_struct(listings.withColumn("measured", measured), "measured")
     return sized.withColumn("price_per_sqm", F.when(is_priced, unit_price(price, area)))

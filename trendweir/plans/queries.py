@@ -14,7 +14,7 @@ from trendweir.functions.labels import or_default
 from trendweir.operators.rows import rename_columns
 from trendweir.plans import collection, collector_files, compaction, listing_import, listings
 from trendweir.plans.feeds import TRENDING_JOB, VIDEO_JOB, FeedJob
-from trendweir.sources.archive import deliveries, read_table
+from trendweir.sources.archive import deliveries, read_spread, read_table
 from trendweir.sources.files import land_raw, read_json, read_parquet, write_csv
 from trendweir.sources.lake import POSTS, TRENDING, VIDEOS
 from trendweir.sources.warehouse import Warehouse
@@ -23,12 +23,12 @@ from trendweir.sources.workspace import Workspace
 
 def author_totals_load(spark: SparkSession, archive: str) -> DataFrame:
     """The warehouse's totals per author, from raw JSON through the cleaned and aggregated zones."""
-    return _backfill(VIDEO_JOB, read_table(spark, archive, "videos_raw"))
+    return _backfill(VIDEO_JOB, read_spread(spark, archive, "videos_raw"))
 
 
 def labelled_trending_load(spark: SparkSession, archive: str) -> DataFrame:
     """The warehouse's labelled trending records, from raw JSON through both zones."""
-    return _backfill(TRENDING_JOB, read_table(spark, archive, "trending_raw"))
+    return _backfill(TRENDING_JOB, read_spread(spark, archive, "trending_raw"))
 
 
 def large_listings_load(spark: SparkSession, archive: str) -> DataFrame:
@@ -45,7 +45,7 @@ def collect_search_videos(spark: SparkSession, archive: str) -> DataFrame:
     """The records that the stored searches and their details put into the raw video zone."""
     space = Workspace.scratch(spark)
     searches = read_table(spark, archive, "search_responses")
-    details = read_table(spark, archive, "video_responses")
+    details = read_spread(spark, archive, "video_responses")
     collection.deliver_search_videos(searches, details, space.lake, space.broker)
     return _collected(space, VIDEOS, schemas.struct(run_id=schemas.LONG), schemas.VIDEO_RECORD)
 
@@ -53,7 +53,7 @@ def collect_search_videos(spark: SparkSession, archive: str) -> DataFrame:
 def collect_trending_videos(spark: SparkSession, archive: str) -> DataFrame:
     """The records that the stored charts put into the raw trending zone."""
     space = Workspace.scratch(spark)
-    responses = read_table(spark, archive, "trending_responses")
+    responses = read_spread(spark, archive, "trending_responses")
     collection.deliver_trending_videos(responses, space.lake, space.broker)
     chart = schemas.struct(chart_id=schemas.LONG)
     return _collected(space, TRENDING, chart, schemas.TRENDING_RECORD)
@@ -62,14 +62,14 @@ def collect_trending_videos(spark: SparkSession, archive: str) -> DataFrame:
 def collect_posts(spark: SparkSession, archive: str) -> DataFrame:
     """The records that the stored post searches put into the raw post zone."""
     space = Workspace.scratch(spark)
-    collection.deliver_posts(read_table(spark, archive, "post_responses"), space.lake)
+    collection.deliver_posts(read_spread(spark, archive, "post_responses"), space.lake)
     return _collected(space, POSTS, schemas.POST_RECORD)
 
 
 def route_collector_files(spark: SparkSession, archive: str) -> DataFrame:
     """The messages that routing the collector files publishes, on all topics."""
     space = Workspace.scratch(spark)
-    files = read_table(spark, archive, "collector_files")
+    files = read_spread(spark, archive, "collector_files")
     collector_files.route_files(files, space.lake, space.broker)
     key = schemas.struct(file_id=schemas.LONG, slot=schemas.INT)
     messages = _opened(space.broker.messages.read(), key, schemas.all_text("video_id", "likes"))
@@ -81,21 +81,21 @@ def route_collector_files(spark: SparkSession, archive: str) -> DataFrame:
 def clean_video_files(spark: SparkSession, archive: str) -> DataFrame:
     """The cleaned video zone, built from the video collector's files."""
     lake = Workspace.scratch(spark).lake
-    collector_files.clean_video_output(read_table(spark, archive, "collector_files"), lake)
+    collector_files.clean_video_output(read_spread(spark, archive, "collector_files"), lake)
     return read_parquet(spark, lake.cleaned(VIDEOS))
 
 
 def convert_trending_files(spark: SparkSession, archive: str) -> DataFrame:
     """The trending collector's files as typed Parquet records."""
     lake = Workspace.scratch(spark).lake
-    collector_files.convert_trending_output(read_table(spark, archive, "collector_files"), lake)
+    collector_files.convert_trending_output(read_spread(spark, archive, "collector_files"), lake)
     return read_parquet(spark, lake.converted(TRENDING))
 
 
 def load_post_files(spark: SparkSession, archive: str) -> DataFrame:
     """The posts table, built from the post collector's files."""
     space = Workspace.scratch(spark)
-    files = read_table(spark, archive, "collector_files")
+    files = read_spread(spark, archive, "collector_files")
     collector_files.load_post_output(files, space.lake, space.warehouse)
     return space.warehouse.read(collector_files.POSTS_TABLE)
 
@@ -103,7 +103,7 @@ def load_post_files(spark: SparkSession, archive: str) -> DataFrame:
 def import_listing_csv(spark: SparkSession, archive: str) -> DataFrame:
     """The fate of every raw CSV line: the imported rows together with the quarantined ones."""
     lake = Workspace.scratch(spark).lake
-    listing_import.import_lines(read_table(spark, archive, "listing_lines"), lake)
+    listing_import.import_lines(read_spread(spark, archive, "listing_lines"), lake)
     return listing_import.import_report(spark, lake)
 
 
@@ -119,7 +119,7 @@ def compact_raw_zone(spark: SparkSession, archive: str) -> DataFrame:
 def publish_lake_records(spark: SparkSession, archive: str) -> DataFrame:
     """Refill the video topic from the lake, and read every message back."""
     broker = Workspace.scratch(spark).broker
-    records = read_table(spark, archive, "videos_raw")
+    records = read_spread(spark, archive, "videos_raw")
     collection.publish_feed(records, VIDEOS, schemas.VIDEO_RECORD, broker, "refill")
     key = records.select(*collection.MESSAGE_KEY).schema
     messages = _opened(broker.replay_topic(VIDEOS), key, schemas.VIDEO_RECORD)
@@ -135,7 +135,7 @@ def _backfill(job: FeedJob, archived: DataFrame) -> DataFrame:
 
 def _backfill_listings(spark: SparkSession, archive: str) -> Warehouse:
     space = Workspace.scratch(spark)
-    write_csv(read_table(spark, archive, "listings_raw"), space.export)
+    write_csv(read_spread(spark, archive, "listings_raw"), space.export)
     listings.load_listings(spark, space.export, space.warehouse)
     return space.warehouse
 

@@ -15,7 +15,7 @@ from trendweir.plans import feeds, listings
 from trendweir.plans.collection import publish_feed
 from trendweir.schemas import TRENDING_RECORD, VIDEO_PAYLOAD
 from trendweir.sources import files
-from trendweir.sources.archive import read_table
+from trendweir.sources.archive import read_spread, read_table
 from trendweir.sources.lake import TRENDING, VIDEOS
 from trendweir.sources.workspace import Workspace
 from trendweir.streaming import loads
@@ -45,12 +45,12 @@ def country_prices(spark: SparkSession, archive: str) -> DataFrame:
 
 def video_engagement(spark: SparkSession, archive: str) -> DataFrame:
     """The complete video messages, with likes per view."""
-    return loads.video_engagement(read_table(spark, archive, "video_messages"))
+    return loads.video_engagement(read_spread(spark, archive, "video_messages"))
 
 
 def trending_feed(spark: SparkSession, archive: str) -> DataFrame:
     """The complete trending messages, with category labels."""
-    return loads.trending_feed(read_table(spark, archive, "trending_messages"))
+    return loads.trending_feed(read_spread(spark, archive, "trending_messages"))
 
 
 def cleaned_videos(spark: SparkSession, archive: str) -> DataFrame:
@@ -60,7 +60,7 @@ def cleaned_videos(spark: SparkSession, archive: str) -> DataFrame:
 
 def opened_video_messages(spark: SparkSession, archive: str) -> DataFrame:
     """Every video message's fields as text, before anything is cast or dropped."""
-    opened = open_messages(read_table(spark, archive, "video_messages"), VIDEO_PAYLOAD)
+    opened = open_messages(read_spread(spark, archive, "video_messages"), VIDEO_PAYLOAD)
     return opened.select("message_id", *VIDEO_PAYLOAD.names)
 
 
@@ -90,7 +90,7 @@ def filled_years(spark: SparkSession, archive: str) -> DataFrame:
 
 def collector_records(spark: SparkSession, archive: str) -> DataFrame:
     """The JSON text of each record in the good collector files."""
-    records = responses.split_records(read_table(spark, archive, "collector_files"), "body")
+    records = responses.split_records(read_spread(spark, archive, "collector_files"), "body")
     return records.select("file_id", "slot", "feed", "record")
 
 

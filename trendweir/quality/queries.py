@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendweir.quality import completeness, profiles, values
 from trendweir.schemas import TRENDING_PAYLOAD, TRENDING_RECORD, VIDEO_PAYLOAD, VIDEO_RECORD
-from trendweir.sources.archive import read_table
+from trendweir.sources.archive import read_spread, read_table
 from trendweir.sources.lake import TRENDING, VIDEOS
 
 # The raw columns that the loading jobs depend on.
@@ -31,8 +31,8 @@ def raw_column_profile(spark: SparkSession, archive: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, archive: str) -> DataFrame:
     """The keys and JSON types that producers send on both topics, against the declared ones."""
-    videos = read_table(spark, archive, "video_messages")
-    trending = read_table(spark, archive, "trending_messages")
+    videos = read_spread(spark, archive, "video_messages")
+    trending = read_spread(spark, archive, "trending_messages")
     return profiles.schema_drift(videos, VIDEOS, VIDEO_PAYLOAD).unionByName(
         profiles.schema_drift(trending, TRENDING, TRENDING_PAYLOAD)
     )
@@ -45,9 +45,8 @@ def unknown_category_audit(spark: SparkSession, archive: str) -> DataFrame:
 
 def reconcile_lake_and_topic(spark: SparkSession, archive: str) -> DataFrame:
     """The trending records that the batch path and the streaming path got unequally often."""
-    return completeness.reconcile(
-        read_table(spark, archive, "trending_raw"), read_table(spark, archive, "trending_messages")
-    )
+    records = read_table(spark, archive, "trending_raw")
+    return completeness.reconcile(records, read_spread(spark, archive, "trending_messages"))
 
 
 def search_hits_without_details(spark: SparkSession, archive: str) -> DataFrame:

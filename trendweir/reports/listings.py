@@ -61,7 +61,8 @@ def comparables(listings: DataFrame, count: int = 5) -> DataFrame:
 
     Ties go to the lower listing_id, so of all adverts with one area only the first `count + 1` can
     be anyone's comparable, and they lie within `count` different areas on either side. The search
-    therefore runs once per location and whole number of square metres, not once per pair.
+    therefore runs once per location and area. Areas are whole numbers, so even the largest
+    location leaves only a few thousand rows for its window.
     """
     placed = require_columns(priced_listings(listings), ["url", *PLACE])
     size = [*PLACE, "area"]

@@ -27,21 +27,37 @@ TABLES = {
 # A backfill advances in batches of this many files, so that a restart repeats little work.
 FILES_PER_BATCH = 10_000
 
+# Parsing or encoding this much compressed Parquet is work enough for a task of its own.
+_BYTES_WORTH_A_TASK = 1024**2
+
+# A file can be split only between its row groups, which are usually no larger than this.
+_ROW_GROUP_BYTES = 128 * 1024**2
+
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """Read one table of an archive with its declared schema."""
     return read_parquet(spark, f"{archive}/{name}.parquet", TABLES[name])
 
 
+def read_spread(spark: SparkSession, archive: str, name: str) -> DataFrame:
+    """Like `read_table`, for work that costs far more per row than reading it, such as parsing.
+
+    A table with too few files to keep the cores busy is dealt out to them first. A large one is
+    not shuffled.
+    """
+    return _spread(read_table(spark, archive, name), f"{archive}/{name}.parquet")
+
+
 def stream_table(
     spark: SparkSession, archive: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Read one table of an archive as a stream, which picks up files as they are added."""
-    if not filesystem.exists(spark, f"{archive}/{name}.parquet"):
+    """Like `read_spread`, but as a stream, which picks up files as they are added."""
+    path = f"{archive}/{name}.parquet"
+    if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"{archive} has no table {name}")
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a glob that matches it.
-    return reader.parquet(f"{archive}/{{{name}}}.parquet")
+    return _spread(reader.parquet(f"{archive}/{{{name}}}.parquet"), path)
 
 
 def deliveries(rows: DataFrame, time_column: str, count: int = 3) -> dict[str, DataFrame]:
@@ -60,3 +76,12 @@ def deliveries(rows: DataFrame, time_column: str, count: int = 3) -> dict[str, D
         f"delivery-{index + 1}": rows.where((time >= cuts[index]) & (time < cuts[index + 1]))
         for index in range(count)
     }
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    files, size = filesystem.usage(spark, path)
+    data_files = files - filesystem.exists(spark, f"{path}/_SUCCESS")
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    is_worthwhile = tasks >= 2 * max(data_files, size // _ROW_GROUP_BYTES, 1)
+    return rows.repartition(tasks, rows.columns[0]) if is_worthwhile else rows

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -34,7 +36,15 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files under a path."""
+class Usage(NamedTuple):
+    """The number of files under a path, and their total size in bytes."""
+
+    files: int
+    size: int
+
+
+def usage(spark: SparkSession, path: str) -> Usage:
+    """Count and measure the files under a path."""
     filesystem, location = resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    summary = filesystem.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())

@@ -7,7 +7,7 @@ job's table once it has caught up.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendweir.sources.archive import read_table, stream_table
+from trendweir.sources.archive import read_spread, stream_table
 from trendweir.sources.workspace import Workspace
 from trendweir.streaming import aggregates, enrichment, loads, spells
 from trendweir.streaming.jobs import StreamJob
@@ -33,7 +33,7 @@ def quarantine_video_messages(spark: SparkSession, archive: str) -> DataFrame:
 def replay_video_topic_wide(spark: SparkSession, archive: str) -> DataFrame:
     """The engagement table with 64-bit counters, rebuilt from the whole video topic."""
     warehouse = Workspace.scratch(spark).warehouse
-    loads.backfill_engagement(read_table(spark, archive, "video_messages"), warehouse)
+    loads.backfill_engagement(read_spread(spark, archive, "video_messages"), warehouse)
     return warehouse.read(loads.BACKFILL_TABLE)
 
 
