@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the arrival order, batch boundaries and failures."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -53,7 +54,7 @@ class Inbox:
 
     def source(self):
         streams = [stream_table(self.space.spark, self.space.root, name) for name in self.folders]
-        return aggregates.both_topics(*streams) if len(streams) == 2 else streams[0]
+        return aggregates.as_one_stream(streams)
 
     def run(self):
         self.job.run(self.source(), self.space.warehouse, self.space.checkpoints)
@@ -154,6 +155,14 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(space):
     assert rows(inbox.run()) == [("v", "t", "a", 0, 5, 0, None)] * 2
 
 
+def test_a_small_job_keeps_fewer_state_stores_and_leaves_the_session_as_it_was(spark, space):
+    inbox = Inbox(space, replace(aggregates.AUTHOR_TOTALS, max_partitions=3), [VIDEOS])
+    inbox.send(VIDEOS, 0, title="t", author="a", views=1, likes=2, comments=3)
+    assert_rows(inbox.run(), [("a", 1, 1, 2.0, 3, at(0))])
+    assert len(list(Path(space.checkpoints).glob("*/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_checkpoint_inside_another_is_refused(space):
     inbox = Inbox(space, loads.ENGAGEMENT_LOAD, [VIDEOS])
     inbox.send(VIDEOS, 0)

@@ -154,7 +154,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         raise ValueError("collector files are on no topic; use --archive")
     else:
         sources = [_broker(spark, options).read_topic(name, options.batch_limit) for name in names]
-    source = aggregates.both_topics(*sources) if len(sources) == 2 else sources[0]
+    source = aggregates.as_one_stream(sources)
     job.run(source, _warehouse(spark, options), options.checkpoints, options.interval)
 
 

@@ -4,6 +4,8 @@ Every aggregate used here is indifferent to order, which is why late messages co
 task also combines its own rows before the shuffle, so a hot video costs it one row per batch.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def both_topics(videos: DataFrame, trending: DataFrame) -> DataFrame:
     )
 
 
+def as_one_stream(sources: Sequence[DataFrame]) -> DataFrame:
+    """A job's input: its only source, or `both_topics` if it reads the two."""
+    return both_topics(*sources) if len(sources) == 2 else sources[0]
+
+
 def current_videos(messages: DataFrame) -> DataFrame:
     """Each video as its last message in `both_topics` describes it.
 

@@ -1,12 +1,14 @@
 """How a stream runs: its checkpoint, its trigger and its exactly-once hand-over to a table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from threading import Lock
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trendweir.sources import filesystem
@@ -16,6 +18,9 @@ from trendweir.sources.warehouse import Warehouse
 # Takes a micro-batch and its name. It returns False if it had that batch already.
 Sink = Callable[[DataFrame, str], bool]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 def run_stream(
     rows: DataFrame,
@@ -50,11 +55,16 @@ def run_stream(
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A transformation of a stream, and the warehouse table that it keeps up to date."""
+    """A transformation of a stream, and the warehouse table that it keeps up to date.
+
+    Spark keeps a state store for every shuffle partition and never merges small ones. If the input
+    is known to be small, `max_partitions` lowers the session's number for this job alone.
+    """
 
     table: str
     transform: Callable[..., DataFrame]
     keys: tuple[str, ...] = ()
+    max_partitions: int | None = None
 
     output_mode = "append"
 
@@ -68,7 +78,9 @@ class StreamJob(ABC):
         """Start the job, with a checkpoint of its own in the folder `checkpoints`."""
         sink = partial(self.store, warehouse)
         checkpoint = f"{checkpoints}/{self.table}"
-        return run_stream(self.transform(source), sink, checkpoint, interval, self.output_mode)
+        rows = self.transform(source)
+        with _partition_limit(source.sparkSession, self.max_partitions):
+            return run_stream(rows, sink, checkpoint, interval, self.output_mode)
 
     def run(
         self, source: DataFrame, warehouse: Warehouse, checkpoints: str, interval: str | None = None
@@ -104,3 +116,18 @@ class UpdateJob(StreamJob):
 
     def store(self, warehouse: Warehouse, rows: DataFrame, batch: str) -> bool:
         return warehouse.upsert(self.table, rows, self.keys, batch)
+
+
+@contextmanager
+def _partition_limit(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's shuffle partitions while a query starts and copies the settings."""
+    with _starting:
+        configured = spark.conf.get(_PARTITIONS)
+        if limit is None or limit >= int(configured):
+            yield
+            return
+        spark.conf.set(_PARTITIONS, limit)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, configured)

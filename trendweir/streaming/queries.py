@@ -4,28 +4,32 @@ Each function streams archived messages through a job, in a scratch workspace, a
 job's table once it has caught up.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendweir.sources.archive import read_spread, stream_table
+from trendweir.sources.archive import read_spread, stream_table, useful_tasks
 from trendweir.sources.workspace import Workspace
 from trendweir.streaming import aggregates, enrichment, loads, spells
 from trendweir.streaming.jobs import StreamJob
 
+_BOTH_TOPICS = ("video_messages", "trending_messages")
+
 
 def video_engagement_stream(spark: SparkSession, archive: str) -> DataFrame:
     """Every complete video message, with its likes per view."""
-    return _caught_up(loads.ENGAGEMENT_LOAD, stream_table(spark, archive, "video_messages"))
+    return _caught_up(loads.ENGAGEMENT_LOAD, spark, archive, "video_messages")
 
 
 def trending_feed_stream(spark: SparkSession, archive: str) -> DataFrame:
     """Every complete trending message, with its category's label."""
-    return _caught_up(loads.TRENDING_LOAD, stream_table(spark, archive, "trending_messages"))
+    return _caught_up(loads.TRENDING_LOAD, spark, archive, "trending_messages")
 
 
 def quarantine_video_messages(spark: SparkSession, archive: str) -> DataFrame:
     """The dead letters of the video topic, each with the reason it was rejected."""
-    rejected = _caught_up(loads.VIDEO_QUARANTINE, stream_table(spark, archive, "video_messages"))
+    rejected = _caught_up(loads.VIDEO_QUARANTINE, spark, archive, "video_messages")
     size = F.length("value").alias("value_bytes")
     return rejected.select("message_id", "reason", "field_name", size)
 
@@ -39,53 +43,47 @@ def replay_video_topic_wide(spark: SparkSession, archive: str) -> DataFrame:
 
 def merge_video_streams(spark: SparkSession, archive: str) -> DataFrame:
     """Each video's current state, merged from the video and trending topics."""
-    return _caught_up(aggregates.CURRENT_VIDEOS, _both_topics(spark, archive))
+    return _caught_up(aggregates.CURRENT_VIDEOS, spark, archive, *_BOTH_TOPICS)
 
 
 def author_totals_stream(spark: SparkSession, archive: str) -> DataFrame:
     """Each author's running totals over the video topic."""
-    return _caught_up(aggregates.AUTHOR_TOTALS, stream_table(spark, archive, "video_messages"))
+    return _caught_up(aggregates.AUTHOR_TOTALS, spark, archive, "video_messages")
 
 
 def category_window_stream(spark: SparkSession, archive: str) -> DataFrame:
     """Each category's presence and engagement on the charts in sliding 24-hour windows."""
-    messages = stream_table(spark, archive, "trending_messages")
-    return _caught_up(aggregates.CATEGORY_WINDOWS, messages)
+    return _caught_up(aggregates.CATEGORY_WINDOWS, spark, archive, "trending_messages")
 
 
 def video_dedup_stream(spark: SparkSession, archive: str) -> DataFrame:
     """The video topic's records, without resent and unchanged ones."""
-    return _caught_up(aggregates.DISTINCT_VIDEOS, stream_table(spark, archive, "video_messages"))
+    return _caught_up(aggregates.DISTINCT_VIDEOS, spark, archive, "video_messages")
 
 
 def view_milestone_stream(spark: SparkSession, archive: str) -> DataFrame:
     """When each video was first seen to pass a thousand, ten thousand, and so on, views."""
-    return _caught_up(aggregates.VIEW_MILESTONES, stream_table(spark, archive, "video_messages"))
+    return _caught_up(aggregates.VIEW_MILESTONES, spark, archive, "video_messages")
 
 
 def collector_health_stream(spark: SparkSession, archive: str) -> DataFrame:
     """Each feed's daily counts of records, empty answers and failures."""
-    return _caught_up(aggregates.COLLECTOR_HEALTH, stream_table(spark, archive, "collector_files"))
+    return _caught_up(aggregates.COLLECTOR_HEALTH, spark, archive, "collector_files")
 
 
 def trending_session_stream(spark: SparkSession, archive: str) -> DataFrame:
     """The spells during which each video stayed on any chart."""
-    return _caught_up(spells.TRENDING_SPELLS, stream_table(spark, archive, "trending_messages"))
+    return _caught_up(spells.TRENDING_SPELLS, spark, archive, "trending_messages")
 
 
 def search_trending_join_stream(spark: SparkSession, archive: str) -> DataFrame:
     """Each trending message with the author and view growth known from the video topic."""
-    return _caught_up(enrichment.TRENDING_ENRICHMENT, _both_topics(spark, archive))
-
-
-def _both_topics(spark: SparkSession, archive: str) -> DataFrame:
-    return aggregates.both_topics(
-        stream_table(spark, archive, "video_messages"),
-        stream_table(spark, archive, "trending_messages"),
-    )
+    return _caught_up(enrichment.TRENDING_ENRICHMENT, spark, archive, *_BOTH_TOPICS)
 
 
-def _caught_up(job: StreamJob, source: DataFrame) -> DataFrame:
-    space = Workspace.scratch(source.sparkSession)
-    job.run(source, space.warehouse, space.checkpoints)
+def _caught_up(job: StreamJob, spark: SparkSession, archive: str, *tables: str) -> DataFrame:
+    space = Workspace.scratch(spark)
+    source = aggregates.as_one_stream([stream_table(spark, archive, name) for name in tables])
+    sized = replace(job, max_partitions=useful_tasks(spark, archive, tables))
+    sized.run(source, space.warehouse, space.checkpoints)
     return job.result(space.warehouse)
