@@ -41,16 +41,16 @@ def shuffle_into_shards(
         raise ValueError("shards must be at least 1")
     total_rows, total_bytes = docs.agg(F.count("*"), F.sum(document_bytes())).first()
     bucket_count = math.ceil((total_bytes or 1) / bucket_bytes)
-    draw = F.xxhash64(F.lit(seed), *identity)
     scattered = docs.drop("shard", "slot").select(
-        F.pmod(draw, F.lit(bucket_count)).alias("bucket"),
-        draw.alias("draw"),
+        F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(bucket_count)).alias("bucket"),
+        F.xxhash64(*identity).alias("digest"),
         F.struct("*").alias("record"),
     )
     buckets = _with_starts(materialize(scattered.groupBy("bucket").count()))
 
-    arrival = Window.partitionBy("bucket").orderBy("draw", *(F.col("record")[n] for n in identity))
-    numbered = scattered.withColumn("step", F.row_number().over(arrival) - 1)
+    # Records arrive in any order, so a retried task must start from one that it can repeat.
+    lined_up = Window.partitionBy("bucket").orderBy("digest")
+    numbered = scattered.withColumn("step", F.row_number().over(lined_up) - 1)
     placed = numbered.join(fisher_yates(buckets, seed).hint("merge"), "bucket")
     position = F.col("start") + F.col("places")[F.col("step")]
     rows = F.lit(max(total_rows, 1)).cast("long")
