@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, odd_documents, prose, with_clashing_columns
+from tests.llm.corpora import documents, odd_documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, evaluate, frame, plan
 from trendweir.llm.syncmers import (
     closed_syncmers,
@@ -23,29 +23,29 @@ def compare(spark, function, pairs):
     return [value for (value,) in both.select(result).collect()]
 
 
-@pytest.mark.parametrize(("k", "s"), [(24, 5), (6, 2), (3, 1)])
+@pytest.mark.parametrize(("k", "s"), [(6, 2), (12, 5), (3, 1)])
 def test_anchors_are_the_kmers_with_their_lowest_substring_at_an_edge(spark, k, s):
-    text = prose(random.Random(12), 3000) + "z" * 60
-    data = text.encode()
-
-    def hashes(length):
-        pieces = [data[start : start + length] for start in range(len(data) - length + 1)]
-        return evaluate(spark, F.hash, "binary", pieces)
-
-    inner = hashes(s)
+    words = prose(random.Random(12), 3000, vocabulary=3).split() + ["z"] * 20 + list("語文です")
+    pieces = [words[start : start + s] for start in range(len(words) - s + 1)]
+    inner = evaluate(spark, F.hash, "array<string>", pieces)
     expected = [
-        {"position": start, "hash": hashed}
-        for start, hashed in enumerate(hashes(k))
+        start
+        for start in range(len(words) - k + 1)
         if min(inner[start : start + k - s + 1]) in (inner[start], inner[start + k - s])
     ]
-    assert evaluate(spark, lambda text: closed_syncmers(text, k, s), "string", [text]) == [expected]
-    assert all(b["position"] - a["position"] <= k - s for a, b in pairwise(expected))
+    text = " \n".join(words[:-4]) + "語文です"
+    (found,) = evaluate(spark, lambda text: closed_syncmers(text, k, s), "string", [text])
+    assert [anchor["position"] for anchor in found] == expected
+    assert all(second - first <= k - s for first, second in pairwise(expected))
+
+    named = {(tuple(words[anchor["position"] :][:k]), anchor["hash"]) for anchor in found}
+    assert len(named) == len(dict(named)) == len(set(dict(named).values()))
 
 
 def test_a_shared_passage_is_found_at_its_place_in_any_context(spark):
     chance = random.Random(13)
-    passages = ["".join(chance.choices("abcdefgh", k=42)) for _ in range(50)]
-    pairs = [("1" * 7 + passage + "2" * 30, "3" * 100 + passage) for passage in passages]
+    passages = [prose(chance, 9) for _ in range(50)]
+    pairs = [("1 " * 7 + passage + " 2" * 30, "3 " * 100 + passage) for passage in passages]
     for matches in compare(spark, matching_positions, pairs):
         assert {match.right - match.left for match in matches} == {93}
 
@@ -67,5 +67,6 @@ def test_odd_rows_all_get_a_fingerprint_without_python_or_a_shuffle(spark, tmp_p
     found = printed.collect()
     assert len(found) == len(odd_documents())
     assert len(set(found)) == len({text for _, text in odd_documents()})
-    assert all(bool(text) == bool(digits) and len(digits) % 8 == 0 for text, digits in found)
+    for text, digits in found:
+        assert bool(words_of(text)) == bool(digits) and len(digits) % 8 == 0
     assert_rows(fingerprint_documents(documents(spark, [])), [])

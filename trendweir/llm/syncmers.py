@@ -1,13 +1,13 @@
 """Fingerprints made of closed syncmers, as Spark expressions without Python in the tasks.
 
-A k-mer, a string of k bytes, is a closed syncmer if, of its substrings of s bytes, the first or the
-last has the lowest hash (Edgar, "Syncmers are more sensitive than minimizers for selecting
-conserved k-mers"). That depends on the k-mer alone, so a passage has the same anchors in every text
-that holds it. About 2 in k - s + 1 k-mers are chosen, and at least one of any k - s in a row: every
-shared passage of 2k - s - 1 bytes shares an anchor.
-
-A null text counts as empty and has no anchors. A text without a syncmer, which is shorter than
-2k - s - 1 bytes, is its own single anchor. A text of any length is read in full.
+A k-mer, here a string of k words, is a closed syncmer if, of its inner strings of s words, the
+first or the last has the lowest hash (Edgar, "Syncmers are more sensitive than minimizers for
+selecting conserved k-mers"). That depends on the k-mer alone, so a passage has the same anchors in
+every text that holds it, however it is spaced. About 2 in k - s + 1 k-mers are chosen, and at least
+one of any k - s in a row: every shared passage of 2k - s - 1 words shares an anchor.
+
+A null or blank text has no anchors. A text too short to hold a syncmer is its own single anchor.
+A text of any length is read in full.
 """
 
 from collections.abc import Callable
@@ -16,14 +16,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KMER_BYTES = 24
-INNER_BYTES = 5
+KMER_WORDS = 6
+INNER_WORDS = 2
 
-# A text is scanned so many k-mers at a time, which bounds the array of inner hashes.
-_SCAN_KMERS = 16384
+# Thai, kana and Chinese characters, which are written without spaces, are each a word.
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\u9FFF"
+_WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 
-def fingerprint_documents(docs: DataFrame, k: int = KMER_BYTES, s: int = INNER_BYTES) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, k: int = KMER_WORDS, s: int = INNER_WORDS) -> DataFrame:
     """Add `anchors`, the closed syncmers of `text`, without a shuffle.
 
     Every row stays, repeated or not, with its other columns; one called `anchors` is replaced.
@@ -31,8 +32,8 @@ def fingerprint_documents(docs: DataFrame, k: int = KMER_BYTES, s: int = INNER_B
     return docs.withColumn("anchors", closed_syncmers(F.col("text"), k, s))
 
 
-def closed_syncmers(text: Column, k: int = KMER_BYTES, s: int = INNER_BYTES) -> Column:
-    """A text's anchors in order: the `position` of each in the UTF-8 bytes, and its 32-bit `hash`.
+def closed_syncmers(text: Column, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Column:
+    """A text's anchors in order: the `position` of each among the words, and its 32-bit `hash`.
 
     An edge that ties for the lowest hash counts as the lowest.
     """
@@ -40,41 +41,32 @@ def closed_syncmers(text: Column, k: int = KMER_BYTES, s: int = INNER_BYTES) ->
         raise ValueError("s must be above 0 and below k")
     last = k - s
 
-    def is_closed(inner: Column, start: Column) -> Column:
-        # Nested to the right, most k-mers are refused after a few comparisons.
-        def is_lowest(edge: int, others: range) -> Column:
-            tests = [inner[start + edge] <= inner[start + other] for other in others]
-            return reduce(lambda rest, test: test & rest, reversed(tests))
+    def is_lowest(edge: Column, others: list[Column]) -> Column:
+        # Nested to the right, most k-mers are refused after a comparison or two.
+        return reduce(lambda rest, test: test & rest, [edge <= other for other in others])
 
-        return is_lowest(0, range(1, last + 1)) | is_lowest(last, range(last - 1, -1, -1))
-
-    def scan(piece: Column, base: Column) -> Column:
-        def starts(length: int) -> Column:
-            return F.sequence(F.lit(0), F.length(piece) - length)
-
-        def hashed(start: Column, length: int) -> Column:
-            return F.hash(F.substring(piece, start + 1, length))
+    def syncmers(inner: Column) -> Column:
+        def is_closed(start: Column) -> Column:
+            hashes = [inner[start], *(inner[start + place] for place in range(1, last + 1))]
+            return is_lowest(hashes[0], hashes[1:]) | is_lowest(hashes[-1], hashes[:-1])
 
         def anchor(start: Column) -> Column:
-            return _anchor(base + start, hashed(start, k))
+            cover = [*range(0, last, s), last]
+            return _anchor(start, F.hash(*(inner[start + place] for place in cover)))
 
-        chosen = _let(
-            F.transform(starts(s), lambda start: hashed(start, s)),
-            lambda inner: F.filter(starts(k), lambda start: is_closed(inner, start)),
-        )
-        return F.transform(chosen, anchor)
+        starts = F.sequence(F.lit(0), F.size(inner) - 1 - last)
+        return F.transform(F.filter(starts, is_closed), anchor)
 
-    def anchors(data: Column) -> Column:
-        def scan_from(base: Column) -> Column:
-            piece = F.substring(data, base + 1, _SCAN_KMERS + k - 1)
-            return _let(piece, lambda piece: scan(piece, base))
-
-        bases = F.sequence(F.lit(0), F.length(data) - k, F.lit(_SCAN_KMERS))
-        found = F.when(F.length(data) >= k, F.flatten(F.transform(bases, scan_from)))
-        whole = F.array_repeat(_anchor(F.lit(0), F.hash(data)), F.least(F.length(data), F.lit(1)))
+    def anchors(words: Column) -> Column:
+        inner = F.transform(
+            F.sequence(F.lit(0), F.size(words) - s),
+            lambda start: F.hash(words[start], *(words[start + place] for place in range(1, s))),
+        )
+        found = F.when(F.size(words) >= k, _let(inner, syncmers))
+        whole = F.array_repeat(_anchor(F.lit(0), F.hash(words)), F.least(F.size(words), F.lit(1)))
         return _let(found, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
-    return _let(F.coalesce(text, F.lit("")).cast("binary"), anchors)
+    return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0), anchors)
 
 
 def fingerprint_text(anchors: Column) -> Column:
