@@ -19,6 +19,9 @@ from trendweir.llm.tokens import Encoder
 
 END = 2
 
+# Kinds of space, combining marks, letters with odd cases, contractions and special tokens.
+TRICKY = [*" \n\x0b\x1c\xa0\u0301\u030cΣİJ'.,s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 def tokenizer_file(name="word_bpe_49k.json"):
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
@@ -64,14 +67,7 @@ def test_no_choice_of_cuts_is_cheaper(steps):
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(
-    st.lists(
-        st.lists(
-            st.text(max_size=4) | st.sampled_from([*" \n\x0b\x1c ́Σİ'.s", "<|endoftext|>"])
-        ).map("".join),
-        min_size=1,
-    )
-)
+@given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from(TRICKY)).map("".join), min_size=1))
 def test_encoding_by_word_gives_the_tokenizers_own_ids(encoder, tokenizer, texts):
     ids, offsets, _ = encoder.encode(pa.array(texts))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -50,9 +50,14 @@ class Words(NamedTuple):
             yield grams
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the matches of `WORD_PATTERN` in UTF-8 texts start and end."""
+    return true_runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The matches of `WORD_PATTERN` in UTF-8 texts."""
-    starts, ends = true_runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+    """The words of UTF-8 texts."""
+    starts, ends = word_spans(data, offsets)
     return Words(span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets))
 
 

@@ -5,17 +5,16 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from trendweir.llm.arrays import binary_column, bytes_of, offsets_of, ranges, ranked
-from trendweir.llm.texts import Words, split_words
+from trendweir.llm.texts import span_hashes, word_spans
 
 # A worker forgets the words that it has encoded once they are this many, about 60 MB.
 _REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 2000
 
 # A made-up text on which encoding word by word must agree with encoding at once.
-_PROBE = "It's 12 o'clock,  Zoë said.\n\n\tWe're late! \r\n"
+_PROBE = "It's 12 o'clock,  Zoë said.\n\n\tWe're late! Why? Because. \r\n"
 
 
 class Tokens(NamedTuple):
@@ -29,8 +28,9 @@ class Tokens(NamedTuple):
 class Encoder:
     """A tokenizer in the JSON format of the `tokenizers` library. It adds no special tokens.
 
-    With `by_word`, which suits only tokenizers that drop white space, each different word is
-    encoded once per worker and then looked up. That gives the same ids several times faster.
+    With `by_word`, each different word is encoded once per worker and then looked up, which gives
+    the same ids several times faster. It suits tokenizers that drop white space, fold case and
+    take a run of letters as a unit.
     """
 
     def __init__(self, definition: str, by_word: bool = False) -> None:
@@ -38,9 +38,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        if by_word and self._encode(_PROBE).ids != self._encode(_PROBE.split()).ids:
-            raise ValueError("this tokenizer reads white space, so it cannot encode by word")
         self._forget()
+        if self.encode(pa.array([_PROBE])).ids.tolist() != self._encode(_PROBE).ids:
+            raise ValueError("this tokenizer reads white space or case, so it cannot go by word")
 
     def __reduce__(self) -> tuple:
         return type(self), (self._definition, self._by_word)
@@ -56,19 +56,20 @@ class Encoder:
         A sentence ends with a word that ends in `.`, `!` or `?`, or that ends a line.
         """
         data, offsets = bytes_of(texts)
-        words = split_words(data, offsets)
-        last, following = data[words.ends - 1], np.append(data, np.uint8(0))[words.ends]
-        closing = np.flatnonzero(np.isin(last, list(b".!?")) | np.isin(following, list(b"\r\n")))
+        starts, ends = word_spans(data, offsets)
+        if self._by_word:
+            data, starts, ends = _plainer_words(data, starts, ends)
+        last, following = data[ends - 1], np.append(data, np.uint8(0))[ends]
+        closing = np.flatnonzero(_is_any(last, b".!?") | _is_any(following, b"\r\n"))
         if not self._by_word:
-            return self._encode_texts(data, offsets, words.ends[closing])
-        starts, lengths = self._look_up(data, words)
+            return self._encode_texts(data, offsets, ends[closing])
+        places, lengths = self._look_up(data, starts, ends)
         by_word = offsets_of(lengths)
-        ids = self._ids[ranges(starts, lengths)]
-        return Tokens(ids, by_word[words.offsets], by_word[closing + 1])
+        ids = self._ids[ranges(places, lengths)]
+        return Tokens(ids, by_word[np.searchsorted(starts, offsets)], by_word[closing + 1])
 
-    def _encode(self, text: str | list[str]):
-        is_split = isinstance(text, list)
-        return self._tokenizer.encode(text, is_pretokenized=is_split, add_special_tokens=False)
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
     def _encode_texts(self, data: np.ndarray, offsets: np.ndarray, stops: np.ndarray) -> Tokens:
         character_starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
@@ -82,25 +83,34 @@ class Encoder:
         sentence_ends = np.searchsorted(character_starts[token_starts], stops)
         return Tokens(np.array(ids, dtype="<u4"), offsets_of(lengths), sentence_ends)
 
-    def _look_up(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of all words, and how many each has. Plain letters go straight to the model."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            if word.isascii() and word.isalpha() and word.islower():
+                ids += [token.id for token in tokenize(word)]
+            else:
+                ids += self._encode(word).ids
+            ends.append(len(ids))
+        return ids, np.diff(ends)
+
+    def _look_up(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Where each word's ids start among the remembered ones, and how many they are."""
         if len(self._hashes) > _REMEMBERED_WORDS:
             self._forget()
-        hashes, index = ranked(words.hashes)
+        hashes, index = ranked(span_hashes(data, starts, ends))
         slots = np.searchsorted(self._hashes, hashes)
-        is_new = slots == np.searchsorted(self._hashes, hashes, "right")
+        is_new = slots == len(self._hashes)
+        is_new[~is_new] = self._hashes[slots[~is_new]] != hashes[~is_new]
         example = np.empty(len(hashes), dtype=np.int64)
         example[index] = np.arange(len(index))
 
-        starts, ends = words.starts[example[is_new]], words.ends[example[is_new]]
-        spelled = binary_column(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
-        new_words = spelled.cast(pa.string()).to_pylist()
-        new_ids, word_of_id = [], [np.zeros(0, dtype=np.int64)]
-        for first in range(0, len(new_words), _WORDS_PER_CALL):
-            encoding = self._encode(new_words[first : first + _WORDS_PER_CALL])
-            new_ids += encoding.ids
-            word_of_id.append(first + np.array(encoding.word_ids, dtype=np.int64))
-        lengths = np.bincount(np.concatenate(word_of_id), minlength=len(new_words))
+        new = example[is_new]
+        sizes = ends[new] - starts[new]
+        spelled = binary_column(data[ranges(starts[new], sizes)], offsets_of(sizes))
+        new_ids, lengths = self._encode_words(spelled.cast(pa.string()).to_pylist())
 
         gaps = slots[is_new]
         self._hashes = np.insert(self._hashes, gaps, hashes[is_new])
@@ -115,3 +125,22 @@ class Encoder:
         self._starts = np.zeros(0, dtype=np.int64)
         self._lengths = np.zeros(0, dtype=np.int32)
         self._ids = np.zeros(0, dtype="<u4")
+
+
+def _plainer_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Fewer different words: fold an initial capital, and split a closing mark from its letters.
+
+    A capital before a non-ASCII character stays, as the two might be composed into one letter.
+    """
+    data = np.append(data, np.uint8(0))
+    first = data[starts]
+    data[starts[(first >= ord("A")) & (first <= ord("Z")) & (data[starts + 1] < 0x80)]] += 32
+    marked = np.flatnonzero(_is_any(data[ends - 1], b".,!?") & (ends - starts > 1))
+    before = data[ends[marked] - 2]
+    marked = marked[(before >= ord("a")) & (before <= ord("z"))]
+    marks = ends[marked] - 1
+    return data[:-1], np.insert(starts, marked + 1, marks), np.insert(ends, marked, marks)
+
+
+def _is_any(data: np.ndarray, members: bytes) -> np.ndarray:
+    return np.logical_or.reduce([data == member for member in members])
