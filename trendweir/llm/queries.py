@@ -29,7 +29,8 @@ def read_documents(spark: SparkSession, archive: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, archive: str) -> DataFrame:
     """Each document's group under links of 90% Jaccard similarity on three-word shingles."""
     docs = read_documents(spark, archive)
-    return jaccard.near_duplicate_classes(docs, shingle_words=3, threshold=0.9).drop("text_hash")
+    classes = jaccard.near_duplicate_classes(docs, shingle_words=3, threshold=0.9)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def document_languages(spark: SparkSession, archive: str) -> DataFrame:
