@@ -24,6 +24,7 @@ from trendweir.models import (
     view_forecast,
 )
 from trendweir.models.evaluation import held_out_flag, read_metrics
+from trendweir.operators.eigenvectors import leading_eigenvectors
 from trendweir.operators.records import distinct_posts, known_decade, priced_listings
 from trendweir.schemas import LISTINGS_RAW, POST_RESPONSES
 from trendweir.sources.archive import read_table
@@ -215,6 +216,47 @@ def test_planted_themes_are_found_again_in_unseen_posts(spark, seed):
     assert sum(post.top_words.startswith(f"t{post.planted}") for post in assigned) >= 190
 
 
+def test_a_theme_of_a_third_of_all_posts_and_one_of_rare_words_are_found(spark):
+    # Each of the 1,200 words of the common themes is in more posts than any word of the rare one.
+    random = Random(14)
+    sizes = {"huge": (2200, 6), "one": (2000, 600), "two": (2000, 600), "rare": (400, 320)}
+    records = []
+    for theme, (count, vocabulary) in sizes.items():
+        uses = [f"{theme}{number % vocabulary}" for number in range(8 * count)]
+        random.shuffle(uses)
+        records += [(n, theme, ["the", *uses[8 * n : 8 * n + 8]]) for n in range(count)]
+    posts = frame(spark, "id int, planted string, words array<string>", records)
+    assigned = post_topics.assign_themes(post_topics.fit(posts, themes=4), posts)
+    is_found = F.col("top_words").contains(F.col("planted")).eqNullSafe(True).cast("int")
+    assert min(share for _, share in rows(assigned.groupBy("planted").agg(F.avg(is_found)))) > 0.95
+
+
+def test_block_power_iteration_finds_the_leading_eigenvectors(spark):
+    basis = np.linalg.qr(np.random.default_rng(15).normal(size=(40, 40)))[0]
+    matrix = basis * [10, 9, *np.linspace(3, -6, 38)] @ basis.T
+    entries = [(row, column, float(value)) for (row, column), value in np.ndenumerate(matrix)]
+    table = frame(spark, "row int, column int, value double", entries)
+    found = np.array([row.vector for row in leading_eigenvectors(table, 2).sort("row").collect()])
+    assert np.abs(basis[:, :2].T @ found) == pytest.approx(np.eye(2), abs=0.01)
+
+
+def test_a_saved_price_model_replaces_all_of_an_earlier_one(spark, sample, tmp_path):
+    priced = listing_prices.describe_listings(sample("listings_raw")).dropna(subset="price_per_sqm")
+    for training in (priced, priced.limit(0)):
+        listing_prices.PriceModel.fit(training).save(str(tmp_path))
+    assert not any(listing_prices.PriceModel.load(spark, str(tmp_path)).adjustment)
+
+
+def test_tone_grows_steadily_with_the_evidence(spark):
+    def weight(texts):
+        phrases = [f"{phrase} {'b' * n}" for phrase in ("zumi 😍", "drub 😡") for n in range(texts)]
+        posts = frame(spark, "text string", [(phrase,) for phrase in phrases])
+        tokens = posts.select(post_tone.signed_tokens(F.col("text")).alias("tokens"))
+        return dict(rows(post_tone.learn_lexicon(tokens)))["zumi"]
+
+    assert 0 < weight(2) < 0.05 < weight(99) < weight(101) < weight(99) + 0.01
+
+
 def test_theme_shares_cover_every_post_of_every_day(spark, sample, tmp_path):
     responses = sample("post_responses")
     result = post_topics.theme_shares(responses, str(tmp_path))

@@ -73,7 +73,7 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
-def clamp(number: Column, low: float, high: float) -> Column:
+def clamp(number: Column, low: float | Column, high: float | Column) -> Column:
     """Limit a number to a range. Null stays null."""
     return F.when(number < low, low).when(number > high, high).otherwise(number)
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +19,13 @@ from trendweir.models.evaluation import held_out_flag, save_metrics
 from trendweir.operators.records import PLACE, known_year, with_unit_prices
 from trendweir.operators.regions import regional_medians, with_regional_medians
 from trendweir.operators.rows import require_columns
-from trendweir.sources import filesystem
 from trendweir.sources.files import read_parquet, write_parquet
 from trendweir.sources.scratch import materialize
 
 # A region's own median gets the weight n / (n + this); the rest goes to the region around it.
 SHRINKAGE = 1.0
 
-# Listings further than this factor from their place's level are errors and teach nothing.
+# A listing further than this factor from its place's level pulls only as if it were this far.
 MAX_DEVIATION = math.log(4)
 
 # Keeps the exponential of an estimate positive and finite.
@@ -35,45 +34,41 @@ _MAX_LOG_PRICE = 700
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Price levels of places, and the adjustment for a listing's own traits if one was learned."""
+    """Price levels of places, and a listing's own adjustment: a constant and a slope per trait."""
 
     levels: DataFrame
-    adjustment: LinearRegressionModel | None
+    adjustment: list[float]
 
     @classmethod
     def fit(cls, priced: DataFrame) -> Self:
-        """Learn from rows of `describe_listings` that have a price."""
-        log_price = F.log("price_per_sqm")
-        # A level to the nearest percent is close enough, and leaves few different values to sort.
-        coarse = priced.withColumn("log_price", F.rint(log_price * 100) / 100)
-        levels = regional_medians(coarse, "log_price")
-        label = (log_price - F.col("level")).alias("label")
-        deviations = _with_level(priced, levels).select(label, _features())
-        plausible = materialize(deviations.where(F.abs("label") <= MAX_DEVIATION))
-        if plausible.isEmpty():
-            return cls(levels, None)
-        return cls(levels, LinearRegression(solver="normal", regParam=1e-3).fit(plausible))
+        """Learn from all rows of `describe_listings` that have a price."""
+        logged = priced.withColumn("log_price", F.log("price_per_sqm"))
+        levels = regional_medians(logged, "log_price")
+        label = clamp(F.col("log_price") - F.col("level"), -MAX_DEVIATION, MAX_DEVIATION)
+        features = array_to_vector(F.array(*_traits())).alias("features")
+        deviations = materialize(_with_level(logged, levels).select(label.alias("label"), features))
+        if deviations.isEmpty():
+            return cls(levels, [0.0] * (1 + len(_traits())))
+        fitted = LinearRegression(solver="normal", regParam=1e-3).fit(deviations)
+        return cls(levels, [fitted.intercept, *fitted.coefficients.toArray().tolist()])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that `save` wrote."""
-        adjustment = None
-        if filesystem.exists(spark, f"{path}/adjustment"):
-            adjustment = LinearRegressionModel.load(f"{path}/adjustment")
+        adjustment = read_parquet(spark, f"{path}/adjustment").first()[0]
         return cls(read_parquet(spark, f"{path}/levels"), adjustment)
 
     def save(self, path: str) -> None:
         """Write the model to a folder."""
         write_parquet(self.levels, f"{path}/levels")
-        if self.adjustment:
-            self.adjustment.write().overwrite().save(f"{path}/adjustment")
+        row = self.levels.sparkSession.range(1, numPartitions=1)
+        write_parquet(row.select(F.lit(self.adjustment).alias("adjustment")), f"{path}/adjustment")
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `predicted_price`, and `baseline_price` at the overall median per square metre."""
-        rows = _with_level(listings, self.levels)
-        if self.adjustment:
-            rows = self.adjustment.transform(rows.select("*", _features()))
-            rows = rows.withColumn("level", F.col("level") + F.col("prediction"))
+        constant, *slopes = self.adjustment
+        own = sum(trait * slope for trait, slope in zip(_traits(), slopes, strict=True)) + constant
+        rows = _with_level(listings, self.levels).withColumn("level", F.col("level") + own)
 
         def price(level: Column) -> Column:
             return F.exp(clamp(level + F.log("area"), -_MAX_LOG_PRICE, _MAX_LOG_PRICE))
@@ -118,7 +113,7 @@ def _with_level(rows: DataFrame, levels: DataFrame) -> DataFrame:
     return with_regional_medians(rows, levels).withColumn("level", level)
 
 
-def _features() -> Column:
+def _traits() -> list[Column]:
     rooms = F.log(clamp(F.col("apartment_rooms"), 1, 20))
     newness = (F.col("year") - 2000) / 50
     values = [
@@ -129,8 +124,7 @@ def _features() -> Column:
         newness * newness,
         newness.isNull(),
     ]
-    numbers = F.array(*(F.zeroifnull(value.cast("double")) for value in values))
-    return array_to_vector(numbers).alias("features")
+    return [F.zeroifnull(value.cast("double")) for value in values]
 
 
 def _median_errors(scored: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """The tone of posts, from a small seed lexicon that the posts themselves extend.
 
-Emoji and a few English words have a known tone. Any other word, in any language, gets one if it
-keeps company with the seeds of one side far more often than chance would explain.
+Emoji and a few English words have a known tone. Any other word, in any language, gets one as it
+keeps company with the seeds of one side, shrunk toward none by how little evidence there is.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendweir.functions.numbers import clamp
 from trendweir.functions.text import prose
 from trendweir.functions.times import utc_day
 from trendweir.operators.joins import attach
@@ -32,11 +31,8 @@ NEGATIVE = (
 NEGATIONS = "not no never hardly isn't wasn't aren't don't doesn't didn't can't won't".split()
 NEGATION_REACH = 3
 
-# A word is learned if its lean is this many standard errors from none.
-MIN_SIGNIFICANCE = 3.5
-
-# With fewer seeded texts than this on either side, their subject would pass for their tone.
-MIN_TEXTS_PER_SIDE = 100
+# How firmly a word is believed to have no tone. It takes about a hundred texts to outweigh this.
+PRIOR_PRECISION = 25.0
 
 # A post counts as positive or negative from this tone on.
 MIN_TONE = 0.2
@@ -45,7 +41,7 @@ _TOKEN = r"[\p{L}\p{M}]++(?:'\p{L}++)?|\p{So}"
 
 
 def learn_lexicon(posts: DataFrame) -> DataFrame:
-    """The `weight`, from -1 to 1, of the seeds and of each word that clearly leans one way.
+    """The `weight`, from -1 to 1, of the seeds and of every word that was seen beside one.
 
     The posts have an array `tokens` from `signed_tokens`.
     """
@@ -56,14 +52,13 @@ def learn_lexicon(posts: DataFrame) -> DataFrame:
     seeds = listed.withColumn("weight", _seed(word).cast("double"))
 
     counts = materialize(_texts_by_side(posts))
-    texts = counts.where(word == "").first()
-    if not texts or min(texts.positive, texts.negative) < MIN_TEXTS_PER_SIDE:
-        return seeds
-
-    positive, negative = F.col("positive") + 0.5, F.col("negative") + 0.5
-    lean = F.log(positive / negative) - math.log(texts.positive / texts.negative)
-    is_clear = F.abs(lean) >= MIN_SIGNIFICANCE * F.sqrt(1 / positive + 1 / negative)
-    learned = counts.where(is_clear & (_seed(word) == 0))
+    positive, texts = F.col("positive"), F.col("positive") + F.col("negative")
+    share = counts.where(word == "").select(positive / texts).scalar()
+    excess, variance = positive - texts * share, texts * share * (1 - share)
+    # One Newton step from zero toward the log odds ratio, less what chance alone would give.
+    beyond_chance = excess - clamp(excess, -F.sqrt(variance), F.sqrt(variance))
+    lean = beyond_chance / (variance + PRIOR_PRECISION)
+    learned = counts.where((word != "") & (_seed(word) == 0))
     return seeds.unionByName(learned.select(word, F.tanh(lean / 2).alias("weight")))
 
 

@@ -1,24 +1,22 @@
 """The themes that posts talk about, found from the words that occur together.
 
 Posts are too short for latent Dirichlet allocation to settle reliably. Instead, one pass over all
-posts counts how often the common words meet. The leading eigenvectors of that table of fixed size,
-rotated until each word belongs to few of them, are the themes (Rohe and Zeng, "Vintage factor
-analysis with varimax performs statistical inference"). Nothing is random, so a rerun agrees.
+posts counts how often any two words meet. The leading eigenvectors of that table, rotated until
+each word belongs to few of them, are the themes (Rohe and Zeng, "Vintage factor analysis with
+varimax performs statistical inference"). Every word takes part: words and pairs stay tables, and
+only sums over all words, whose size depends on the number of themes alone, are collected.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweir.functions.text import prose, words
 from trendweir.functions.times import utc_day
+from trendweir.operators.aggregates import top_rows
+from trendweir.operators.eigenvectors import leading_eigenvectors, times_matrix, varimax_rotation
+from trendweir.operators.joins import attach
 from trendweir.operators.records import distinct_posts
 from trendweir.sources.files import write_parquet
 from trendweir.sources.scratch import materialize
@@ -26,15 +24,8 @@ from trendweir.sources.scratch import materialize
 THEMES = 10
 WORDS_PER_THEME = 8
 
-# The model knows this many words, so their table of meetings takes 8 MB.
-VOCABULARY_SIZE = 1_000
-
-# Posts come in many languages, so there is no list of stop words. A word that is in more than this
-# share of all posts is taken for one.
-MAX_SHARE_OF_POSTS = 0.08
-MIN_POSTS_PER_WORD = 2
-
-_ROTATION_STEPS = 200
+# Two words meet if they are at most this far apart, so a long post costs in proportion.
+REACH = 20
 
 
 @dataclass(frozen=True)
@@ -72,24 +63,42 @@ def theme_shares(responses: DataFrame, model_path: str, themes: int = THEMES) ->
 
 
 def fit(posts: DataFrame, themes: int = THEMES) -> Themes | None:
-    """Learn themes, largest first, from the posts' `words`. Give None if no telling words meet."""
-    vocabulary = _telling_words(posts)
-    if not vocabulary or not (meetings := _count_meetings(posts, vocabulary)).any():
+    """Learn themes, largest first, from the posts' `words`. Give None if no words meet."""
+    meetings = materialize(_meetings(posts))
+    company = materialize(meetings.groupBy("row").agg(F.sum("value").alias("company")))
+    # The company of a typical use of a word. Adding it keeps rare words, whose meetings are mostly
+    # chance, from dominating, while dividing by company weighs common words down.
+    typical = company.agg(F.exp(F.sum(F.col("company") * F.log("company")) / F.sum("company")))
+    if not (damping := typical.first()[0]):
         return None
+    scales = company.select("row", ((F.col("company") + damping) ** -0.5).alias("scale"))
+    for end in ("row", "column"):
+        scaled = attach(meetings, scales.toDF(end, "scale"), [end])
+        meetings = scaled.withColumn("value", F.col("value") * F.col("scale")).drop("scale")
+
+    directions = leading_eigenvectors(materialize(meetings), themes)
+    rotated = times_matrix(directions, varimax_rotation(directions))
+    described = rotated.join(company, "row").join(_rarity(posts), "row")
+    loadings = materialize(
+        described.select("*", F.posexplode("vector").alias("direction", "element"))
+        .where(F.col("element") > 0)
+        .select(
+            F.col("row").alias("word"),
+            "company",
+            "direction",
+            (F.col("element") * F.col("rarity")).alias("loading"),
+        )
+    )
+    sizes = loadings.groupBy("direction").agg(F.sum(F.col("company") * F.col("loading") ** 2))
+    largest_first = [row.direction for row in sorted(sizes.collect(), key=lambda row: -row[1])]
 
-    # Adding the mean keeps rare words, whose meetings are mostly chance, from dominating.
-    company = meetings.sum(axis=1, keepdims=True)
-    scale = 1 / np.sqrt(company + company.mean())
-    strengths, directions = np.linalg.eigh(meetings * scale * scale.T)
-    loadings = _varimax(directions[:, strengths > 0][:, -themes:]).clip(min=0)
-    loadings = loadings[:, np.argsort(-(company * loadings**2).sum(axis=0))]
-
-    names = [
-        " ".join(vocabulary[index] for index in np.argsort(-theme)[:WORDS_PER_THEME])
-        for theme in loadings.T
-    ]
-    table = pa.table({"word": vocabulary, "weights": (loadings * scale).tolist()})
-    return Themes(names, posts.sparkSession.createDataFrame(table))
+    order = [F.desc(F.round("loading", 9)), F.asc("word")]
+    telling = top_rows(loadings, ["direction"], order, WORDS_PER_THEME, "rank").orderBy("rank")
+    listed = telling.collect()
+    names = [" ".join(row.word for row in listed if row.direction == d) for d in largest_first]
+    weight = F.col("loading") / F.sqrt(F.col("company") + damping)
+    weights = [F.sum(F.when(F.col("direction") == d, weight).otherwise(0)) for d in largest_first]
+    return Themes(names, loadings.groupBy("word").agg(F.array(*weights).alias("weights")))
 
 
 def assign_themes(model: Themes, posts: DataFrame) -> DataFrame:
@@ -100,53 +109,28 @@ def assign_themes(model: Themes, posts: DataFrame) -> DataFrame:
         F.struct(F.sum(F.col("weights")[topic]).alias("score"), F.lit(topic).alias("topic"))
         for topic in range(len(model.names))
     ]
-    # The table has at most `VOCABULARY_SIZE` rows.
-    weighted = used.join(F.broadcast(model.weights), "word", "left")
+    weighted = attach(used, model.weights, ["word"])
     strongest = weighted.groupBy(*post).agg(F.array_max(F.array(*scores)).alias("best"))
     topic = F.when(F.col("best.score") > 0, F.col("best.topic"))
     name = F.get(F.lit(model.names), topic)
     return strongest.select(*post, topic.alias("topic"), name.alias("top_words"))
 
 
-def _telling_words(posts: DataFrame) -> list[str]:
-    used = posts.select(F.explode(F.array_distinct("words")).alias("word"))
-    is_telling = F.col("count").between(MIN_POSTS_PER_WORD, posts.count() * MAX_SHARE_OF_POSTS)
-    ranked = used.groupBy("word").count().where(is_telling).orderBy(F.desc("count"), "word")
-    return [row.word for row in ranked.take(VOCABULARY_SIZE)]
-
-
-def _count_meetings(posts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """In how many posts each two words meet. A task tallies its posts in one table of its own."""
-    size = len(vocabulary)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((size, size))
-        for batch in batches:
-            listed = batch["words"]
-            found = pc.index_in(listed.flatten(), pa.array(vocabulary))
-            word = found.drop_null().to_numpy()
-            post = listed.value_parent_indices().filter(found.is_valid()).to_numpy()
-            # Walk a second position from each word to the end of its post.
-            end = np.searchsorted(post, post, side="right")
-            one = other = np.arange(len(word))
-            while (inside := other + 1 < end[one]).any():
-                one, other = one[inside], other[inside] + 1
-                np.add.at(table, (word[one], word[other]), 1)
-        yield pa.record_batch({"word": np.arange(size), "meetings": list(table + table.T)})
-
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    distinct_words = posts.select(F.array_distinct("words").alias("words")).coalesce(cores)
-    tallies = distinct_words.mapInArrow(tally, "word long, meetings array<double>")
-    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("meetings")))).alias("meetings")
-    rows = tallies.groupBy("word").agg(summed).toArrow().sort_by("word")
-    return np.stack(rows["meetings"].to_numpy())
-
-
-def _varimax(directions: np.ndarray) -> np.ndarray:
-    """Rotate the columns until each has a few large, positive entries and many near zero."""
-    rotated = directions
-    for _ in range(_ROTATION_STEPS):
-        gradient = directions.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0))
-        left, _, right = np.linalg.svd(gradient)
-        rotated = directions @ left @ right
-    return rotated * np.sign((rotated**3).sum(axis=0))
+def _rarity(posts: DataFrame) -> DataFrame:
+    """How much each word tells. There is no list of stop words, but one in all posts is near 0."""
+    holders = posts.select(F.explode(F.array_distinct("words")).alias("row")).groupBy("row")
+    return holders.agg(F.log((posts.count() + 1) / F.count("*")).alias("rarity"))
+
+
+def _meetings(posts: DataFrame) -> DataFrame:
+    """A symmetric matrix of `row` word, `column` word, and in how many posts they meet."""
+    distinct = posts.select(F.array_distinct("words").alias("words"))
+    placed = distinct.select("words", F.posexplode("words").alias("place", "first"))
+    following = F.explode(F.slice("words", F.col("place") + 2, REACH)).alias("second")
+
+    def entry(row: str, column: str) -> Column:
+        return F.struct(F.col(row).alias("row"), F.col(column).alias("column"))
+
+    both_ways = F.inline(F.array(entry("first", "second"), entry("second", "first")))
+    entries = placed.select("first", following).select(both_ways)
+    return entries.groupBy("row", "column").agg(F.count("*").alias("value"))

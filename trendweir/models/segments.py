@@ -1,5 +1,7 @@
 """Segments of the property market with similar size and price level, found by k-means."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -16,10 +18,13 @@ SEGMENTS = 6
 GOOD_ENOUGH = 0.35
 MAX_STARTS = 5
 
-# K-means passes over its input many times. It is therefore given the listings counted on a grid
-# with this many cells per standard deviation, which stays small however many listings there are.
+# K-means passes over its input many times. It therefore starts on the listings counted on a grid
+# with this many cells per standard deviation, and takes only its last steps on the listings.
 GRID_CELLS = 100
 
+# It has settled when no centre moves by more than this many standard deviations.
+TOLERANCE = 0.01
+
 _MEASURES = ("area", "price_per_sqm")
 
 
@@ -30,8 +35,7 @@ def segment_listings(listings: DataFrame, model_path: str, segments: int = SEGME
         cell = F.array(*(F.rint(axis * GRID_CELLS) / GRID_CELLS for axis in axes)).alias("cell")
         grid = rows.groupBy(cell).count().withColumn("features", array_to_vector(F.col("cell")))
         model = _best_clustering(materialize(grid), segments, variance=rows.count() * len(axes))
-        points = rows.withColumn("features", array_to_vector(F.array(*axes)))
-        assigned = model.transform(points).drop("features")
+        assigned = _settled(rows, axes, [centre.tolist() for centre in model.clusterCenters()])
     else:
         assigned = rows.withColumn("segment", F.lit(0))
 
@@ -53,11 +57,29 @@ def _standardised_axes(rows: DataFrame) -> list[Column]:
     ]
 
 
+def _settled(rows: DataFrame, axes: list[Column], centres: list[list[float]]) -> DataFrame:
+    """Take steps of k-means over all rows until the centres rest, and add each row's `segment`."""
+    while True:
+        distances = [
+            F.struct(
+                sum((axis - at) ** 2 for axis, at in zip(axes, centre, strict=True)).alias("square"),
+                F.lit(number).alias("segment"),
+            )
+            for number, centre in enumerate(centres)
+        ]
+        assigned = rows.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+        means = dict(assigned.groupBy("segment").agg(F.array(*map(F.avg, axes))).collect())
+        moved = [means.get(number, centre) for number, centre in enumerate(centres)]
+        if max(map(math.dist, centres, moved)) <= TOLERANCE:
+            return assigned
+        centres = moved
+
+
 def _best_clustering(grid: DataFrame, segments: int, variance: float) -> KMeansModel:
     def faults(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost
 
-    kmeans = KMeans(k=segments, maxIter=100, tol=0.01, weightCol="count", predictionCol="segment")
+    kmeans = KMeans(k=segments, maxIter=100, tol=TOLERANCE, weightCol="count")
     attempts = []
     for seed in range(MAX_STARTS):
         attempts.append(kmeans.setSeed(seed).fit(grid))

@@ -1,22 +1,25 @@
-"""A category for every searched video, learned from the titles of trending ones by naive Bayes."""
+"""A category for every searched video, learned from the titles of trending ones by naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import DataFrame
+The model is a table with a row for every word of the training titles, so it grows with them.
+"""
+
+import math
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendweir.functions.labels import category_label
 from trendweir.functions.text import words
 from trendweir.models.evaluation import held_out_flag, save_metrics
 from trendweir.operators.aggregates import latest
+from trendweir.operators.joins import attach
 from trendweir.operators.rows import require_columns
 from trendweir.schemas import FETCH_ORDER
+from trendweir.sources.files import read_parquet, write_parquet
 from trendweir.sources.scratch import materialize
 
-# The model has a weight per label for each of this many most common words, 32 MB at most.
-VOCABULARY_SIZE = 2**17
-
 SMOOTHING = 0.1
 
 
@@ -30,28 +33,66 @@ def titled_videos(trending: DataFrame, videos: DataFrame) -> DataFrame:
     return latest(titled, ["video_id"], ["rank", *FETCH_ORDER]).select("video_id", "title", label)
 
 
-def fit(labelled: DataFrame) -> PipelineModel:
-    """Learn `known_category` from `title`."""
-    stages = [
-        StringIndexer(inputCol="known_category", outputCol="label"),
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-        ),
-        NaiveBayes(smoothing=SMOOTHING),
-    ]
-    return Pipeline(stages=stages).fit(_with_words(labelled))
-
-
-def predict(model: PipelineModel, videos: DataFrame) -> DataFrame:
-    """Add `predicted_category`, and as `baseline_category` the commonest label in training."""
-    indexer, *scoring = model.stages
-    labels = F.lit(list(indexer.labels))
-    scored = PipelineModel(scoring).transform(_with_words(videos))
-    return scored.select(
-        *videos.columns,
-        labels[F.col("prediction").cast("int")].alias("predicted_category"),
-        labels[0].alias("baseline_category"),
-    )
+@dataclass(frozen=True)
+class CategoryModel:
+    """Each label's training `videos`, and each `word` with its `log_chances` under all labels.
+
+    The chances are in the order of the labels' names. There are no more labels than categories.
+    """
+
+    labels: DataFrame
+    vocabulary: DataFrame
+
+    @classmethod
+    def fit(cls, labelled: DataFrame) -> Self:
+        """Learn `known_category` from `title`."""
+        label = F.col("known_category")
+        labels = materialize(labelled.groupBy(label).agg(F.count("*").alias("videos")))
+        used = labelled.select(label, F.explode(_title_words()).alias("word"))
+        counts = materialize(used.groupBy("word", label).count())
+        totals = dict(counts.groupBy(label).sum("count").collect())
+        assumed = SMOOTHING * counts.select("word").distinct().count()
+
+        def log_chance(name: str) -> Column:
+            seen = F.sum(F.when(label == name, F.col("count")).otherwise(0))
+            return F.log((seen + SMOOTHING) / (totals.get(name, 0) + assumed))
+
+        chances = F.array(*(log_chance(name) for name, _ in sorted(labels.collect())))
+        return cls(labels, counts.groupBy("word").agg(chances.alias("log_chances")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that `save` wrote."""
+        return cls(read_parquet(spark, f"{path}/labels"), read_parquet(spark, f"{path}/vocabulary"))
+
+    def save(self, path: str) -> None:
+        """Write the model to a folder."""
+        write_parquet(self.labels, f"{path}/labels")
+        write_parquet(self.vocabulary, f"{path}/vocabulary")
+
+    def predict(self, videos: DataFrame) -> DataFrame:
+        """Replace `title` by `predicted_category`, and by `baseline_category`, the commonest label.
+
+        The other columns identify a video. Words that training never saw say nothing.
+        """
+        sizes = dict(sorted(self.labels.collect()))
+        scores = [
+            F.struct(
+                (F.zeroifnull(F.sum(F.col("log_chances")[index])) + math.log(size)).alias("score"),
+                F.lit(name).alias("name"),
+            )
+            for index, (name, size) in enumerate(sizes.items())
+        ]
+        video = videos.drop("title").columns
+        used = videos.select(*video, F.explode_outer(_title_words()).alias("word"))
+        return (
+            attach(used, self.vocabulary, ["word"])
+            .groupBy(*video)
+            .agg(
+                F.array_max(F.array(*scores))["name"].alias("predicted_category"),
+                F.lit(max(sizes, key=sizes.get)).alias("baseline_category"),
+            )
+        )
 
 
 def categorise_videos(trending: DataFrame, videos: DataFrame, model_path: str) -> DataFrame:
@@ -63,8 +104,8 @@ def categorise_videos(trending: DataFrame, videos: DataFrame, model_path: str) -
     if training.isEmpty():
         return rows.drop("title").withColumn("predicted_category", F.lit(None).cast("string"))
 
-    fit(training).write().overwrite().save(f"{model_path}/pipeline")
-    scored = predict(PipelineModel.load(f"{model_path}/pipeline"), rows)
+    CategoryModel.fit(training).save(model_path)
+    scored = materialize(CategoryModel.load(rows.sparkSession, model_path).predict(rows))
     truth = F.col("known_category")
     metrics = scored.where("held_out").agg(
         F.count("*").alias("held_out_videos"),
@@ -72,9 +113,8 @@ def categorise_videos(trending: DataFrame, videos: DataFrame, model_path: str) -
         F.avg((truth == F.col("baseline_category")).cast("int")).alias("baseline_accuracy"),
     )
     save_metrics(metrics, model_path)
-    return scored.drop("title", "baseline_category")
+    return scored.drop("baseline_category")
 
 
-def _with_words(videos: DataFrame) -> DataFrame:
-    # The empty word is in every title, so the vocabulary is never empty.
-    return videos.withColumn("words", F.array_append(words(F.col("title")), ""))
+def _title_words() -> Column:
+    return F.array_distinct(words(F.col("title")))
