@@ -1,13 +1,15 @@
 """The session and the folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import Awkward, write_archive
+from tests.by_hand import answer
 from tests.support import FOREIGN_SETTINGS, large_data_paths, settings
 from trendweir.sources.workspace import Workspace
 
@@ -43,6 +45,12 @@ def space(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path))
 
 
+@pytest.fixture
+def ask(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a query, by name, over the tables given as keyword arguments."""
+    return partial(answer, spark, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_archive(tmp_path_factory.mktemp("awkward"), Awkward(7).tables())

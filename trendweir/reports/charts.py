@@ -38,8 +38,8 @@ def streaks(trending: DataFrame) -> DataFrame:
 def survival(trending: DataFrame) -> DataFrame:
     """The chance that a stay on a chart lasts beyond each number of polls (Kaplan and Meier).
 
-    A stay that still goes on counts for as long as it was seen, but not as ended, so the chance is
-    not understated the way a plain histogram of lengths would.
+    A stay that is still listed at its n-th poll has outlasted n - 1 polls. Whether it outlasts n
+    is not known, so it counts on neither side there.
     """
     lengths = (
         streaks(trending)
@@ -53,7 +53,7 @@ def survival(trending: DataFrame) -> DataFrame:
     stays = F.col("ended") + F.col("ongoing")
     exposed = scale.running(lengths, after={"longer": total(stays)})
     exposed = exposed.withColumn("at_risk", F.col("longer") + stays)
-    lasting = 1 - F.col("ended") / F.col("at_risk")
+    lasting = 1 - F.zeroifnull(F.try_divide("ended", F.col("at_risk") - F.col("ongoing")))
     chained = scale.running(exposed, before={"log_so_far": total(F.log(lasting))})
     chance = (F.exp("log_so_far") * lasting).alias("survival")
     return chained.select("polls", "at_risk", "ended", "ongoing", chance)

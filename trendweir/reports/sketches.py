@@ -14,8 +14,8 @@ from trendweir.sources.files import read_parquet, write_partitions
 # 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
 REGISTER_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-RANK_ACCURACY = 4_000
+# A KLL sketch of this size takes about 400 KB, and misses a rank by about one part in 5,000.
+QUANTILE_SKETCH_SIZE = 16_000
 
 _SUMMARY = struct(fetch_day=DATE, records=LONG, videos=BinaryType(), authors=BinaryType())
 
@@ -52,7 +52,8 @@ def distinct_estimates(spark: SparkSession, path: str) -> DataFrame:
 def view_quantiles(trending: DataFrame) -> DataFrame:
     """The estimated median and tail of views per category, over all chart records."""
     percents = (50, 90, 99)
-    estimates = F.percentile_approx("views", [p / 100 for p in percents], RANK_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("views", QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit([p / 100 for p in percents]))
     labelled = label_categories(require_columns(trending, ["category", "views"]))
     return labelled.groupBy("category").agg(
         F.count("*").alias("records"),

@@ -6,7 +6,7 @@ WITH stays AS (
     )
     GROUP BY chart_id, video_id, streak
 )
-SELECT *, product(1 - ended / at_risk) OVER (ORDER BY polls) AS survival
+SELECT *, product(1 - ended / greatest(at_risk - ongoing, 1)) OVER (ORDER BY polls) AS survival
 FROM (
     SELECT polls, (sum(count(*)) OVER (ORDER BY polls DESC))::BIGINT AS at_risk,
         count(*) FILTER (NOT is_ongoing) AS ended, count(*) FILTER (is_ongoing) AS ongoing
