@@ -63,7 +63,7 @@ def test_a_refresh_loads_what_was_routed_and_collected(spark, space, archive, ru
         "collect-videos --input {archive}/video_responses.parquet"
         " --searches {archive}/search_responses.parquet {lake} {broker}"
     )
-    run("refresh-warehouse {lake} {warehouse} --run-id today --listings {root}/export")
+    run("refresh-warehouse {lake} {warehouse} --run-id 1 --listings {root}/export --multiline")
     run("replay {broker} {warehouse}")
     run("stream video_state {broker} {warehouse} {checkpoints}")
     for table in ("author_totals", "labelled_trending", "video_engagement_backfill"):
@@ -72,7 +72,7 @@ def test_a_refresh_loads_what_was_routed_and_collected(spark, space, archive, ru
     expected = run_sql(twin_sql(QUERIES["country_prices"]), archive)
     assert_rows(space.warehouse.read("country_prices"), expected)
 
-    run("load-listings --input {root}/export {warehouse} --min-area 1e9 --single-line")
+    run("load-listings --input {root}/export {warehouse} --min-area 1e9 --multiline")
     assert space.warehouse.read("large_listings").isEmpty()
 
 

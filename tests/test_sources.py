@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,13 +12,14 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tests.support import assert_rows, at, frame, plan, rows
+from tests.support import assert_rows, at, frame, plan, rows, settings
 from trendweir.operators.joins import Lookup
 from trendweir.schemas import DOUBLE, TEXT, all_text, struct
 from trendweir.sources import files, filesystem, scratch, topics
 from trendweir.sources.archive import deliveries, read_spread, stream_table
 from trendweir.sources.lake import object_store_options
 from trendweir.sources.tables import BatchTable, KeyedTable, replacing
+from trendweir.sources.timelines import Timeline
 
 
 @pytest.fixture
@@ -124,11 +126,12 @@ def test_an_unfinished_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert rows(table.read()) == [(0, "new"), (1, "old")]
 
 
-def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
+@pytest.mark.parametrize("bucket_bytes", [1500, 2**20])
+def test_a_keyed_table_follows_a_dictionary_across_merges(spark, tmp_path, bucket_bytes):
     random, expected = Random(6), {}
-    table = KeyedTable(spark, str(tmp_path), ["k"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["k"], bucket_bytes)
     keys = ["a", "b", "c", "d", "", None]
-    for step in range(6):
+    for step in range(8):
         removed, written = random.sample(keys, 2), dict.fromkeys(random.sample(keys, 3), step)
         changes = replacing(
             frame(spark, "k string", [(key,) for key in removed]),
@@ -138,11 +141,63 @@ def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
         assert not table.upsert(changes, "step 0")
         expected = {key: x for key, x in expected.items() if key not in removed} | written
         assert_rows(table.read(), expected.items())
-    assert len(list(tmp_path.glob("*snapshot*"))) == 2
+    assert len(table.newest()["parts"]) < 6
     some = Lookup(frame(spark, "k string", [("a",), (None,)]), ["k"])
     assert_rows(table.read(only=some), [row for row in expected.items() if row[0] in ("a", None)])
 
 
+def test_a_small_batch_reads_only_its_buckets_and_rewrites_nothing_large(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_bytes=40_000)
+    table.upsert(spark.range(20_000).withColumn("x", F.xxhash64("id")), "large")
+    large_files = set(table.read().inputFiles())
+    for step in range(5):
+        table.upsert(frame(spark, "id long, x long", [(7, step)]), f"small {step}")
+    found = table.read(only=Lookup(frame(spark, "id long", [(7,)]), ["id"]))
+    assert rows(found) == [(7, 4)]
+    assert large_files <= set(table.read().inputFiles())
+    assert (len(large_files), len(large_files & set(found.inputFiles()))) == (8, 1)
+
+
+def test_a_small_batch_reads_only_the_days_around_it(spark, tmp_path):
+    table = Timeline(spark, str(tmp_path), "time")
+    for name, days in {"old": range(9), "new": [4], "newer": [5]}.items():
+        table.append(frame(spark, "time timestamp", [(at(days=day),) for day in days]), name)
+    nearby = table.around("new", days_before=1, days_after=2)
+    assert_rows(nearby, [(at(days=day),) for day in (3, 4, 4, 5, 6)])
+    assert len(nearby.inputFiles()) == 5
+
+
+def test_an_append_costs_the_same_however_long_the_history(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+
+    def names_listed(batch):
+        listed, names = [], filesystem.names
+        with patch.object(filesystem, "names", lambda *at: listed.extend(names(*at)) or names(*at)):
+            with patch.object(filesystem, "resolve", wraps=filesystem.resolve) as operations:
+                table.append(spark.range(1), batch)
+        return len(listed), operations.call_count
+
+    table.append(spark.range(1), "first")
+    early = names_listed("early")
+    for number in range(100):
+        table.propose(f"filler {number}")
+        table.commit()
+    assert names_listed("late") == early
+
+
+def test_an_interrupted_move_is_finished_with_the_same_files(spark, tmp_path):
+    for path in ("from/day=1/b", "from/day=2/c", "to/day=1/a"):
+        filesystem.touch(spark, f"{tmp_path}/{path}")
+    filesystem.move(spark, f"{tmp_path}/from", f"{tmp_path}/to")
+    found = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*/[abc]"))
+    assert found == ["to/day=1/a", "to/day=1/b", "to/day=2/c"]
+
+
+def test_a_lookup_of_many_rows_in_few_bytes_is_not_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert not Lookup(spark.range(50_000).select(F.lit(1).alias("key")), ["key"]).is_small
+
+
 def test_a_folder_topic_numbers_its_messages_and_takes_a_batch_once(spark, space):
     records = frame(spark, "id int, title string", [(1, 'é\n"'), (2, None)])
     for topic, batch in (("videos", "a"), ("other", "b"), ("videos", "c"), ("videos", "a")):

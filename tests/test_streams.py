@@ -1,18 +1,17 @@
 """Streams give the same tables whatever the arrival order, batch boundaries and failures."""
 
 import json
-from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_rows, at, rows, run_sql, settings
-from trendweir.drills import Fault, UnreliableWarehouse
+from tests.support import arrow_table, assert_rows, at, frame, rows, run_sql, settings
+from trendweir.drills import Fault, Outage, UnreliableWarehouse
 from trendweir.schemas import MESSAGE
-from trendweir.session import DEFAULTS
 from trendweir.sources.archive import stream_table
+from trendweir.sources.tables import BatchTable
 from trendweir.sql_twins import twin_sql
 from trendweir.streaming import aggregates, enrichment, loads, queries, spells
 from trendweir.streaming.jobs import AppendJob
@@ -93,16 +92,15 @@ def test_each_message_is_accepted_or_rejected_exactly_once(spark, space, awkward
     assert rejected == {row[0]: row[3] for row in rows(messages) if row[0] not in accepted_ids}
 
 
-def test_a_late_message_corrects_and_then_withdraws_an_alert(spark, space):
+def test_a_late_message_corrects_and_then_withdraws_an_alert(space):
     inbox = Inbox(space, aggregates.VIEW_MILESTONES, [VIDEOS])
-    with settings(spark, DEFAULTS):
-        inbox.send(VIDEOS, 1, views="500")
-        inbox.send(VIDEOS, 5, views="20000")
-        assert_rows(inbox.run(), [("v", 1000, at(5), 20000), ("v", 10000, at(5), 20000)])
-        inbox.send(VIDEOS, 3, views=1000)
-        assert_rows(inbox.run(), [("v", 1000, at(3), 1000), ("v", 10000, at(5), 20000)])
-        inbox.send(VIDEOS, 0, views="2000")
-        assert_rows(inbox.run(), [("v", 10000, at(5), 20000)])
+    inbox.send(VIDEOS, 1, views="500")
+    inbox.send(VIDEOS, 5, views="20000")
+    assert_rows(inbox.run(), [("v", 1000, at(5), 20000), ("v", 10000, at(5), 20000)])
+    inbox.send(VIDEOS, 3, views=1000)
+    assert_rows(inbox.run(), [("v", 1000, at(3), 1000), ("v", 10000, at(5), 20000)])
+    inbox.send(VIDEOS, 0, views="2000")
+    assert_rows(inbox.run(), [("v", 10000, at(5), 20000)])
 
 
 def test_a_late_message_joins_two_spells(space):
@@ -155,12 +153,42 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(space):
     assert rows(inbox.run()) == [("v", "t", "a", 0, 5, 0, None)] * 2
 
 
-def test_a_small_job_keeps_fewer_state_stores_and_leaves_the_session_as_it_was(spark, space):
-    inbox = Inbox(space, replace(aggregates.AUTHOR_TOTALS, max_partitions=3), [VIDEOS])
+def test_state_is_kept_in_rocksdb_and_the_session_stays_as_it_was(spark, space):
+    before = spark.conf.getAll
+    inbox = Inbox(space, aggregates.AUTHOR_TOTALS, [VIDEOS])
     inbox.send(VIDEOS, 0, title="t", author="a", views=1, likes=2, comments=3)
     assert_rows(inbox.run(), [("a", 1, 1, 2.0, 3, at(0))])
-    assert len(list(Path(space.checkpoints).glob("*/state/0/[0-9]*"))) == 3
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert len(list(Path(space.checkpoints).glob("*/state/0/*/1.changelog"))) == 8
+    assert spark.conf.getAll == before
+
+
+def test_a_state_store_that_the_session_chose_is_respected(spark, space):
+    provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    inbox = Inbox(space, aggregates.AUTHOR_TOTALS, [VIDEOS])
+    inbox.send(VIDEOS, 0, title="t", author="a", views=1, likes=2, comments=3)
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        inbox.run()
+    assert list(Path(space.checkpoints).glob("*/state/0/*/1.delta"))
+
+
+@pytest.mark.parametrize("step", ["propose", "commit"])
+def test_a_consumer_gets_an_interrupted_publish_once(spark, space, monkeypatch, step):
+    def stop(*_, **__):
+        raise Outage("after the files were written")
+
+    def consumed():
+        consumer = AppendJob("consumed", lambda messages: messages.select("value"))
+        consumer.run(space.broker.read_topic("videos"), space.warehouse, space.checkpoints)
+        return rows(consumer.result(space.warehouse))
+
+    messages = frame(spark, "topic string, key string, value string", [("videos", "k", "v")])
+    with monkeypatch.context() as patched, pytest.raises(Outage):
+        patched.setattr(BatchTable, step, stop)
+        space.broker.publish(messages, "only")
+    assert len(consumed()) == (step == "commit")
+    space.broker.publish(messages, "only")
+    assert consumed() == [(b"v",)]
+    assert space.broker.replay_topic("videos").count() == 1
 
 
 def test_a_checkpoint_inside_another_is_refused(space):

@@ -7,9 +7,11 @@ import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, frame, rows, run_sql
+from trendweir.drills import failing_midway
 from trendweir.plans import listings, queries
 from trendweir.sources import jdbc
 from trendweir.sources.archive import read_table, stream_table
@@ -40,6 +42,13 @@ def test_replacing_changes_rows_and_columns(spark, warehouse):
     assert rows(warehouse.read("things")) == [(1, "é😀\n'"), (2, None)]
 
 
+def test_a_replace_that_fails_midway_leaves_the_previous_rows(spark, warehouse):
+    warehouse.replace("things", frame(spark, SCHEMA, [(1, "old")]))
+    with pytest.raises(PySparkException, match="Outage"):
+        warehouse.replace("things", failing_midway(frame(spark, SCHEMA, [(2, "new")])))
+    assert rows(warehouse.read("things")) == [(1, "old")]
+
+
 def test_a_batch_is_appended_once_per_table(spark, warehouse):
     batch = frame(spark, SCHEMA, [(1, "a"), (1, "a")])
     assert [warehouse.append("things", batch, name) for name in "aba"] == [True, True, False]
@@ -97,7 +106,7 @@ def test_jobs_that_scan_their_tables_refuse_a_database(database):
 def test_the_property_job_loads_a_database(spark, data_dir, space, database):
     archive = data_dir / "sf0.001"
     write_csv(read_table(spark, str(archive), "listings_raw"), space.export)
-    listings.load_listings(spark, space.export, database)
+    listings.load_listings(spark, space.export, database, multiline=True)
     for table, query in (
         (listings.LARGE_LISTINGS, queries.large_listings_load),
         (listings.COUNTRY_PRICES, queries.country_prices_load),

@@ -9,7 +9,7 @@ from pathlib import Path
 
 from trendweir import commands
 from trendweir.catalog import QUERIES
-from trendweir.plans import feeds, listings, refresh
+from trendweir.plans import feeds, listings, refresh, saved_responses
 from trendweir.session import build_session
 from trendweir.sources.lake import RAW_SCHEMAS, Lake, object_store_options
 
@@ -58,21 +58,34 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=commands.FEED_JOBS)
     command.add_argument("--stages", nargs="+", choices=feeds.STAGES, default=feeds.STAGES)
 
-    command = add(commands.load_listings, "input", "warehouse")
-    command.add_argument("--min-area", type=float, default=listings.MIN_AREA)
-    command.add_argument(
-        "--single-line", action="store_true", help="no value holds a line break, so split files"
-    )
+    loader = add(commands.load_listings, "input", "warehouse")
+    validator = add(commands.load_faulty_export, "input", "warehouse")
+    validator.add_argument("--quarantine", required=True, help="the table for broken lines")
+    for command in (loader, validator):
+        command.add_argument("--min-area", type=float, default=listings.MIN_AREA)
+
+    refresher = add(commands.refresh_warehouse, "lake", "warehouse")
+    refresher.add_argument("--run-id", required=True, help="reuse it to continue a failed run")
+    refresher.add_argument("--jobs", nargs="+", choices=refresh.JOBS, default=refresh.JOBS)
+    refresher.add_argument("--listings", help="the property CSV export")
+    for command in (loader, refresher):
+        command.add_argument(
+            "--multiline", action="store_true", help="values hold line breaks, so split no file"
+        )
+    add(commands.refresh_dashboard, "warehouse")
 
-    command = add(commands.refresh_warehouse, "lake", "warehouse")
-    command.add_argument("--run-id", required=True, help="reuse it to continue a failed run")
-    command.add_argument("--jobs", nargs="+", choices=refresh.JOBS, default=refresh.JOBS)
-    command.add_argument("--listings", help="the property CSV export")
+    collector = add(commands.collect_videos, "input", "lake", "broker")
+    collector.add_argument("--searches", required=True, help="the stored search responses")
+    for command in (
+        collector,
+        add(commands.collect_trending, "input", "lake", "broker"),
+        add(commands.collect_posts, "input", "lake"),
+    ):
+        command.add_argument("--json", action="store_true", help="read saved JSON, not Parquet")
 
-    command = add(commands.collect_videos, "input", "lake", "broker")
-    command.add_argument("--searches", required=True, help="the stored search responses")
-    add(commands.collect_trending, "input", "lake", "broker")
-    add(commands.collect_posts, "input", "lake")
+    command = add(commands.report_responses, "lake", "warehouse")
+    for kind in saved_responses.RESPONSE_SCHEMAS:
+        command.add_argument(f"--{kind}", required=True, help="a folder of saved JSON responses")
 
     converter = add(commands.convert_trending_files, "input", "lake")
     converter.add_argument("--format", default="parquet")
@@ -110,7 +123,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("table", choices=commands.MAINTAINED_TABLES)
     command.add_argument("--delivery", required=True, help="a name that is applied only once")
 
-    command = add(commands.query, "archive")
+    command = add(commands.query)
+    source = command.add_mutually_exclusive_group(required=True)
+    for option in ("archive", "lake"):
+        source.add_argument(f"--{option}", **_SHARED_OPTIONS[option])
     command.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     command.add_argument("--warehouse", help="replace the table NAME there instead of showing rows")
     command.add_argument("--model-path", help="where a query that trains a model saves it")

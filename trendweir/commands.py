@@ -15,14 +15,17 @@ from trendweir.plans import (
     collection,
     collector_files,
     compaction,
+    dashboard,
     feeds,
     listing_import,
     listings,
     refresh,
+    saved_responses,
 )
+from trendweir.plans.saved_responses import RESPONSE_SCHEMAS, SEARCHES
 from trendweir.sources import archive
 from trendweir.sources.files import convert_records, read_json, read_parquet
-from trendweir.sources.lake import RAW_SCHEMAS, RECORD_SCHEMAS, TRENDING, VIDEOS
+from trendweir.sources.lake import POSTS, RAW_SCHEMAS, RECORD_SCHEMAS, TRENDING, VIDEOS
 from trendweir.sources.topics import Broker, open_broker
 from trendweir.sources.warehouse import Warehouse, open_warehouse, require_folder
 from trendweir.streaming import aggregates, enrichment, loads, spells
@@ -67,35 +70,57 @@ def batch(spark: SparkSession, options: Namespace) -> None:
 
 def load_listings(spark: SparkSession, options: Namespace) -> None:
     """Load the large listings and their mean prices per country from a CSV export."""
-    warehouse, multiline = _warehouse(spark, options), not options.single_line
-    listings.load_listings(spark, options.input, warehouse, options.min_area, multiline)
+    warehouse = _warehouse(spark, options)
+    listings.load_listings(spark, options.input, warehouse, options.min_area, options.multiline)
+
+
+def load_faulty_export(spark: SparkSession, options: Namespace) -> None:
+    """Quarantine the broken lines of a CSV export, load the rest, and account for every line."""
+    warehouse = _warehouse(spark, options)
+    account = listing_import.load_faulty_export(
+        spark, options.input, options.quarantine, warehouse, options.min_area
+    )
+    warehouse.replace(listing_import.EXPORT_ACCOUNT, account)
+
+
+def refresh_dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the dashboard's charts from the tables that the warehouse holds."""
+    dashboard.refresh_dashboard(_warehouse(spark, options))
+
+
+def report_responses(spark: SparkSession, options: Namespace) -> None:
+    """Land saved JSON responses of all four kinds, and replace the report on search terms."""
+    folders = {kind: getattr(options, kind) for kind in RESPONSE_SCHEMAS}
+    saved_responses.report_from_responses(spark, folders, options.lake, _warehouse(spark, options))
 
 
 def refresh_warehouse(spark: SparkSession, options: Namespace) -> None:
     """Run any or all of the three batch jobs, with a retry and a restart point per stage."""
     if refresh.LISTINGS in options.jobs and not options.listings:
         raise ValueError("the listings job needs --listings")
-    jobs = refresh.warehouse_jobs(spark, options.lake, options.listings, _warehouse(spark, options))
+    jobs = refresh.warehouse_jobs(
+        spark, options.lake, options.listings, _warehouse(spark, options), options.multiline
+    )
     chosen = {name: jobs[name] for name in options.jobs}
     refresh.refresh(spark, chosen, options.lake, options.run_id)
 
 
 def collect_videos(spark: SparkSession, options: Namespace) -> None:
     """Deliver the stored details of search hits to lake and topic."""
-    searches = read_parquet(spark, options.searches, schemas.SEARCH_RESPONSES)
-    details = read_parquet(spark, options.input, schemas.VIDEO_RESPONSES)
+    searches = _responses(spark, options, options.searches, SEARCHES)
+    details = _responses(spark, options, options.input, VIDEOS)
     collection.deliver_search_videos(searches, details, options.lake, _broker(spark, options))
 
 
 def collect_trending(spark: SparkSession, options: Namespace) -> None:
     """Deliver stored chart responses to lake and topic."""
-    responses = read_parquet(spark, options.input, schemas.TRENDING_RESPONSES)
+    responses = _responses(spark, options, options.input, TRENDING)
     collection.deliver_trending_videos(responses, options.lake, _broker(spark, options))
 
 
 def collect_posts(spark: SparkSession, options: Namespace) -> None:
     """Deliver stored post responses to the lake."""
-    responses = read_parquet(spark, options.input, schemas.POST_RESPONSES)
+    responses = _responses(spark, options, options.input, POSTS)
     collection.deliver_posts(responses, options.lake)
 
 
@@ -175,12 +200,12 @@ def apply(spark: SparkSession, options: Namespace) -> None:
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a report, audit, model, backfill or drill over an archive."""
+    """Run a report, audit, model, backfill or drill over an archive or a compacted lake."""
     function = QUERIES[options.name]
     extra = {"model_path": options.model_path} if options.model_path else {}
     if extra and "model_path" not in inspect.signature(function).parameters:
         raise ValueError(f"{options.name} saves no model")
-    result = function(spark, options.archive, **extra)
+    result = function(spark, options.archive or options.lake.archive, **extra)
     if options.warehouse:
         _warehouse(spark, options).replace(options.name, result)
     else:
@@ -195,6 +220,12 @@ def _broker(spark: SparkSession, options: Namespace) -> Broker:
     return open_broker(spark, options.broker, options.credentials.get("kafka"))
 
 
+def _responses(spark: SparkSession, options: Namespace, path: str, kind: str) -> DataFrame:
+    if options.json:
+        return saved_responses.import_responses(spark, path, kind, options.lake)
+    return read_parquet(spark, path, RESPONSE_SCHEMAS[kind])
+
+
 def _files(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.drop_folder:
         return collector_files.read_collector_files(spark, options.input)

@@ -10,21 +10,22 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from enum import Enum, auto
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendweir.plans import refresh
-from trendweir.plans.feeds import TRENDING_JOB, VIDEO_JOB
+from trendweir.plans import collection, compaction, refresh
+from trendweir.plans.collector_files import route_files
+from trendweir.plans.feeds import TRENDING_JOB
 from trendweir.sources.archive import deliveries, read_spread, read_table, stream_table
-from trendweir.sources.files import land_raw, write_csv
-from trendweir.sources.lake import TRENDING, VIDEOS
+from trendweir.sources.lake import RECORD_SCHEMAS, TRENDING, VIDEOS
+from trendweir.sources.topics import FolderBroker
 from trendweir.sources.warehouse import FolderWarehouse
 from trendweir.sources.workspace import Workspace
-from trendweir.streaming.jobs import StreamJob
+from trendweir.streaming.jobs import AppendJob, StreamJob
 from trendweir.streaming.loads import ENGAGEMENT_LOAD, TRENDING_LOAD
 
 log = logging.getLogger(__name__)
@@ -38,9 +39,17 @@ class Fault(Enum):
     """When a write fails."""
 
     BEFORE_WRITE = auto()
+    MID_WRITE = auto()
     AFTER_WRITE = auto()
 
 
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """The rows, followed by a task that fails while they are being written."""
+    failure = F.raise_error(f"{Outage.__name__}: drill: the write breaks off")
+    last = rows.sparkSession.range(1, numPartitions=1).where(failure.isNull())
+    return rows.union(last.select(*(F.lit(None).cast(field.dataType) for field in rows.schema)))
+
+
 class UnreliableWarehouse(FolderWarehouse):
     """A warehouse whose first write to one table fails."""
 
@@ -49,37 +58,40 @@ class UnreliableWarehouse(FolderWarehouse):
         self._pending = {table: fault}
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        with self._at_risk(table):
-            super().replace(table, rows)
+        with self._at_risk(table, rows) as written:
+            super().replace(table, written)
 
     def append(self, table: str, rows: DataFrame, batch: str) -> bool:
-        with self._at_risk(table):
-            return super().append(table, rows, batch)
+        with self._at_risk(table, rows) as written:
+            return super().append(table, written, batch)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], batch: str) -> bool:
-        with self._at_risk(table):
-            return super().upsert(table, rows, keys, batch)
+        with self._at_risk(table, rows) as written:
+            return super().upsert(table, written, keys, batch)
 
     @contextmanager
-    def _at_risk(self, table: str) -> Iterator[None]:
+    def _at_risk(self, table: str, rows: DataFrame) -> Iterator[DataFrame]:
         fault = self._pending.pop(table, None)
         if fault is Fault.BEFORE_WRITE:
             raise Outage(f"drill: {table} cannot be written")
-        yield
+        yield failing_midway(rows) if fault is Fault.MID_WRITE else rows
         if fault is Fault.AFTER_WRITE:
             raise Outage(f"drill: the write to {table} is not acknowledged")
 
 
+class InterruptedBroker(FolderBroker):
+    """A broker on which every publish breaks off midway."""
+
+    def publish(self, messages: DataFrame, batch: str) -> None:
+        super().publish(failing_midway(messages), batch)
+
+
 def warehouse_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """Run the three batch jobs with one load failing once, and count each table's rows."""
     space = Workspace.scratch(spark)
-    for job, table in ((VIDEO_JOB, "videos_raw"), (TRENDING_JOB, "trending_raw")):
-        records = read_spread(spark, archive, table).select(*job.schema.names)
-        land_raw(records, space.lake.raw(job.feed), "archive")
-    write_csv(read_spread(spark, archive, "listings_raw"), space.export)
-
-    warehouse = UnreliableWarehouse(space.warehouse, TRENDING_JOB.table, Fault.BEFORE_WRITE)
-    jobs = refresh.warehouse_jobs(spark, space.lake, space.export, warehouse)
+    refresh.restore_inputs(archive, space)
+    warehouse = UnreliableWarehouse(space.warehouse, TRENDING_JOB.table, Fault.MID_WRITE)
+    jobs = refresh.warehouse_jobs(spark, space.lake, space.export, warehouse, multiline=True)
     refresh.refresh(spark, jobs, space.lake, run_id="drill")
 
     counts = (
@@ -89,6 +101,38 @@ def warehouse_refresh(spark: SparkSession, archive: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def shared_lake_audit(spark: SparkSession, archive: str) -> DataFrame:
+    """Route, collect, compact and republish on one lake, and account for each day's records.
+
+    The first publish of the videos breaks off, and their consumer runs before it is retried.
+    """
+    space = Workspace.scratch(spark)
+    lake, table = space.lake, partial(read_spread, spark, archive)
+    route_files(table("collector_files"), lake, broker=None, feeds=list(RECORD_SCHEMAS))
+    collection.deliver_search_videos(table("search_responses"), table("video_responses"), lake)
+    collection.deliver_trending_videos(table("trending_responses"), lake)
+    collection.deliver_posts(table("post_responses"), lake)
+
+    def received(feed: str) -> DataFrame:
+        compaction.compact(spark, lake, feed)
+        records = compaction.compacted_records(spark, lake, feed)
+        publish = partial(collection.publish_feed, records, feed, RECORD_SCHEMAS[feed], batch=feed)
+        consumer = AppendJob(feed, lambda messages: messages.select("key"))
+
+        def consume() -> None:
+            consumer.run(space.broker.read_topic(feed), space.warehouse, space.checkpoints)
+
+        if feed == VIDEOS:
+            _expect_outage(partial(publish, InterruptedBroker(spark, space.broker.messages.path)))
+            consume()
+        publish(space.broker)
+        consume()
+        return consumer.result(space.warehouse).withColumn("feed", F.lit(feed))
+
+    messages = reduce(DataFrame.unionByName, map(received, RECORD_SCHEMAS))
+    return compaction.lake_inventory(spark, lake, messages)
+
+
 def stream_restart_audit(spark: SparkSession, archive: str) -> DataFrame:
     """Interrupt both streaming loads in every way, and account for each partition's messages."""
     space = Workspace.scratch(spark)
@@ -122,26 +166,26 @@ def _load_with_interruptions(
     arrive(early)
     run(space.warehouse)
 
-    # The next batch first fails to be written, then is written but not committed.
+    # The next batch is first not written, then in part, then in full but not committed.
     arrive(late)
     for fault in Fault:
-        _expect_outage(run, UnreliableWarehouse(space.warehouse, job.table, fault))
+        _expect_outage(partial(run, UnreliableWarehouse(space.warehouse, job.table, fault)))
 
     # One restart replays that batch, and one more finds nothing new.
     run(space.warehouse)
     run(space.warehouse)
 
 
-def _expect_outage(run: Callable[[FolderWarehouse], None], warehouse: FolderWarehouse) -> None:
+def _expect_outage(run: Callable[[], None]) -> None:
     try:
-        run(warehouse)
-    except StreamingQueryException as error:
-        # The sink's own exception comes back from the JVM as text only.
+        run()
+    except PySparkException as error:
+        # The drill's own exception comes back from the JVM as text only.
         if not (cause := re.search(f"{Outage.__name__}: (.*)", str(error))):
             raise
-        log.warning("the stream stopped and is restarted (%s)", cause[1])
+        log.warning("the job stopped and is restarted (%s)", cause[1])
     else:
-        log.warning("the stream had no batch to write, so the drill's failure did not occur")
+        log.warning("the job had nothing to write, so the drill's failure did not occur")
 
 
 def _account(topic: str, messages: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ class AuthorTotals(MaintainedTable):
         self.totals = warehouse.keyed("current_author_totals", ["author"])
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
-        if delivery not in self.shares.batches():
+        if not self.shares.has(delivery):
             self.shares.upsert(self._newer_shares(rows), delivery)
-        for name in self.shares.batches()[len(self.totals.batches()) :]:
+        for name in self.shares.batches(self.totals.batch_count()):
             totals = merged_with(self.totals, _signed_shares(self.shares.changes(name)), _sums())
             self.totals.upsert(totals.withColumn(DELETED, F.col("videos") == 0), name)
 
@@ -48,7 +48,7 @@ class AuthorTotals(MaintainedTable):
         fetches = with_valid_counters(require_columns(rows, ["video_id", "author"]))
         share = F.max(F.struct(*FETCH_ORDER, "author", *COUNTERS)).alias("share")
         offered = fetches.groupBy("video_id").agg(share)
-        if not self.shares.batches():
+        if not self.shares.batch_count():
             return offered.withColumn("displaced", F.when(F.lit(False), F.col("share")))
         new = Lookup(offered, ["video_id"])
         stored = self.shares.read(only=new).select("video_id", F.col("share").alias("displaced"))

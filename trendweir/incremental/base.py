@@ -34,7 +34,7 @@ def merged_with(table: KeyedTable, rows: DataFrame, state: Mapping[str, Fold]) -
     new = rows.groupBy(*table.keys).agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in state.items())
     )
-    if not table.batches():
+    if not table.batch_count():
         return new
     touched = Lookup(new, table.keys)
     stored = table.read(only=touched).select(*table.keys, F.struct(*state).alias("_stored"))

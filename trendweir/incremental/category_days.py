@@ -1,7 +1,5 @@
 """Each category's daily share of the charts, corrected when late batches land."""
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from trendweir.incremental.base import MaintainedTable
 from trendweir.operators.rows import require_columns
 from trendweir.plans.feeds import label_categories
 from trendweir.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct
-from trendweir.sources import filesystem
+from trendweir.sources.batch_log import BatchLog
 from trendweir.sources.files import read_parquet, write_partitions
 from trendweir.sources.tables import BatchTable
 from trendweir.sources.warehouse import FolderWarehouse
@@ -34,23 +32,23 @@ class CategoryDays(MaintainedTable):
         self.spark = warehouse.spark
         self.path = f"{warehouse.path}/category_days"
         self.entries = BatchTable(self.spark, f"{self.path}_entries", _ENTRY, ["fetch_day"])
+        self.summarised = BatchLog(self.spark, f"{self.entries.path}/_summarised")
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
         labelled = label_categories(require_columns(rows, ["category"]))
         dated = labelled.withColumn("fetch_day", utc_day(F.col("fetched_at")))
         self.entries.append(dated.select(*_ENTRY.names), delivery)
-        for name in self.entries.batches():
-            receipt = f"{self.entries.path}/_summarised/{quote(name, safe='')}"
-            if not filesystem.exists(self.spark, receipt):
-                self._replace_days_of(name)
-                filesystem.touch(self.spark, receipt)
+        for name in self.entries.batches(self.summarised.batch_count()):
+            self._replace_days_of(name)
+            self.summarised.propose(name)
+            self.summarised.commit()
 
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.path, _SUMMARY).select(*_SUMMARY.names)
 
     def _replace_days_of(self, delivery: str) -> None:
         days = self.entries.read([delivery]).agg(F.collect_set("fetch_day")).first()[0]
-        touched = self.entries.read().where(F.col("fetch_day").isin(days))
+        touched = self.entries.read_partitions(set(map(str, days)).__contains__)
         write_partitions(daily_shares(touched), self.path, ["fetch_day"])
 
 

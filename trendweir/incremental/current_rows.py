@@ -25,7 +25,7 @@ class CurrentVideos(MaintainedTable):
         self.videos = warehouse.keyed("current_videos", ["video_id"])
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
-        if delivery in self.videos.batches():
+        if self.videos.has(delivery):
             return
         state = {
             **{name: _newest_known(name) for name in _VIDEO_FIELDS},
@@ -48,7 +48,7 @@ class CurrentAdverts(MaintainedTable):
         self.set_aside = warehouse.appended("listings_without_url")
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
-        if delivery in self.adverts.batches():
+        if self.adverts.has(delivery):
             return
         self.set_aside.append(rows.where(F.col("url").isNull()), delivery)
         is_usable = is_positive_finite(F.col("price_in_usd"))

@@ -26,13 +26,13 @@ class TitleHistory(MaintainedTable):
     """
 
     def __init__(self, warehouse: FolderWarehouse) -> None:
-        self.sightings = warehouse.appended("title_sightings")
+        self.sightings = warehouse.timeline("title_sightings", "fetched_at")
         self.versions = warehouse.keyed("title_history", _VERSION_KEY)
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
         titled = require_columns(rows, ["video_id", "title"])
         self.sightings.append(titled.select("video_id", *FETCH_ORDER, "title"), delivery)
-        for name in self.sightings.batches()[len(self.versions.batches()) :]:
+        for name in self.sightings.batches(self.versions.batch_count()):
             self.versions.upsert(self._revised_versions(name), name)
 
     def read(self) -> DataFrame:
@@ -40,20 +40,20 @@ class TitleHistory(MaintainedTable):
 
     def _revised_versions(self, delivery: str) -> DataFrame:
         new = self.sightings.read([delivery])
-        if not (merged := self.versions.batches()):
+        if not self.versions.batch_count():
             return title_versions(new)
 
         videos = Lookup(new.select("video_id").distinct(), ["video_id"])
         since = earliest_time(new, "fetched_at")
-        overlapping = self.sightings.read(merged).where(F.col("fetched_at") >= since)
-        replayed = videos.attach_to(overlapping.distinct(), "left_semi")
+        recent = self.sightings.around(delivery, days_before=0).where(F.col("fetched_at") >= since)
+        replayed = videos.attach_to(recent.distinct(), "left_semi")
 
         old = self.versions.read(only=videos)
         settled = old.where(F.col("valid_from") < since).select(
             "video_id", F.col("valid_from").alias("fetched_at"), "title"
         )
         context = materialize(replayed.unionByName(settled, allowMissingColumns=True))
-        return replacing(old.select(*_VERSION_KEY), title_versions(new.unionByName(context)))
+        return replacing(old.select(*_VERSION_KEY), title_versions(context))
 
 
 def title_versions(sightings: DataFrame) -> DataFrame:

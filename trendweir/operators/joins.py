@@ -21,7 +21,8 @@ class Lookup:
     """A table with at most one row per key, written out so that its true size is known.
 
     It is broadcast if it fits `spark.sql.autoBroadcastJoinThreshold`, which spares the other side
-    its shuffle. Beyond that size it is joined with salted keys.
+    its shuffle. Parquet can hold many rows in few bytes, so its values must fit at eight bytes
+    each as well. Beyond that size it is joined with salted keys.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -29,7 +30,11 @@ class Lookup:
         path = scratch_folder(spark, "lookup")
         self.keys = list(keys)
         self.table = materialize(table, path)
-        self.is_small = filesystem.usage(spark, path).size <= _broadcast_limit(spark)
+        limit = _broadcast_limit(spark)
+        self.is_small = (
+            filesystem.usage(spark, path).size <= limit
+            and 8 * len(table.columns) * self.table.count() <= limit
+        )
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join rows to this table. `how` is left, inner, left_semi or left_anti."""

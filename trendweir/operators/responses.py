@@ -4,6 +4,8 @@ A record's `slot` is its position in its list, from 1. Null elements give no rec
 position, and the response's other columns are carried along.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +41,13 @@ def search_ids(searches: DataFrame) -> DataFrame:
     return first.drop("items").withColumnRenamed("slot", "first_slot")
 
 
-def details_for(details: DataFrame, hits: DataFrame) -> DataFrame:
-    """Keep the detail records of the videos that their own search returned."""
+def details_for(details: DataFrame, hits: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Keep the detail records of the videos that their own search returned.
+
+    `carry` names columns of the hits to add. There is one hit per search and video.
+    """
     keys = ["run_id", "video_id"]
-    return attach(details, hits.select(*keys), keys, "left_semi")
+    return attach(details, hits.select(*keys, *carry), keys, "inner" if carry else "left_semi")
 
 
 def flatten_videos(responses: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The collection jobs: flatten stored API responses and deliver the records to lake and topic.
 
-Each response becomes one batch of the lake, with its `response_id` as `batch_id`. A response is
-delivered once, so a job can be retried, or pointed at a table of responses that keeps growing.
+Each response becomes one batch of the lake, with its `response_id` as `batch_id`, filed under the
+time of its fetch. A response is delivered once, so a job can be retried, or pointed at a table of
+responses that keeps growing. Without a broker, nothing is published.
 """
 
 from collections.abc import Callable
@@ -20,16 +21,13 @@ from trendweir.operators.responses import (
 from trendweir.operators.rows import rename_columns
 from trendweir.plans.ledger import deliver_once
 from trendweir.schemas import POST_RECORD, TRENDING_RECORD, VIDEO_RECORD
-from trendweir.sources.lake import POSTS, TRENDING, VIDEOS, Lake
+from trendweir.sources.lake import POSTS, RECORD_KEY, RESPONSE, TRENDING, VIDEOS, Lake
 from trendweir.sources.scratch import cached
 from trendweir.sources.topics import Broker, publish_records
 
-# A message's key says which record of the lake it carries.
-MESSAGE_KEY = ("batch_id", "slot")
-
 
 def deliver_search_videos(
-    searches: DataFrame, details: DataFrame, lake: Lake, broker: Broker
+    searches: DataFrame, details: DataFrame, lake: Lake, broker: Broker | None = None
 ) -> None:
     """Deliver the details of the videos that each search returned.
 
@@ -37,26 +35,30 @@ def deliver_search_videos(
     """
 
     def flatten(responses: DataFrame) -> DataFrame:
-        return details_for(flatten_videos(responses), search_ids(searches))
+        return details_for(flatten_videos(responses), search_ids(searches), ["search_term"])
 
     _deliver(details, flatten, VIDEOS, VIDEO_RECORD, lake, broker)
 
 
-def deliver_trending_videos(responses: DataFrame, lake: Lake, broker: Broker) -> None:
+def deliver_trending_videos(responses: DataFrame, lake: Lake, broker: Broker | None = None) -> None:
     """Deliver the entries of stored charts."""
     _deliver(responses, flatten_trending, TRENDING, TRENDING_RECORD, lake, broker)
 
 
 def deliver_posts(responses: DataFrame, lake: Lake, broker: Broker | None = None) -> None:
-    """Deliver the posts of stored searches. No stream reads them, so the topic is optional."""
+    """Deliver the posts of stored searches."""
     _deliver(responses, flatten_posts, POSTS, POST_RECORD, lake, broker)
 
 
 def publish_feed(
     records: DataFrame, feed: str, payload: StructType, broker: Broker, batch: str
 ) -> None:
-    """Publish lake records to their feed's topic, one message each, such as to refill it."""
-    publish_records(records.select(*MESSAGE_KEY, *payload.names), broker, feed, batch, MESSAGE_KEY)
+    """Publish lake records to their feed's topic, one message each, such as to refill it.
+
+    A message's key holds those columns of `RECORD_KEY` that the records have.
+    """
+    key = [name for name in RECORD_KEY if name in records.columns]
+    publish_records(records.select(*key, *payload.names), broker, feed, batch, key)
 
 
 def _deliver(
@@ -68,8 +70,10 @@ def _deliver(
     broker: Broker | None,
 ) -> None:
     def deliver(new_responses: DataFrame, batch: str) -> None:
-        with cached(rename_columns(flatten(new_responses), {"response_id": "batch_id"})) as records:
-            lake.land(records.withColumn("landed_at", F.current_timestamp()), feed, batch)
+        flat = rename_columns(flatten(new_responses), {"response_id": "batch_id"})
+        landing = {"origin": F.lit(RESPONSE), "landed_at": F.col("fetched_at")}
+        with cached(flat.withColumns(landing)) as records:
+            lake.land(records, feed, batch)
             if broker:
                 publish_feed(records, feed, payload, broker, batch)
 

@@ -4,7 +4,7 @@ A file is good if its body is one complete JSON array. Any other file is quarant
 because the records before a cut cannot be told from a complete answer.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,12 @@ from trendweir.operators.responses import list_items
 from trendweir.operators.rows import expand_struct
 from trendweir.plans.feeds import clean_videos
 from trendweir.plans.ledger import deliver_once
-from trendweir.schemas import POST_RECORD, TRENDING_RECORD, VIDEO_RECORD
-from trendweir.sources.files import replace_files, write_parquet, write_partitions
-from trendweir.sources.lake import POSTS, TRENDING, VIDEOS, Lake
+from trendweir.schemas import POST_RECORD, TEXT, TRENDING_RECORD, VIDEO_RECORD
+from trendweir.sources.files import replace_files, write_parquet
+from trendweir.sources.lake import FILE, POSTS, RECORD_KEY, TRENDING, VIDEOS, Lake
 from trendweir.sources.scratch import cached
 from trendweir.sources.tables import BatchTable
-from trendweir.sources.topics import Broker
+from trendweir.sources.topics import MESSAGE_COLUMNS, Broker
 from trendweir.sources.warehouse import Warehouse
 
 POSTS_TABLE = "posts"
@@ -58,27 +58,35 @@ def file_records(parsed: DataFrame, schema: StructType) -> DataFrame:
     return expand_struct(typed, "record")
 
 
-def route_files(files: DataFrame, lake: Lake, broker: Broker) -> None:
-    """Store each new good file in its feed's raw zone and publish its records to the feed's topic.
+def route_files(
+    files: DataFrame, lake: Lake, broker: Broker | None, feeds: Sequence[str] | None = None
+) -> None:
+    """Land the records of each new good file in its feed's raw zone, and publish them.
 
-    A stored file is one line, so that the zone can be read in splits and is not made of as many
-    small files as there were collector runs.
+    A file becomes one batch of the lake, with its `file_id`, or a hash of it if it is a path, as
+    `batch_id`. If `feeds` are named, the files of any other feed are set aside like bad ones.
     """
     unrouted = BatchTable(files.sparkSession, lake.quarantine(UNROUTED_FILES))
+    is_path = files.schema["file_id"].dataType == TEXT
+    batch_id = F.xxhash64("file_id") if is_path else F.col("file_id")
+    is_expected = F.lit(True) if feeds is None else F.col("feed").isin(*feeds)
 
     def deliver(new_files: DataFrame, batch: str) -> None:
-        with cached(parse_files(new_files)) as parsed:
-            good = parsed.where(F.col("records").isNotNull())
-            line = F.concat(F.lit("["), F.array_join("records", ","), F.lit("]"))
-            stored = good.select(line.alias("line"), "feed", F.lit(batch).alias("batch"))
-            write_partitions(stored, lake.raw_zones, ["feed", "batch"], file_format="text")
-            messages = list_items(good, F.col("records"), "value").select(
-                F.col("feed").alias("topic"),
-                F.to_json(F.struct("file_id", "slot")).alias("key"),
-                "value",
+        with cached(parse_files(new_files.where(is_expected))) as parsed:
+            records = list_items(parsed, F.col("records"), "record").select(
+                "feed",
+                "record",
+                F.lit(FILE).alias("origin"),
+                batch_id.alias("batch_id"),
+                "slot",
+                F.col("landed_at").alias("fetched_at"),
+                "landed_at",
             )
-            broker.publish(messages, batch)
-            unrouted.append(bad_files(parsed), batch)
+            lake.land_json(records, batch)
+            if broker:
+                key = F.to_json(F.struct(*RECORD_KEY))
+                broker.publish(records.select("feed", key, "record").toDF(*MESSAGE_COLUMNS), batch)
+            unrouted.append(bad_files(parsed).unionByName(new_files.where(~is_expected)), batch)
 
     deliver_once(files, "file_id", lake, "route", deliver)
 

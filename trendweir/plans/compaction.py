@@ -2,27 +2,40 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendweir.functions.json_text import parse_record, payload_text
 from trendweir.functions.text import first_match
 from trendweir.functions.times import utc_day
+from trendweir.operators.rows import expand_struct
 from trendweir.schemas import DATE, combined, struct
 from trendweir.sources import filesystem
 from trendweir.sources.files import read_parquet, write_partitions
-from trendweir.sources.lake import RAW_SCHEMAS, Lake
+from trendweir.sources.lake import RAW_SCHEMAS, RECORD_KEY, Lake
 
 
 def compact(spark: SparkSession, lake: Lake, feed: str, days: Sequence[date] = ()) -> None:
     """Rewrite these landing days, by default all, with one copy of each batch stored twice.
 
-    It takes the records that `Lake.land` filed by day. Other days are neither read nor touched,
-    and the raw zone stays as it is, so after a stop the job is simply run again.
+    Other days are neither read nor touched, and the raw zone stays as it is, so after a stop the
+    job is simply run again. It fails on a raw file outside a day's folder, and on a record without
+    batch, slot or a landing time of that day, rather than leave them out.
     """
+    zone = lake.raw(feed)
+    for level, expected in ((f"{zone}/[^_.]*", "/batch="), (f"{zone}/*/[^_.]*", "/landed_day=")):
+        for path in filesystem.matching(spark, level):
+            if not path[path.rindex("/") :].startswith(expected):
+                raise ValueError(f"{path} is not filed by batch and day, so it cannot be compacted")
     folders = _day_folders(spark, lake, feed, days)
     landed = spark.read.json(folders, schema=RAW_SCHEMAS[feed], recursiveFileLookup=True)
-    records = landed.distinct().withColumn("landed_day", utc_day(F.col("landed_at")))
+    file, day = F.col("_metadata.file_path"), utc_day(F.col("landed_at"))
+    is_named = F.col("batch_id").isNotNull() & F.col("slot").isNotNull()
+    is_placed = is_named & file.contains(F.concat(F.lit("/landed_day="), day.cast("string")))
+    refusal = F.raise_error(F.concat(file, F.lit(" holds a record that cannot be compacted")))
+    records = landed.withColumn("landed_day", F.when(is_placed, day).otherwise(refusal)).distinct()
     # Rebalancing gathers a small day into one file and splits a large one over many tasks.
     write_partitions(records.hint("rebalance", "landed_day"), lake.compacted(feed), ["landed_day"])
 
@@ -53,6 +66,34 @@ def compaction_report(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
     return before.join(after, "landed_day", "left").fillna(0)
 
 
+def lake_inventory(spark: SparkSession, lake: Lake, received: DataFrame) -> DataFrame:
+    """What the compacted lake holds per feed, origin and day, beside the messages that carry it.
+
+    `received` has the `feed` and the `key` of each message that a consumer got.
+    """
+
+    def described(feed: str) -> DataFrame:
+        records = compacted_records(spark, lake, feed)
+        video = F.col("video_id") if "video_id" in records.columns else F.lit(None).cast("string")
+        columns = F.lit(feed).alias("feed"), video.alias("video_id")
+        return records.select(*columns, *RECORD_KEY, "landed_day", "search_term")
+
+    records = reduce(DataFrame.unionByName, map(described, RAW_SCHEMAS))
+    key = parse_record(payload_text(F.col("key")), records.select(*RECORD_KEY).schema)
+    keys = received.groupBy("feed", "key").count().withColumn("key", key)
+    carried = expand_struct(keys, "key").groupBy("feed", *RECORD_KEY)
+    counted = carried.agg(F.sum("count").alias("messages"), F.count("*").alias("keys"))
+    joined = records.join(counted, ["feed", *RECORD_KEY], "left")
+    return joined.groupBy("feed", "origin", "landed_day").agg(
+        F.count("*").alias("records"),
+        F.count_distinct("batch_id").alias("sources"),
+        F.count_distinct("video_id").alias("videos"),
+        F.count_distinct("search_term").alias("search_terms"),
+        F.zeroifnull(F.sum("messages")).alias("messages"),
+        F.zeroifnull(F.sum("keys")).alias("message_keys"),
+    )
+
+
 def _day_folders(
     spark: SparkSession, lake: Lake, feed: str, days: Sequence[date] = ()
 ) -> list[str]:

@@ -32,15 +32,16 @@ def deliver_once(
         deliver(rows, batch)
         filesystem.touch(spark, receipt(batch))
 
-    batches = claims.batches()
-    if batches and not filesystem.exists(spark, receipt(batches[-1])):
-        owed = claims.read(batches[-1:])
+    claims.finish_move()
+    count = claims.batch_count()
+    if count and not filesystem.exists(spark, receipt(last := claims.newest()["name"])):
+        owed = claims.read([last])
         if not owed.join(inputs, id_column, "left_anti").isEmpty():
-            raise ValueError(f"the input lacks rows of {batches[-1]}, which is not yet delivered")
-        complete(inputs.join(owed, id_column, "left_semi"), batches[-1])
+            raise ValueError(f"the input lacks rows of {last}, which is not yet delivered")
+        complete(inputs.join(owed, id_column, "left_semi"), last)
 
-    new = inputs.join(claims.read(), id_column, "left_anti") if batches else inputs
-    if not batches or not new.isEmpty():
-        batch = f"{job}-{len(batches) + 1:06d}"
+    new = inputs.join(claims.read(), id_column, "left_anti") if count else inputs
+    if not count or not new.isEmpty():
+        batch = f"{job}-{count + 1:06d}"
         claims.append(new.select(id_column), batch)
         complete(new, batch)

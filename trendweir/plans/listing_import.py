@@ -5,12 +5,22 @@ from pyspark.sql import functions as F
 
 from trendweir.functions.csv_text import field_value, has_fields, split_fields
 from trendweir.functions.numbers import is_decimal
+from trendweir.operators.joins import join_groups
 from trendweir.operators.rows import expand_struct
+from trendweir.plans.listings import (
+    COUNTRY_PRICES,
+    LARGE_LISTINGS,
+    MIN_AREA,
+    replace_listing_tables,
+    typed_listings,
+)
 from trendweir.schemas import DOUBLE, TEXT, struct
 from trendweir.sources.files import read_parquet, write_parquet
 from trendweir.sources.lake import Lake
-from trendweir.sources.scratch import cached
+from trendweir.sources.scratch import cached, materialize
+from trendweir.sources.warehouse import Warehouse
 
+EXPORT_ACCOUNT = "listing_export_account"
 IMPORTED_LINES = "listing_lines"
 SKIPPED_LINES = "skipped_listing_lines"
 
@@ -79,3 +89,36 @@ def import_report(spark: SparkSession, lake: Lake) -> DataFrame:
     imported = read_parquet(spark, lake.cleaned(IMPORTED_LINES)).withColumn("status", F.lit("ok"))
     others = spark.read.parquet(lake.quarantine(IMPORTED_LINES), lake.progress(SKIPPED_LINES))
     return others.drop("csv_line").unionByName(imported, allowMissingColumns=True)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of some CSV files as `csv_line`, with its `file`. Large files are split."""
+    lines = spark.read.text(path)
+    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("csv_line"))
+
+
+def load_faulty_export(
+    spark: SparkSession, path: str, quarantine: str, warehouse: Warehouse, min_area: float = MIN_AREA
+) -> DataFrame:
+    """Quarantine an export's broken lines, load both listing tables, and account for every line.
+
+    The account has a row per `outcome` and country. The outcome of a good line is 'loaded' or
+    'filtered', and that of any other is its status. The loaded figures come from the warehouse.
+    """
+    status = F.col("status")
+    classified = classify_lines(read_lines(spark, path))
+    lines = materialize(classified.withColumn("csv_line", F.when(status != "ok", F.col("csv_line"))))
+    write_parquet(lines.where(status.isin(*_BROKEN)).select("file", "csv_line", status), quarantine)
+    replace_listing_tables(lines.where(status == "ok")[EXPORT_FIELDS.names], warehouse, min_area)
+
+    is_large = F.col("apartment_total_area") > min_area
+    outcome = F.when(status == "ok", "filtered").otherwise(status).alias("outcome")
+    left_out = typed_listings(lines).where(~is_large.eqNullSafe(True)).groupBy(outcome, "country")
+    loaded = warehouse.read(LARGE_LISTINGS).groupBy(F.lit("loaded").alias("outcome"), "country")
+    count = F.count("*").alias("lines")
+    figures = join_groups(
+        loaded.agg(count, F.avg("building_construction_year").alias("avg_year")),
+        warehouse.read(COUNTRY_PRICES),
+        ["country"],
+    ).select("outcome", "country", "lines", "avg_price_per_sqm", "avg_year")
+    return figures.unionByName(left_out.agg(count), allowMissingColumns=True)

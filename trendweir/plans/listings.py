@@ -9,7 +9,7 @@ from trendweir.operators.quantiles import impute_median
 from trendweir.operators.rows import above
 from trendweir.schemas import LISTINGS_RAW
 from trendweir.sources.files import STANDARD_CSV, read_csv
-from trendweir.sources.scratch import cached
+from trendweir.sources.scratch import cached, materialize, scratch_scope
 from trendweir.sources.warehouse import Warehouse
 
 LARGE_LISTINGS = "large_listings"
@@ -19,15 +19,22 @@ MIN_AREA = 100
 
 _AREA = "apartment_total_area"
 _YEAR = "building_construction_year"
+_FAULTY = "_faulty_line"
 
 
-def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read property CSV files. Columns beyond the declared ones are carried along as text.
 
-    A file whose values may hold line breaks has to be read by one task. If the export has no such
-    values, turn `multiline` off, and its files are split.
+    A large file is read by many tasks, and a record that is broken across lines fails the read. If
+    values may hold line breaks, turn `multiline` on, and each file is read by one task.
     """
-    return read_csv(spark, path, LISTINGS_RAW, multiLine=multiline, **STANDARD_CSV)
+    if multiline:
+        return read_csv(spark, path, LISTINGS_RAW, multiLine=True, **STANDARD_CSV)
+    rows = read_csv(spark, path, LISTINGS_RAW, columnNameOfCorruptRecord=_FAULTY, **STANDARD_CSV)
+    is_broken = F.regexp_count(F.col(_FAULTY), F.lit('"')) % 2 == 1
+    complaint = F.concat(F.lit("unclosed quote; does the export need multiline? "), F.col(_FAULTY))
+    checked = F.when(is_broken, F.raise_error(complaint)).otherwise(F.struct("*"))
+    return rows.select(F.inline(F.array(checked))).drop(_FAULTY)
 
 
 def typed_listings(raw: DataFrame) -> DataFrame:
@@ -55,9 +62,15 @@ def load_listings(
     path: str,
     warehouse: Warehouse,
     min_area: float = MIN_AREA,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> None:
-    """Replace both warehouse tables from the same rows of a CSV export."""
-    with cached(large_listings(read_export(spark, path, multiline), min_area)) as large:
+    """Replace both warehouse tables from a CSV export, which is parsed once."""
+    with scratch_scope(spark):
+        replace_listing_tables(materialize(read_export(spark, path, multiline)), warehouse, min_area)
+
+
+def replace_listing_tables(raw: DataFrame, warehouse: Warehouse, min_area: float = MIN_AREA) -> None:
+    """Replace both warehouse tables from the same rows."""
+    with cached(large_listings(raw, min_area)) as large:
         warehouse.replace(LARGE_LISTINGS, large)
         warehouse.replace(COUNTRY_PRICES, country_prices(large))

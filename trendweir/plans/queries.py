@@ -4,6 +4,8 @@ Each function runs a whole job over an archive, in a scratch workspace, and retu
 stored there.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,13 +14,22 @@ from trendweir import schemas
 from trendweir.functions.json_text import parse_record, payload_text
 from trendweir.functions.labels import or_default
 from trendweir.operators.rows import rename_columns
-from trendweir.plans import collection, collector_files, compaction, listing_import, listings
+from trendweir.plans import (
+    collection,
+    collector_files,
+    compaction,
+    listing_import,
+    listings,
+    refresh,
+)
+from trendweir.plans.dashboard import DASHBOARD, refresh_dashboard
 from trendweir.plans.feeds import TRENDING_JOB, VIDEO_JOB, FeedJob
-from trendweir.sources.archive import deliveries, read_spread, read_table
+from trendweir.sources.archive import deliveries, read_spread, read_table, stream_table
 from trendweir.sources.files import land_raw, read_json, read_parquet, write_csv
 from trendweir.sources.lake import POSTS, TRENDING, VIDEOS
 from trendweir.sources.warehouse import Warehouse
 from trendweir.sources.workspace import Workspace
+from trendweir.streaming.loads import ENGAGEMENT_LOAD, TRENDING_LOAD
 
 
 def author_totals_load(spark: SparkSession, archive: str) -> DataFrame:
@@ -41,6 +52,20 @@ def country_prices_load(spark: SparkSession, archive: str) -> DataFrame:
     return _backfill_listings(spark, archive).read(listings.COUNTRY_PRICES)
 
 
+def warehouse_dashboard(spark: SparkSession, archive: str) -> DataFrame:
+    """The dashboard's bars, after the three batch jobs and both streams have filled a warehouse."""
+    space = Workspace.scratch(spark)
+    warehouse = space.warehouse
+    refresh.restore_inputs(archive, space)
+    jobs = refresh.warehouse_jobs(spark, space.lake, space.export, warehouse, multiline=True)
+    for load, table in ((ENGAGEMENT_LOAD, "video_messages"), (TRENDING_LOAD, "trending_messages")):
+        topic = stream_table(spark, archive, table)
+        jobs[load.table] = {"load": partial(load.run, topic, warehouse, space.checkpoints)}
+    refresh.refresh(spark, jobs, space.lake, run_id="backfill")
+    refresh_dashboard(warehouse)
+    return warehouse.read(DASHBOARD)
+
+
 def collect_search_videos(spark: SparkSession, archive: str) -> DataFrame:
     """The records that the stored searches and their details put into the raw video zone."""
     space = Workspace.scratch(spark)
@@ -71,11 +96,12 @@ def route_collector_files(spark: SparkSession, archive: str) -> DataFrame:
     space = Workspace.scratch(spark)
     files = read_spread(spark, archive, "collector_files")
     collector_files.route_files(files, space.lake, space.broker)
-    key = schemas.struct(file_id=schemas.LONG, slot=schemas.INT)
+    key = schemas.struct(batch_id=schemas.LONG, slot=schemas.INT)
     messages = _opened(space.broker.messages.read(), key, schemas.all_text("video_id", "likes"))
     # A partition folder cannot tell empty text from null.
     feed = or_default(F.col("topic"), "").alias("feed")
-    return messages.select("key.*", feed, "message", "record.*")
+    published = messages.select("key.*", feed, "message", "record.*")
+    return rename_columns(published, {"batch_id": "file_id"})
 
 
 def clean_video_files(spark: SparkSession, archive: str) -> DataFrame:
@@ -121,7 +147,7 @@ def publish_lake_records(spark: SparkSession, archive: str) -> DataFrame:
     broker = Workspace.scratch(spark).broker
     records = read_spread(spark, archive, "videos_raw")
     collection.publish_feed(records, VIDEOS, schemas.VIDEO_RECORD, broker, "refill")
-    key = records.select(*collection.MESSAGE_KEY).schema
+    key = records.select("batch_id", "slot").schema
     messages = _opened(broker.replay_topic(VIDEOS), key, schemas.VIDEO_RECORD)
     return messages.select("key.*", "message", "record.*")
 
@@ -136,7 +162,7 @@ def _backfill(job: FeedJob, archived: DataFrame) -> DataFrame:
 def _backfill_listings(spark: SparkSession, archive: str) -> Warehouse:
     space = Workspace.scratch(spark)
     write_csv(read_spread(spark, archive, "listings_raw"), space.export)
-    listings.load_listings(spark, space.export, space.warehouse)
+    listings.load_listings(spark, space.export, space.warehouse, multiline=True)
     return space.warehouse
 
 

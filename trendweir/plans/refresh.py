@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 from trendweir.plans.feeds import STAGES, TRENDING_JOB, VIDEO_JOB
 from trendweir.plans.listings import COUNTRY_PRICES, LARGE_LISTINGS, load_listings
 from trendweir.sources import filesystem
+from trendweir.sources.archive import read_spread
+from trendweir.sources.files import land_raw, write_csv
 from trendweir.sources.lake import Lake
 from trendweir.sources.warehouse import Warehouse
+from trendweir.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -24,15 +27,19 @@ Stages = Mapping[str, Callable[[], None]]
 
 
 def warehouse_jobs(
-    spark: SparkSession, lake: Lake, listings_path: str, warehouse: Warehouse
+    spark: SparkSession,
+    lake: Lake,
+    listings_path: str,
+    warehouse: Warehouse,
+    multiline: bool = False,
 ) -> dict[str, Stages]:
     """The stages of the video, trending and listing jobs, by name and in order."""
     jobs: dict[str, Stages] = {
         job.feed: {stage: partial(job.run, spark, lake, warehouse, [stage]) for stage in STAGES}
         for job in (VIDEO_JOB, TRENDING_JOB)
     }
-    jobs[LISTINGS] = {"load": partial(load_listings, spark, listings_path, warehouse)}
-    return jobs
+    load = partial(load_listings, spark, listings_path, warehouse, multiline=multiline)
+    return jobs | {LISTINGS: {"load": load}}
 
 
 def refresh(spark: SparkSession, jobs: Mapping[str, Stages], lake: Lake, run_id: str) -> None:
@@ -58,3 +65,11 @@ def refresh(spark: SparkSession, jobs: Mapping[str, Stages], lake: Lake, run_id:
         runs = {job: pool.submit(inheritable_thread_target(spark)(run_job), job) for job in jobs}
     if errors := {job: run.exception() for job, run in runs.items() if run.exception()}:
         raise ExceptionGroup(f"failed jobs: {', '.join(errors)}", list(errors.values()))
+
+
+def restore_inputs(archive: str, space: Workspace) -> None:
+    """Write an archive's records, unchanged, where and as the three jobs read them."""
+    for job, table in ((VIDEO_JOB, "videos_raw"), (TRENDING_JOB, "trending_raw")):
+        records = read_spread(space.spark, archive, table).select(*job.schema.names)
+        land_raw(records, space.lake.raw(job.feed), "archive")
+    write_csv(read_spread(space.spark, archive, "listings_raw"), space.export)

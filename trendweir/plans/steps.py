@@ -1,7 +1,8 @@
 """Single steps of the loading jobs, run over an archive.
 
 They show what one step does to the data, which helps to trace a surprising warehouse row. The
-first six give the warehouse tables themselves, each as one lazy plan that writes nothing.
+first six give the warehouse tables themselves, without lake or warehouse. All but
+`large_listings`, which first finds its median, are one lazy plan.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from trendweir.functions.numbers import to_count, to_number, valid_count
 from trendweir.operators import responses
 from trendweir.operators.quantiles import exact_quantile, impute_median
 from trendweir.operators.records import open_messages
+from trendweir.operators.rows import above
 from trendweir.plans import feeds, listings
 from trendweir.plans.collection import publish_feed
 from trendweir.schemas import TRENDING_RECORD, VIDEO_PAYLOAD
@@ -40,7 +42,8 @@ def large_listings(spark: SparkSession, archive: str) -> DataFrame:
 
 def country_prices(spark: SparkSession, archive: str) -> DataFrame:
     """Each country's mean price per square metre of large listings."""
-    return listings.country_prices(large_listings(spark, archive))
+    large = above(typed_listings(spark, archive), "apartment_total_area", listings.MIN_AREA)
+    return listings.country_prices(large)
 
 
 def video_engagement(spark: SparkSession, archive: str) -> DataFrame:
@@ -132,7 +135,7 @@ def exported_listings(spark: SparkSession, archive: str) -> DataFrame:
     rows = read_table(spark, archive, "listings_raw")
     export = Workspace.scratch(spark).export
     files.write_csv(rows, export)
-    return listings.read_export(spark, export)
+    return listings.read_export(spark, export, multiline=True)
 
 
 def converted_trending(spark: SparkSession, archive: str) -> DataFrame:

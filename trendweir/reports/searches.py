@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendweir.functions.numbers import valid_count
 from trendweir.functions.times import utc_day
 from trendweir.operators.aggregates import earliest, top_rows
 from trendweir.operators.responses import flatten_videos, search_ids
@@ -80,3 +81,37 @@ def novelty(searches: DataFrame) -> DataFrame:
     discoveries = earliest(sightings, ["video_id"], ["first_run"]).groupBy(*term_day)
     counts = found.join(discoveries.agg(F.count("*").alias("new_videos")), term_day, "left")
     return counts.fillna(0).withColumn("new_share", F.col("new_videos") / F.col("videos"))
+
+
+def term_summary(
+    searches: DataFrame, videos: DataFrame, trending: DataFrame, posts: DataFrame
+) -> DataFrame:
+    """Each term's searches, videos, views and chart success, beside its posts and their likes.
+
+    It takes searches with their `failed` flag, and flat records. Under one term, a video or post
+    counts once, with its highest counter.
+    """
+    asked = searches.groupBy("search_term").agg(
+        F.count("*").alias("searches"), F.count_if("failed").alias("failed_searches")
+    )
+    found = videos.groupBy("search_term", "video_id").agg(
+        F.max(valid_count(F.col("views"))).alias("views")
+    )
+    charted = trending.select("video_id", F.lit(True).alias("trended")).distinct()
+    seen = (
+        found.join(charted, "video_id", "left")
+        .groupBy("search_term")
+        .agg(
+            F.count("*").alias("videos"),
+            F.count("trended").alias("trended_videos"),
+            F.sum("views").alias("total_views"),
+        )
+    )
+    said = (
+        require_columns(posts, ["created_at", "text"])
+        .groupBy("search_term", "created_at", "text")
+        .agg(F.max("likes").alias("likes"))
+        .groupBy("search_term")
+        .agg(F.count("*").alias("posts"), F.sum("likes").alias("post_likes"))
+    )
+    return asked.join(seen, "search_term", "left").join(said, "search_term", "left").fillna(0)

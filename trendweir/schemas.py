@@ -62,6 +62,10 @@ VIDEOS_RAW = combined(ORIGIN, VIDEO_RECORD)
 TRENDING_RAW = combined(ORIGIN, struct(chart_id=LONG), TRENDING_RECORD)
 POSTS_RAW = combined(ORIGIN, POST_RECORD)
 
+# Whether a landed record's batch_id is that of a collector file or of a response, and the search
+# that led to it.
+PROVENANCE = struct(origin=TEXT, run_id=LONG, search_term=TEXT)
+
 # A message on a topic and its two payloads. Producers send numbers and strings interchangeably,
 # so every payload field is read as text and cast afterwards.
 MESSAGE = struct(message_id=LONG, topic_partition=INT, sent_at=TIME, value=BinaryType())
@@ -84,6 +88,7 @@ SEARCH_RESPONSES = struct(run_id=LONG, fetched_at=TIME, search_term=TEXT, items=
 VIDEO_RESPONSES = struct(response_id=LONG, run_id=LONG, fetched_at=TIME, items=_VIDEO_ITEMS)
 TRENDING_RESPONSES = struct(response_id=LONG, chart_id=LONG, fetched_at=TIME, items=_VIDEO_ITEMS)
 POST_RESPONSES = struct(response_id=LONG, fetched_at=TIME, search_term=TEXT, data=_POST_ITEMS)
+POST_RATINGS = struct(rating_id=LONG, text=TEXT, tone=TEXT)
 
 COLLECTOR_FILES = struct(file_id=LONG, feed=TEXT, landed_at=TIME, body=TEXT)
 

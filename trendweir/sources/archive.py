@@ -21,6 +21,8 @@ TABLES = {
     "video_responses": schemas.VIDEO_RESPONSES,
     "trending_responses": schemas.TRENDING_RESPONSES,
     "post_responses": schemas.POST_RESPONSES,
+    "opinion_responses": schemas.POST_RESPONSES,
+    "post_ratings": schemas.POST_RATINGS,
     "collector_files": schemas.COLLECTOR_FILES,
     "listings_raw": schemas.LISTINGS_RAW,
     "listing_lines": schemas.LISTING_LINES,
@@ -62,12 +64,6 @@ def stream_table(
     return _spread(reader.parquet(f"{archive}/{{{name}}}.parquet"), path)
 
 
-def useful_tasks(spark: SparkSession, archive: str, names: Sequence[str]) -> int:
-    """How many tasks these tables give work to: one per core, or more if they are large."""
-    size = sum(filesystem.usage(spark, f"{archive}/{name}.parquet").size for name in names)
-    return max(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-
-
 def deliveries(rows: DataFrame, time_column: str, count: int = 3) -> dict[str, DataFrame]:
     """Cut a table into named deliveries that cover equal spans of time, oldest first.
 

@@ -10,7 +10,7 @@ from trendweir.schemas import TEXT
 from trendweir.sources import filesystem
 
 # Spark's default for text formats drops the microseconds.
-_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 # CSV as spreadsheets write it: inner quotes are doubled and a backslash is an ordinary character.
 # With a null marker that no export holds, a bare empty field is null and "" is empty text.
@@ -42,6 +42,8 @@ def read_csv(
     declared = {field.name.lower(): field for field in schema}
     header = reader.csv(path).columns or schema.names
     fields = [declared.get(name.lower(), StructField(name, TEXT)) for name in header]
+    if faulty := options.get("columnNameOfCorruptRecord"):
+        fields.append(StructField(faulty, TEXT))
     return reader.csv(path, schema=StructType(fields), enforceSchema=False)
 
 
@@ -90,7 +92,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        timestampFormat=_EXACT_TIME,
+        timestampFormat=EXACT_TIME,
     )
 
 
@@ -100,7 +102,7 @@ def land_raw(records: DataFrame, path: str, batch: str, partition_by: Sequence[s
     Every batch has a folder of its own, so landing it again does not double it.
     """
     folder = f"{path}/batch={quote(batch, safe='')}"
-    replace_files(records, folder, "json", partition_by, timestampFormat=_EXACT_TIME)
+    replace_files(records, folder, "json", partition_by, timestampFormat=EXACT_TIME)
 
 
 def convert_records(

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -31,11 +32,44 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def names(spark: SparkSession, path: str) -> list[str]:
-    """The names of a folder's entries, or a file's own name."""
+    """The names of a folder's entries, a file's own name, or none if the path is missing."""
     filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return []
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, or empty text if it is missing."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return ""
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, or finish doing so.
+
+    An object store moves a folder file by file. After a stop, this moves the files that are left.
+    """
+    filesystem, origin = resolve(spark, source)
+    destination = resolve(spark, target)[1]
+    if not filesystem.exists(destination):
+        if not filesystem.rename(origin, destination):
+            raise OSError(f"{source} could not be moved to {target}")
+    elif filesystem.isDirectory(origin):
+        for name in names(spark, source):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 class Usage(NamedTuple):
     """The number of files under a path, and their total size in bytes."""
 

@@ -2,7 +2,7 @@
 
 Spark commits each partition of a JDBC write by itself. To make a batch all-or-nothing, the
 executors fill a staging table, and one transaction then moves its rows and notes the batch in a
-ledger. The statements are standard SQL.
+ledger. A whole table is replaced by renaming its staging table, also in one transaction.
 """
 
 import re
@@ -36,19 +36,13 @@ def read_table(
 
 
 def write_table(rows: DataFrame, url: str, table: str, properties: Mapping[str, str]) -> None:
-    """Replace a table with these rows.
-
-    A task whose executor is lost just after its commit is run again and inserts its rows twice.
-    The row count is therefore checked, so that the load fails and can be repeated. Counting first
-    also has the whole cluster compute the rows, and not just the few tasks that insert them.
-    """
-    with cached(rows):
-        expected = rows.count()
-        rows.write.jdbc(url, _checked(table), "overwrite", {**_WRITE_DEFAULTS, **properties})
-    with _transaction(rows.sparkSession, url, properties) as connection:
-        stored = _count(connection, f"SELECT COUNT(*) FROM {table}")
-    if stored != expected:
-        raise IncompleteLoad(f"{table} holds {stored} rows instead of {expected}")
+    """Replace a table with these rows. The old table stays until the new one is complete."""
+    spark, staging = rows.sparkSession, f"{_checked(table)}_staging"
+    _fill(rows, url, staging, properties)
+    rows.limit(0).write.jdbc(url, table, "ignore", dict(properties))
+    with _transaction(spark, url, properties) as connection:
+        _statement(connection, f"DROP TABLE {table}").execute()
+        _statement(connection, _renaming(url, staging, table)).execute()
 
 
 def apply_batch(
@@ -73,7 +67,7 @@ def apply_batch(
             return False
 
     staging = f"{table}_staging"
-    write_table(changes, url, staging, properties)
+    _fill(changes, url, staging, properties)
 
     columns = ", ".join(map(_quoted, target.columns))
     with _transaction(spark, url, properties) as connection:
@@ -85,6 +79,22 @@ def apply_batch(
     return True
 
 
+def _fill(rows: DataFrame, url: str, table: str, properties: Mapping[str, str]) -> None:
+    """Make these rows the content of a staging table.
+
+    A task whose executor is lost just after its commit is run again and inserts its rows twice.
+    The row count is therefore checked, so that the load fails and can be repeated. Counting first
+    also has the whole cluster compute the rows, and not just the few tasks that insert them.
+    """
+    with cached(rows):
+        expected = rows.count()
+        rows.write.jdbc(url, _checked(table), "overwrite", {**_WRITE_DEFAULTS, **properties})
+    with _transaction(rows.sparkSession, url, properties) as connection:
+        stored = _count(connection, f"SELECT COUNT(*) FROM {table}")
+    if stored != expected:
+        raise IncompleteLoad(f"{table} holds {stored} rows instead of {expected}")
+
+
 @contextmanager
 def _transaction(
     spark: SparkSession, url: str, properties: Mapping[str, str]
@@ -143,6 +153,13 @@ def _delete_staged_keys(
         _statement(connection, f"DELETE FROM {table} t WHERE {is_staged}").execute()
 
 
+def _renaming(url: str, old: str, new: str) -> str:
+    bare = new.rpartition(".")[2]
+    if url.startswith("jdbc:derby:"):
+        return f"RENAME TABLE {old} TO {bare}"
+    return f"ALTER TABLE {old} RENAME TO {bare}"
+
+
 def _quoted(column: str) -> str:
     return '"' + column.replace('"', '""') + '"'
 

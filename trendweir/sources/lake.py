@@ -7,20 +7,31 @@ from pyspark.sql import functions as F
 
 from trendweir import schemas
 from trendweir.functions.times import utc_day
-from trendweir.sources.files import land_raw
+from trendweir.sources.files import EXACT_TIME, land_raw, write_partitions
 
 # The feeds. Each names a raw zone and a topic.
 VIDEOS = "videos"
 TRENDING = "trending"
 POSTS = "posts"
 
+# The origins of landed records. Files and responses are numbered apart.
+FILE = "file"
+RESPONSE = "response"
+
+# Within a feed, these columns tell a landed record from all others.
+RECORD_KEY = ("origin", "batch_id", "slot")
+
 # What a collector prints for each feed, and what the raw zone holds once the origin is added.
 RECORD_SCHEMAS = {
     VIDEOS: schemas.VIDEO_RECORD,
     TRENDING: schemas.TRENDING_RECORD,
     POSTS: schemas.POST_RECORD,
 }
-RAW_SCHEMAS = {VIDEOS: schemas.VIDEOS_RAW, TRENDING: schemas.TRENDING_RAW, POSTS: schemas.POSTS_RAW}
+RAW_SCHEMAS = {
+    VIDEOS: schemas.combined(schemas.VIDEOS_RAW, schemas.PROVENANCE),
+    TRENDING: schemas.combined(schemas.TRENDING_RAW, schemas.PROVENANCE),
+    POSTS: schemas.combined(schemas.POSTS_RAW, schemas.PROVENANCE),
+}
 
 
 @dataclass(frozen=True)
@@ -31,16 +42,21 @@ class Lake:
 
     @property
     def raw_zones(self) -> str:
-        """The raw zones of all feeds, as one table partitioned by feed and batch."""
+        """The raw zones of all feeds, as one table partitioned by feed, batch and day."""
         return f"{self.root}/raw"
 
     def raw(self, feed: str) -> str:
         """A feed's JSON records as they were collected. Jobs only ever add to it."""
         return f"{self.raw_zones}/feed={feed}"
 
+    @property
+    def archive(self) -> str:
+        """The compacted feeds, under the names by which reports and models read an archive."""
+        return f"{self.root}/compacted"
+
     def compacted(self, feed: str) -> str:
         """A feed's raw records as daily Parquet."""
-        return f"{self.root}/compacted/{feed}"
+        return f"{self.archive}/{feed}_raw.parquet"
 
     def converted(self, feed: str) -> str:
         """A feed's collector files as typed records."""
@@ -67,6 +83,20 @@ class Lake:
         dated = records.withColumn("landed_day", utc_day(F.col("landed_at")))
         land_raw(dated, self.raw(feed), batch, partition_by=["landed_day"])
 
+    def land_json(self, records: DataFrame, batch: str) -> None:
+        """Like `land`, for the JSON objects in `record`, each of the `feed` beside it.
+
+        An object keeps all its keys and values. The other columns are added at its end, where they
+        overrule any keys of the same names.
+        """
+        added = F.struct(*records.drop("feed", "record").columns)
+        ending = F.substr(F.to_json(added, {"timestampFormat": EXACT_TIME}), F.lit(2))
+        opening = F.left("record", F.length("record") - 1)
+        line = F.concat(opening, F.when(opening == "{", "").otherwise(","), ending)
+        day = utc_day(F.col("landed_at")).alias("landed_day")
+        lines = records.select(line.alias("line"), "feed", F.lit(batch).alias("batch"), day)
+        write_partitions(lines, self.raw_zones, lines.columns[1:], file_format="text")
+
 
 def object_store_options(endpoint: str, access_key: str, secret_key: str) -> dict[str, str]:
     """Session settings with which `s3a://` paths reach an S3-compatible store."""

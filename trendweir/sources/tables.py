@@ -1,30 +1,56 @@
 """Parquet folders that grow batch by batch and take each batch exactly once.
 
-A batch is written to a new subfolder and counts from the moment Spark marks that write as
-complete. Nothing already written is changed, so a stop at any point leaves the table readable as
-it was. A table has one writer at a time.
+Every write goes to a new folder and counts once it is in the table's log. Nothing already written
+is changed or removed, so a stop at any point leaves the table readable as it was. A table has one
+writer at a time.
 """
 
-from collections.abc import Sequence
-from urllib.parse import quote, unquote
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendweir.operators.joins import Lookup
 from trendweir.sources import filesystem
+from trendweir.sources.batch_log import BatchLog
 
 # In a batch of changes, a row with this flag removes its key.
 DELETED = "is_deleted"
 
+# About the most that a keyed table reads of one part to find one key.
+BUCKET_BYTES = 64 * 1024**2
+
+# A part is rewritten once the parts after it hold this many times its bytes.
+_MERGE_RATIO = 3
+
 _PART = "table_part"
-_CHANGES = "changes-"
-_SNAPSHOT = "snapshot-"
+_BUCKET = "key_bucket"
+
+
+class ReplacedTable(BatchLog):
+    """A table whose newest complete version counts. Older versions are never read again."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        folder = self.write(rows, "version")
+        self.propose(folder)
+        self.commit()
+
+    def read(self) -> DataFrame:
+        """The rows of the newest version."""
+        return self.spark.read.parquet(f"{self.path}/{self.newest()['name']}")
 
 
-class BatchTable:
-    """An append-only table. Any Parquet reader or file stream can read its folder."""
+class BatchTable(BatchLog):
+    """An append-only table. Any Parquet reader or file stream can read its folder.
+
+    A batch is written where no reader looks, and is moved into view only when it is complete. If
+    that move is interrupted, the next writer finishes it with the same files.
+    """
 
     def __init__(
         self,
@@ -33,96 +59,147 @@ class BatchTable:
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path)
         self.schema = schema
         self.partition_by = partition_by
 
-    def batches(self) -> list[str]:
-        """The names of the complete batches, in the order they were added."""
-        return list(self._folders())
-
     def append(self, rows: DataFrame, batch: str) -> bool:
         """Add a batch and return True, or return False if the table already holds it."""
-        known = self._folders()
-        if batch in known:
-            return False
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        folder = f"{self.path}/{_PART}={len(known):09d}_{quote(batch, safe='')}"
-        writer.partitionBy(*self.partition_by).parquet(folder, mode="overwrite")
+        self.finish_move()
         self.schema = self.schema or rows.schema
+        if self.has(batch):
+            return False
+        self.propose(batch, staged=self.write(rows, "_staged/batch", self.partition_by))
+        self.finish_move()
         return True
 
+    def finish_move(self) -> None:
+        """Bring a batch into view that is complete but not yet counted, if there is one."""
+        number = self.batch_count()
+        if not (entry := self.entry(number)):
+            return
+        folder = self._folder(number)
+        filesystem.move(self.spark, f"{self.path}/{entry['staged']}", folder)
+        for name in filesystem.names(self.spark, folder) if self.partition_by else ():
+            if "=" in name:
+                filesystem.touch(self.spark, f"{self.log}/partitions/{name}/{number}")
+        self.commit()
+
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the named batches, by default of all complete ones."""
-        return self.read_parts(batches).drop(_PART)
+        """The rows of the named batches, by default of all."""
+        numbers = range(self.batch_count()) if batches is None else map(self.number, batches)
+        return self._load([self._folder(number) for number in numbers])
 
-    def read_parts(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """Like `read`, with a `table_part` column that sorts in the order of the batches."""
-        known = self._folders()
-        folders = [known[name] for name in (known if batches is None else batches)]
+    def read_partitions(self, is_wanted: Callable[[str], bool], first: float = math.inf) -> DataFrame:
+        """The rows under the wanted values, as text, of the first partition column.
+
+        No other folder is opened. With `first`, only so many batches count.
+        """
+        index, count = f"{self.log}/partitions", min(first, self.batch_count())
+        folders = [
+            f"{self._folder(number)}/{name}"
+            for name in filesystem.names(self.spark, index)
+            if is_wanted(name.partition("=")[2])
+            for number in map(int, filesystem.names(self.spark, f"{index}/{name}"))
+            if number < count
+        ]
+        return self._load(folders)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{_PART}={number:09d}"
+
+    def _load(self, folders: list[str]) -> DataFrame:
         if not folders and self.schema is None:
             raise FileNotFoundError(f"no batch has been written to {self.path}")
-        return self.spark.read.load(folders, "parquet", self.schema, basePath=self.path)
+        return self.spark.read.load(folders, "parquet", self.schema, basePath=self.path).drop(_PART)
+
 
-    def _folders(self) -> dict[str, str]:
-        markers = filesystem.matching(self.spark, f"{self.path}/{_PART}=*/_SUCCESS")
-        names = [marker.split("/")[-2] for marker in markers]
-        return {
-            unquote(name.removeprefix(_PART).partition("_")[2]): f"{self.path}/{name}"
-            for name in names
-        }
+class _Part(NamedTuple):
+    folder: str
+    size: int
+    buckets: int
 
 
-class KeyedTable:
-    """A table with one row per key, in which a batch costs only the rows that it changes.
+class KeyedTable(BatchLog):
+    """A table with one row per key, in which a batch costs about the rows that it changes.
 
-    Readers take each key's row from the newest batch that has it. Every `snapshot_every` batches
-    the current rows are written out in full, and older folders are never read again.
+    Readers take each key's row from the newest part that has it. Parts are merged by the amount of
+    change, so a large one is rewritten rarely and their number stays logarithmic. A large part lies
+    in hash buckets of the first key column, of which a lookup opens only those that it needs.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32
+        self, spark: SparkSession, path: str, keys: Sequence[str], bucket_bytes: int = BUCKET_BYTES
     ) -> None:
+        super().__init__(spark, path)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._parts = BatchTable(spark, path)
-
-    def batches(self) -> list[str]:
-        """The names of the batches applied so far, oldest first."""
-        parts = self._parts.batches()
-        return [name.removeprefix(_CHANGES) for name in parts if name.startswith(_CHANGES)]
+        self.bucket_bytes = bucket_bytes
 
     def upsert(self, changes: DataFrame, batch: str) -> bool:
         """Insert or replace rows by key and return True, or False if the batch is applied already.
 
         A row flagged as `DELETED` removes its key, unless the batch also has a live row for it.
         """
-        if not self._parts.append(with_deleted_flag(changes), _CHANGES + batch):
+        if self.has(batch):
             return False
-        if len(self._live_parts()) > self.snapshot_every:
-            self._parts.append(with_deleted_flag(self.read()), _SNAPSHOT + batch)
+        added = self._write_part(with_deleted_flag(changes), "changes", 1)
+        parts = [*(self._parts() if self.batch_count() else ()), added]
+        newer = [sum(part.size for part in parts[index + 1 :]) for index in range(len(parts))]
+        is_due = [_MERGE_RATIO * part.size <= size for part, size in zip(parts, newer, strict=True)]
+        is_due[-1] = added.size > self.bucket_bytes
+        if any(is_due):
+            oldest = is_due.index(True)
+            merged = self._newest_rows(parts[oldest:]).where(~F.col(DELETED) | F.lit(oldest > 0))
+            needed = math.ceil((parts[oldest].size + newer[oldest]) / self.bucket_bytes)
+            parts[oldest:] = [self._write_part(merged, "merged", 1 << (needed - 1).bit_length())]
+        self.propose(batch, changes=added.folder, parts=parts)
+        self.commit()
         return True
 
     def read(self, only: Lookup | None = None) -> DataFrame:
-        """The current rows, or just those with a match in `only`, a lookup by key columns."""
-        parts = self._live_parts()
-        rows = self._parts.read_parts(parts)
-        if only is not None:
-            rows = only.attach_to(rows, "left_semi")
-        if len(parts) > 1:
-            newest = Window.partitionBy(*self.keys).orderBy(F.desc(_PART), DELETED)
-            rows = rows.withColumn("_age", F.row_number().over(newest)).where("_age = 1")
-        return rows.where(~F.col(DELETED)).drop(DELETED, _PART, "_age")
+        """The current rows, or those with a match in `only`, a lookup by leading key columns."""
+        return self._newest_rows(self._parts(), only).where(~F.col(DELETED)).drop(DELETED)
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that one batch wrote, with their `DELETED` flag."""
-        return self._parts.read([_CHANGES + batch])
-
-    def _live_parts(self) -> list[str]:
-        parts = self._parts.batches()
-        snapshots = [index for index, name in enumerate(parts) if name.startswith(_SNAPSHOT)]
-        return parts[max(snapshots, default=0) :]
+        return self.spark.read.parquet(f"{self.path}/{self.entry(self.number(batch))['changes']}")
+
+    def _parts(self) -> list[_Part]:
+        return [_Part(*part) for part in self.newest()["parts"]]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets))
+
+    def _write_part(self, rows: DataFrame, kind: str, buckets: int) -> _Part:
+        if buckets > 1:
+            dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            rows = dealt.sortWithinPartitions(_BUCKET, *self.keys)
+        folder = self.write(rows, kind, [_BUCKET] * (buckets > 1))
+        size = filesystem.usage(self.spark, f"{self.path}/{folder}").size
+        return _Part(folder, size, buckets)
+
+    def _newest_rows(self, parts: Sequence[_Part], only: Lookup | None = None) -> DataFrame:
+        touched = None
+        if only is not None and (finest := max(part.buckets for part in parts)) > 1:
+            touched = only.table.agg(F.collect_set(self._bucket(finest))).first()[0]
+        flat = [part.folder for part in parts if part.buckets == 1] or [self.newest()["changes"]]
+        schema = self.spark.read.parquet(f"{self.path}/{flat[-1]}").schema
+
+        def rows_of(age: int, part: _Part) -> DataFrame:
+            folders = [f"{self.path}/{part.folder}"]
+            if touched is not None and part.buckets > 1:
+                wanted = {f"{folders[0]}/{_BUCKET}={bucket % part.buckets}" for bucket in touched}
+                folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
+            found = self.spark.read.load(folders, "parquet", schema, recursiveFileLookup=True)
+            return found.withColumn(_PART, F.lit(age))
+
+        rows = reduce(DataFrame.unionByName, map(rows_of, range(len(parts)), parts))
+        if only is not None:
+            rows = only.attach_to(rows, "left_semi")
+        newest = Window.partitionBy(*self.keys).orderBy(F.desc(_PART), DELETED)
+        if len(parts) > 1:
+            rows = rows.withColumn(_PART, F.row_number().over(newest)).where(F.col(_PART) == 1)
+        return rows.drop(_PART)
 
 
 def with_deleted_flag(changes: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from trendweir.sources.tables import BatchTable
 
 KAFKA_SCHEME = "kafka://"
 
+# The columns of a message that is to be published.
+MESSAGE_COLUMNS = ("topic", "key", "value")
+
 _KEYED_MESSAGE = combined(MESSAGE, struct(key=BinaryType()))
 
 # A Kafka message's id is its offset with the partition number in this many low bits.
@@ -51,7 +54,7 @@ class KafkaBroker(Broker):
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, messages: DataFrame, batch: str) -> None:
-        messages.select("topic", "key", "value").write.save(format="kafka", **self.options)
+        messages.select(*MESSAGE_COLUMNS).write.save(format="kafka", **self.options)
 
     def read_topic(self, topic: str, batch_limit: int | None = None) -> DataFrame:
         options = self.subscription(topic, batch_limit)
@@ -98,8 +101,10 @@ class FolderBroker(Broker):
         return self.messages.read().where(F.col("topic") == topic).drop("topic")
 
     def _next_id(self) -> int:
-        for batch in reversed(self.messages.batches()):
-            highest = self.messages.read([batch]).agg(F.max("message_id")).first()[0]
+        self.messages.finish_move()
+        for number in reversed(range(self.messages.batch_count())):
+            batch = self.messages.read([self.messages.entry(number)["name"]])
+            highest = batch.agg(F.max("message_id")).first()[0]
             if highest is not None:
                 return highest + 1
         return 0

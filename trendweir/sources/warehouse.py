@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trendweir.sources import jdbc
-from trendweir.sources.files import read_parquet, write_parquet
-from trendweir.sources.tables import BatchTable, KeyedTable
+from trendweir.sources.tables import BatchTable, KeyedTable, ReplacedTable
+from trendweir.sources.timelines import Timeline
 
 
 class Warehouse(ABC):
@@ -15,7 +15,7 @@ class Warehouse(ABC):
 
     @abstractmethod
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
+        """Make these rows the whole table. Until they are all written, the old ones stay."""
 
     @abstractmethod
     def append(self, table: str, rows: DataFrame, batch: str) -> bool:
@@ -41,12 +41,16 @@ class FolderWarehouse(Warehouse):
         """A table that is appended to."""
         return BatchTable(self.spark, f"{self.path}/{table}")
 
+    def timeline(self, table: str, time: str) -> Timeline:
+        """A table that is appended to, and read back by period."""
+        return Timeline(self.spark, f"{self.path}/{table}", time)
+
     def keyed(self, table: str, keys: Sequence[str]) -> KeyedTable:
         """A table that is upserted."""
         return KeyedTable(self.spark, f"{self.path}/{table}", keys)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        write_parquet(rows, f"{self.path}/{table}")
+        ReplacedTable(self.spark, f"{self.path}/{table}").replace(rows)
 
     def append(self, table: str, rows: DataFrame, batch: str) -> bool:
         return self.appended(table).append(rows, batch)
@@ -58,7 +62,9 @@ class FolderWarehouse(Warehouse):
         if keys:
             return self.keyed(table, keys).read()
         appended = self.appended(table)
-        return appended.read() if appended.batches() else read_parquet(self.spark, appended.path)
+        if "staged" in appended.newest():
+            return appended.read()
+        return ReplacedTable(self.spark, appended.path).read()
 
 
 class JdbcWarehouse(Warehouse):

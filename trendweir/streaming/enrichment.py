@@ -1,8 +1,8 @@
 """Each trending message with the author and view growth known from a recent video message.
 
 Spark's stream-stream join pairs a message with every partner in its time range, and its outer form
-needs a watermark. This job stores the readings of both topics instead, and for each micro-batch
-repeats an as-of join over just the videos and the period that the batch can affect.
+needs a watermark. This job stores the readings of both topics by day instead, and for each
+micro-batch repeats an as-of join over just the videos and the days that the batch can affect.
 """
 
 from datetime import timedelta
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from trendweir.functions.numbers import valid_count
 from trendweir.functions.times import DAY, micros
-from trendweir.operators.aggregates import earliest_time
 from trendweir.operators.joins import as_of_join, attach
 from trendweir.operators.records import open_messages
 from trendweir.operators.rows import require_columns
@@ -51,12 +50,13 @@ class EnrichmentJob(StreamJob):
     """Matches new trending messages, and matches again those that a late video message affects."""
 
     def store(self, warehouse: Warehouse, rows: DataFrame, batch: str) -> bool:
-        readings = require_folder(warehouse).appended(f"{self.table}_readings")
+        readings = require_folder(warehouse).timeline(f"{self.table}_readings", "sent_at")
         readings.append(rows, batch)
-        if readings.batches() == [batch]:
+        if readings.batch_count() == 1:
             due = relevant = readings.read()
         else:
-            due, relevant = _affected(readings.read(), readings.read([batch]))
+            nearby = readings.around(batch, MAX_AGE.days, MAX_AGE.days)
+            due, relevant = _affected(nearby, readings.read([batch]))
         topic = F.col("topic")
         matched = match_readings(due.where(topic == TRENDING), relevant.where(topic == VIDEOS))
         return warehouse.upsert(self.table, matched, self.keys, batch)
@@ -67,8 +67,7 @@ def _affected(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
     spans = new.groupBy("video_id").agg(
         F.min("sent_at").alias("first_new"), F.max("sent_at").alias("last_new")
     )
-    horizon = _shifted(earliest_time(new, "sent_at"), -MAX_AGE)
-    nearby = attach(stored.where(F.col("sent_at") >= horizon), spans, ["video_id"], "inner")
+    nearby = attach(stored, spans, ["video_id"], "inner")
 
     def since(start: Column) -> DataFrame:
         period = F.col("sent_at").between(start, _shifted(F.col("last_new"), MAX_AGE))

@@ -1,14 +1,13 @@
 """How a stream runs: its checkpoint, its trigger and its exactly-once hand-over to a table."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
-from threading import Lock
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trendweir.sources import filesystem
@@ -18,8 +17,13 @@ from trendweir.sources.warehouse import Warehouse
 # Takes a micro-batch and its name. It returns False if it had that batch already.
 Sink = Callable[[DataFrame, str], bool]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = Lock()
+# Streams that count late messages never forget a key, so their state outgrows the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def run_stream(
@@ -33,7 +37,8 @@ def run_stream(
 
     With an `interval` such as '1 minute' the query runs until it is stopped; without one it ends
     once it has caught up. An error in the sink stops the query before the batch is committed, so
-    a restart offers the same batch again under the same name.
+    a restart offers the same batch again under the same name. State is kept in RocksDB unless the
+    session has chosen a store.
     """
     spark = rows.sparkSession
     parent = checkpoint.rstrip("/").rpartition("/")[0]
@@ -49,22 +54,17 @@ def run_stream(
                 batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(hand_over).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    writer = _in_own_session(rows).writeStream.outputMode(output_mode).trigger(**trigger)
+    return writer.foreachBatch(hand_over).option("checkpointLocation", checkpoint).start()
 
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A transformation of a stream, and the warehouse table that it keeps up to date.
-
-    Spark keeps a state store for every shuffle partition and never merges small ones. If the input
-    is known to be small, `max_partitions` lowers the session's number for this job alone.
-    """
+    """A transformation of a stream, and the warehouse table that it keeps up to date."""
 
     table: str
     transform: Callable[..., DataFrame]
     keys: tuple[str, ...] = ()
-    max_partitions: int | None = None
 
     output_mode = "append"
 
@@ -78,9 +78,7 @@ class StreamJob(ABC):
         """Start the job, with a checkpoint of its own in the folder `checkpoints`."""
         sink = partial(self.store, warehouse)
         checkpoint = f"{checkpoints}/{self.table}"
-        rows = self.transform(source)
-        with _partition_limit(source.sparkSession, self.max_partitions):
-            return run_stream(rows, sink, checkpoint, interval, self.output_mode)
+        return run_stream(self.transform(source), sink, checkpoint, interval, self.output_mode)
 
     def run(
         self, source: DataFrame, warehouse: Warehouse, checkpoints: str, interval: str | None = None
@@ -118,16 +116,17 @@ class UpdateJob(StreamJob):
         return warehouse.upsert(self.table, rows, self.keys, batch)
 
 
-@contextmanager
-def _partition_limit(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """Lower the session's shuffle partitions while a query starts and copies the settings."""
-    with _starting:
-        configured = spark.conf.get(_PARTITIONS)
-        if limit is None or limit >= int(configured):
-            yield
-            return
-        spark.conf.set(_PARTITIONS, limit)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
+def _in_own_session(rows: DataFrame) -> DataFrame:
+    """The same stream in a copy of its session, so that the caller's settings never change."""
+    spark = rows.sparkSession
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in (_STATE_ON_DISK | spark.conf.getAll).items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -55,7 +55,7 @@ class SpellJob(StreamJob):
 
     def store(self, warehouse: Warehouse, rows: DataFrame, batch: str) -> bool:
         table = require_folder(warehouse).keyed(self.table, self.keys)
-        if table.batches():
+        if table.batch_count():
             new = materialize(daily_spells(rows))
             old = table.read(only=Lookup(new.select("video_id").distinct(), ["video_id"]))
             changes = replacing(old.select(*self.keys), merge_spells(new.unionByName(old)))
