@@ -122,7 +122,7 @@ def _in_own_session(rows: DataFrame) -> DataFrame:
     own = spark.newSession()
     inherited = own.conf.getAll
     for key, value in (_STATE_ON_DISK | spark.conf.getAll).items():
-        if inherited.get(key) != value:
+        if key not in inherited or (inherited[key] != value and own.conf.isModifiable(key)):
             own.conf.set(key, value)
     view = f"stream_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
