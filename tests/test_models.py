@@ -18,6 +18,7 @@ from trendweir.models import (
     post_tone,
     post_topics,
     queries,
+    rated_tone,
     segments,
     trending_chance,
     video_categories,
@@ -26,7 +27,7 @@ from trendweir.models import (
 from trendweir.models.evaluation import held_out_flag, read_metrics
 from trendweir.operators.eigenvectors import leading_eigenvectors
 from trendweir.operators.records import distinct_posts, known_decade, priced_listings
-from trendweir.schemas import LISTINGS_RAW, POST_RESPONSES
+from trendweir.schemas import LISTINGS_RAW, POST_RATINGS, POST_RESPONSES
 from trendweir.sources.archive import read_table
 from trendweir.sources.files import read_parquet
 
@@ -278,6 +279,22 @@ def test_themes_agree_with_the_search_terms_that_they_never_saw(spark, data_dir)
     assert by_term.sum().max() <= 0.5 * len(assigned)
 
 
+def test_readers_vote_on_a_text_and_the_latest_breaks_a_tie(spark):
+    votes = [("a", "positive"), ("a", "Positive"), ("a", "negative"), ("b", "neutral")]
+    votes += [("b", "negative"), ("b", "unsure"), ("c", None), (None, "neutral")]
+    ratings = frame(spark, POST_RATINGS, [(number, *vote) for number, vote in enumerate(votes)])
+    assert_rows(rated_tone.rated_texts(ratings), [("a", "positive"), ("b", "negative")])
+
+
+def test_rated_tone_beats_its_baseline_and_covers_every_post(spark, data_dir, tmp_path):
+    archive = str(data_dir / "sf0.1")
+    daily = queries.rated_opinions(spark, archive, model_path=str(tmp_path)).toPandas()
+    posts = distinct_posts(read_table(spark, archive, "opinion_responses"), ["search_term"])
+    assert daily[[f"{tone}_posts" for tone in rated_tone.TONES]].sum().sum() == posts.count()
+    metrics = read_metrics(spark, str(tmp_path))
+    assert metrics["accuracy"] >= metrics["baseline_accuracy"] + 0.25
+
+
 def test_tone_follows_words_emoji_and_negation(spark, tmp_path):
     texts = {
         "positive": ["I LOVE it", "😂", "not bad at all", "No, it is great ❤️"],

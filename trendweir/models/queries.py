@@ -9,6 +9,7 @@ from trendweir.models.listing_prices import estimate_prices
 from trendweir.models.place_index import price_index
 from trendweir.models.post_tone import daily_tone
 from trendweir.models.post_topics import theme_shares
+from trendweir.models.rated_tone import daily_opinion
 from trendweir.models.segments import segment_listings
 from trendweir.models.trending_chance import score_videos
 from trendweir.models.video_categories import categorise_videos
@@ -61,5 +62,12 @@ def post_sentiment(spark: SparkSession, archive: str, *, model_path: str = "") -
     return daily_tone(read_table(spark, archive, "post_responses"), _folder(spark, model_path))
 
 
+def rated_opinions(spark: SparkSession, archive: str, *, model_path: str = "") -> DataFrame:
+    """The posts that take sides, per search term and day, by the tone that readers would give."""
+    responses = read_table(spark, archive, "opinion_responses")
+    ratings = read_table(spark, archive, "post_ratings")
+    return daily_opinion(responses, ratings, _folder(spark, model_path))
+
+
 def _folder(spark: SparkSession, model_path: str) -> str:
     return model_path or scratch_folder(spark, "model")
