@@ -31,8 +31,8 @@ def classes_by_all_pairs(docs, n, threshold):
     sets = [shingles(text, n) for _, text in docs]
     groups, links = [{row} for row in range(len(docs))], [0] * len(docs)
     for left, right in combinations(range(len(docs)), 2):
-        sizes = len(sets[left]), len(sets[right])
-        if min(sizes) >= threshold * max(sizes) - 1 and is_similar(sets[left], sets[right], threshold):
+        small, large = sorted([len(sets[left]), len(sets[right])])
+        if small >= threshold * large - 1 and is_similar(sets[left], sets[right], threshold):
             links[left] += 1
             links[right] += 1
             merged = groups[left] | groups[right]
@@ -72,9 +72,9 @@ def test_each_pair_of_different_sets_is_listed_once(spark, as_if_large):
     docs = families()
     sets = {frozenset(shingles(text, 3)): doc_id for doc_id, text in reversed(docs)}
     expected = [
-        (*sorted([sets[left], sets[right]]), len(left & right), len(left & right) / len(left | right))
-        for left, right in combinations(sets, 2)
-        if is_similar(left, right, 0.85)
+        (*sorted([sets[one], sets[other]]), len(one & other), len(one & other) / len(one | other))
+        for one, other in combinations(sets, 2)
+        if is_similar(one, other, 0.85)
     ]
     assert len(expected) > 1000
     assert_rows(similar_pairs(documents(spark, docs), 3, 0.85, tile_entries=2000), expected)

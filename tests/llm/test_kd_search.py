@@ -32,7 +32,11 @@ def by_full_scan(rows, queries, k, metric):
 
 @pytest.mark.parametrize(
     ("metric", "kind", "dimensions", "scale"),
-    [("inner_product", "long", 3, 1), ("inner_product", "long", 40, 10**8), ("euclidean", "double", 4, 0.25)],
+    [
+        ("inner_product", "long", 3, 1),
+        ("inner_product", "long", 40, 10**8),
+        ("euclidean", "double", 4, 0.25),
+    ],
 )
 def test_the_best_vectors_are_those_of_a_full_scan(spark, metric, kind, dimensions, scale):
     points = np.random.default_rng(15).integers(-3, 4, (900, dimensions)) * scale

@@ -59,7 +59,8 @@ def test_planted_cases_are_caught_and_clean_documents_are_left_alone(spark, tmp_
         for name in ("source_mixing", "packing")
     )
     assert before / 2 < after < before
-    assert_rows(pieces.where("start = 0").select("doc_id"), stage_inputs["packing"].select("doc_id"))
+    packed = pieces.where("start = 0").select("doc_id")
+    assert_rows(packed, stage_inputs["packing"].select("doc_id"))
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

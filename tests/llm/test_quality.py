@@ -81,7 +81,8 @@ def test_a_score_is_the_length_weighted_mean_of_its_lines(spark, model):
     assert [data[line.start : line.end].decode() for line in row.lines] == lines
     assert row.lines[10].good > 0.9 > 0.1 > row.lines[-10].good
     lengths = [line.end - line.start for line in row.lines]
-    assert row.score == pytest.approx(np.average([line.good for line in row.lines], weights=lengths))
+    chances = [line.good for line in row.lines]
+    assert row.score == pytest.approx(np.average(chances, weights=lengths))
 
 
 def test_odd_rows_all_get_a_score(spark, model):

@@ -58,7 +58,7 @@ def test_backoff_scores(spark, archive, docs):
 def test_shuffled_shards(spark, archive, docs):
     found = queries.shuffled_shards(spark, archive)
     contents = [(doc_id, text.encode()) for doc_id, text in docs]
-    expected = [(doc_id, len(data) + 8, zlib.crc32(data), "rows", None) for doc_id, data in contents]
+    expected = [(id_, len(data) + 8, zlib.crc32(data), "rows", None) for id_, data in contents]
     assert_rows(found.drop("shard", "slot"), expected)
     sizes = dict(found.groupBy("shard").count().collect())
     assert sorted(sizes) == list(range(24)) and max(sizes.values()) - min(sizes.values()) <= 1

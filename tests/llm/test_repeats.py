@@ -49,7 +49,10 @@ def overlapping_texts():
 
 
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(st.text("ab\x00é", min_size=1, max_size=40), min_size=1, max_size=4), st.integers(1, 30))
+@given(
+    st.lists(st.text("ab\x00é", min_size=1, max_size=40), min_size=1, max_size=4),
+    st.integers(1, 30),
+)
 def test_merging_equals_sorting_all_suffixes(texts, depth):
     shards = [text.encode() for text in texts]
     transforms = [index_shard(np.frombuffer(shard, np.uint8), depth).transform for shard in shards]

@@ -96,8 +96,8 @@ class ChainModel:
             score = 0.01 + 0.98 * sums(now.good * shares, offsets)
             slope = np.repeat((score - labels) / (score * (1 - score)), lengths) * shares
             nudged = forward_backward(evidence + nudge * slope, coupling, offsets)
-            change = np.append((nudged.good - now.good) @ design, nudged.agreements - now.agreements)
-            return change / nudge + l2 * parameters
+            changes = (nudged.good - now.good) @ design, nudged.agreements - now.agreements
+            return np.append(*changes) / nudge + l2 * parameters
 
         parameters, mean, square = np.zeros((3, design.shape[1] + 1))
         for step in range(1, steps + 1):

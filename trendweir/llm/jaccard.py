@@ -136,8 +136,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each connected group.
 
-    Of rows that are equal in both id and text, one stays. Documents without words belong to no
-    group and stay. The rest is as in `near_duplicate_classes`.
+    If several rows have that id, one stays for each of their texts. Documents without words belong
+    to no group and stay. The rest is as in `near_duplicate_classes`.
     """
     key = ["doc_id", "text_hash"]
     classes = near_duplicate_classes(docs, shingle_words, threshold)

@@ -145,5 +145,5 @@ def _search_shard(k: int, metric: str, stored: pa.Table, block: pa.Table) -> pa.
             rows, *hits = tree.search(queries[some], own_ids[some], floors[some], k, metric)
             found.append((first + rows, *hits))
     rows, ids, scores = map(np.concatenate, zip(*found, strict=True))
-    asked = block.select(["key", "vec_id"]).take(rows)
-    return pa.table({"key": asked["key"], "query_id": asked["vec_id"], "vec_id": ids, "score": scores})
+    keys, query_ids = block["key"].take(rows), block["vec_id"].take(rows)
+    return pa.table({"key": keys, "query_id": query_ids, "vec_id": ids, "score": scores})

@@ -127,7 +127,9 @@ class Encoder:
         self._ids = np.zeros(0, dtype="<u4")
 
 
-def _plainer_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def _plainer_words(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fewer different words: fold an initial capital, and split a closing mark from its letters.
 
     A capital before a non-ASCII character stays, as the two might be composed into one letter.
