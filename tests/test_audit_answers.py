@@ -53,7 +53,11 @@ def test_reconcile_lake_and_topic(ask):
     topic = [message({"video_id": "v", "views": views}) for views in (2, "007", 9, "1.0")]
     assert_rows(
         ask("reconcile_lake_and_topic", trending_raw=lake, trending_messages=topic),
-        [("v", 1, 1, 0, "lake_only"), ("v", 2, 2, 1, "count_differs"), ("v", 9, 0, 1, "topic_only")],
+        [
+            ("v", 1, 1, 0, "lake_only"),
+            ("v", 2, 2, 1, "count_differs"),
+            ("v", 9, 0, 1, "topic_only"),
+        ],
     )
 
 

@@ -19,8 +19,8 @@ def chunked_graphs(request):
 
 
 def test_author_leaderboard_gives_ties_one_rank(ask):
-    shown = [("1", "x", "99"), ("1", "a", "30"), ("2", "a", "10"), ("3", "b", "40"), ("4", "c", "20")]
-    videos = [fetch(video, author=author, views=views) for video, author, views in shown]
+    shown = [("1", "x", 99), ("1", "a", 30), ("2", "a", 10), ("3", "b", 40), ("4", "c", 20)]
+    videos = [fetch(video, author=author, views=str(views)) for video, author, views in shown]
     assert_rows(
         ask("author_leaderboard", videos_raw=[*videos, fetch("4", 1, author="c", views="N/A")]),
         [("a", 2, 40, 1, 0.4, 0.8), ("b", 1, 40, 1, 0.4, 0.8), ("c", 1, 20, 3, 0.2, 1.0)],
@@ -42,7 +42,8 @@ def test_author_trending_rate(ask):
 
 
 def test_author_alias_groups_follow_chains(ask, chunked_graphs):
-    names = ["1e", "1b", "2b", "2d", "3d", "3a", "4a", "4c", "5z", (None, "y"), ("5", ""), ("4", "")]
+    names = ["1e", "1b", "2b", "2d", "3d", "3a", "4a", "4c", "5z"]
+    names += [(None, "y"), ("5", ""), ("4", "")]
     videos = [fetch(video, author=author) for video, author in names]
     expected = [(name, "a", 5, "c", 4) for name in "abcde"]
     loners = [("z", "z", 1, "z", 1), ("y", "y", 1, "y", 0)]
@@ -51,8 +52,8 @@ def test_author_alias_groups_follow_chains(ask, chunked_graphs):
 
 def test_video_daily_views(ask):
     videos = [fetch("v", hour, views=views) for hour, views in [(1, "9"), (23, "7"), (48, "5")]]
-    expected = [("v", day(0), True, 7, None), ("v", day(1), False, 7, 0), ("v", day(2), True, 5, -2)]
-    assert_rows(ask("video_daily_views", videos_raw=videos), expected)
+    days = [(day(0), True, 7, None), (day(1), False, 7, 0), (day(2), True, 5, -2)]
+    assert_rows(ask("video_daily_views", videos_raw=videos), [("v", *row) for row in days])
 
 
 def test_engagement_by_audience_size(ask):
@@ -100,7 +101,8 @@ def test_publish_hour_heatmap(ask):
 
 
 def test_category_title_keywords_need_three_videos(ask):
-    titled = [("10", "The song, song!"), ("10", "the SONG two"), ("10", "the song two"), ("20", "the")]
+    titled = [("10", "The song, song!"), ("10", "the SONG two"), ("10", "the song two")]
+    titled.append(("20", "the"))
     charts = [fetch(str(n), category=id_, title=title) for n, (id_, title) in enumerate(titled)]
     expected = [("Music", 1, "song", 3, 3, 4 / 3), ("Music", 2, "the", 3, 4, 1.0)]
     assert_rows(ask("category_title_keywords", trending_raw=charts), expected)
@@ -146,7 +148,8 @@ def test_chart_survival_does_not_count_an_unfinished_stay_as_lasting(ask, charts
 
 def test_chart_movers(ask):
     second = [("b", 1, 2, "up"), ("a", 2, 1, "down"), ("c", None, 3, "out")]
-    third = [("b", 1, 1, "same"), ("c", 2, None, "back"), ("d", 3, None, "new"), ("a", None, 2, "out")]
+    third = [("b", 1, 1, "same"), ("c", 2, None, "back"), ("d", 3, None, "new")]
+    third.append(("a", None, 2, "out"))
     expected = [(1, at(12), *move) for move in second] + [(1, at(24), *move) for move in third]
     assert_rows(ask("chart_movers", trending_raw=polls("abc", "ba", "bcd")), expected)
 
@@ -163,7 +166,8 @@ def test_search_term_top_authors(ask):
     searches = [search(1, "t", "wxxyz"), search(2, "t", "xy")]
     answers = [details(1, w="b", x="z", y="a", z=None), details(1, x="c"), details(2, x="c")]
     found = ask("search_term_top_authors", search_responses=searches, video_responses=answers)
-    assert_rows(found, [("t", 1, "c", 2, 1, 0.5), ("t", 2, "a", 1, 1, 0.25), ("t", 3, "b", 1, 1, 0.25)])
+    expected = [("t", 1, "c", 2, 1, 0.5), ("t", 2, "a", 1, 1, 0.25), ("t", 3, "b", 1, 1, 0.25)]
+    assert_rows(found, expected)
 
 
 def test_search_term_overlap(ask):
@@ -198,7 +202,7 @@ def test_post_video_mentions(ask):
 
 
 def test_listing_price_rollup(ask):
-    in_town = [listing(1, 10, 100, location="x", url="u"), listing(2, 30, 900, location="x", url="u")]
+    in_town = [listing(*row, location="x", url="u") for row in [(1, 10, 100), (2, 30, 900)]]
     assert_rows(
         ask("listing_price_rollup", listings_raw=[*in_town, listing(3, 0, 5, country=None)]),
         [
@@ -246,7 +250,8 @@ def test_listing_price_outliers_need_ten_peers_in_a_location(ask):
 
 
 def test_impute_year_by_location_needs_five_known_years(ask):
-    years = {("A", "five"): range(1901, 1906), ("A", "four"): range(1951, 1955), ("B", "x"): [2000] * 4}
+    years = {("A", "five"): range(1901, 1906), ("A", "four"): range(1951, 1955)}
+    years["B", "x"] = [2000] * 4
     known = [(*place, year) for place, listed in years.items() for year in listed]
     rows = [(*place, 1799) for place in years] + known
     listings = [listing(n, year=y, country=c, location=at_) for n, (c, at_, y) in enumerate(rows)]

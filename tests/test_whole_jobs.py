@@ -76,11 +76,13 @@ def test_from_json_responses_and_a_csv_file_to_reports(spark, space, tmp_path, r
     run("query author_leaderboard --lake ~/lake --warehouse ~/warehouse")
 
     table = space.warehouse.read
-    assert_rows(table("search_terms"), [("cats", 2, 1, 2, 1, 7, 0, 0), ("dogs", 2, 0, 0, 0, 0, 1, 3)])
+    terms = [("cats", 2, 1, 2, 1, 7, 0, 0), ("dogs", 2, 0, 0, 0, 0, 1, 3)]
+    assert_rows(table("search_terms"), terms)
     assert compaction.compacted_records(spark, space.lake, VIDEOS).count() == 3
     assert_rows(table("author_leaderboard"), [("someone", 1, 7, 1, 1.0, 1.0)])
     refused = read_parquet(spark, space.lake.quarantine("searches_responses"))
-    assert rows(refused.where("file LIKE '%all.jsonl'").select("fault")) == [("error",), ("malformed",)]
+    faults = refused.where("file LIKE '%all.jsonl'").select("fault")
+    assert rows(faults) == [("error",), ("malformed",)]
 
     unloaded = [(status, None) for status in ("header", "blank", "malformed", "bad_number")]
     unloaded += [("filtered", "A"), ("filtered", "B")]
@@ -106,8 +108,9 @@ def test_responses_are_found_however_they_are_laid_out(spark, tmp_path, whole_fi
 
 def test_routed_and_collected_records_share_one_raw_zone(spark, space, run):
     body = '[{"video_id": "a", "slot": "its own", "extra": [1]}, 7, {}]'
-    files = frame(spark, schemas.COLLECTOR_FILES, [(1, VIDEOS, at(), body), (2, "other", at(), body)])
-    searches = frame(spark, schemas.SEARCH_RESPONSES, [(9, at(), "cats", [{"id": {"videoId": "a"}}])])
+    printed, hit = [(1, VIDEOS, at(), body), (2, "other", at(), body)], {"id": {"videoId": "a"}}
+    files = frame(spark, schemas.COLLECTOR_FILES, printed)
+    searches = frame(spark, schemas.SEARCH_RESPONSES, [(9, at(), "cats", [hit])])
     details = frame(spark, schemas.VIDEO_RESPONSES, [(1, 9, at(), [{"id": "a"}])])
     for _ in range(2):
         collector_files.route_files(files, space.lake, None, feeds=[VIDEOS])

@@ -59,12 +59,13 @@ def _standardised_axes(rows: DataFrame) -> list[Column]:
 
 def _settled(rows: DataFrame, axes: list[Column], centres: list[list[float]]) -> DataFrame:
     """Take steps of k-means over all rows until the centres rest, and add each row's `segment`."""
+
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((axis - at) ** 2 for axis, at in zip(axes, centre, strict=True))
+
     while True:
         distances = [
-            F.struct(
-                sum((axis - at) ** 2 for axis, at in zip(axes, centre, strict=True)).alias("square"),
-                F.lit(number).alias("segment"),
-            )
+            F.struct(squared_distance(centre).alias("square"), F.lit(number).alias("segment"))
             for number, centre in enumerate(centres)
         ]
         assigned = rows.withColumn("segment", F.array_min(F.array(*distances))["segment"])

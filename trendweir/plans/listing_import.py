@@ -93,12 +93,15 @@ def import_report(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of some CSV files as `csv_line`, with its `file`. Large files are split."""
-    lines = spark.read.text(path)
-    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("csv_line"))
+    return spark.read.text(path).select("_metadata.file_path", "value").toDF("file", "csv_line")
 
 
 def load_faulty_export(
-    spark: SparkSession, path: str, quarantine: str, warehouse: Warehouse, min_area: float = MIN_AREA
+    spark: SparkSession,
+    path: str,
+    quarantine: str,
+    warehouse: Warehouse,
+    min_area: float = MIN_AREA,
 ) -> DataFrame:
     """Quarantine an export's broken lines, load both listing tables, and account for every line.
 
@@ -106,8 +109,8 @@ def load_faulty_export(
     'filtered', and that of any other is its status. The loaded figures come from the warehouse.
     """
     status = F.col("status")
-    classified = classify_lines(read_lines(spark, path))
-    lines = materialize(classified.withColumn("csv_line", F.when(status != "ok", F.col("csv_line"))))
+    faulty_text = F.when(status != "ok", F.col("csv_line"))
+    lines = materialize(classify_lines(read_lines(spark, path)).withColumn("csv_line", faulty_text))
     write_parquet(lines.where(status.isin(*_BROKEN)).select("file", "csv_line", status), quarantine)
     replace_listing_tables(lines.where(status == "ok")[EXPORT_FIELDS.names], warehouse, min_area)
 

@@ -66,10 +66,13 @@ def load_listings(
 ) -> None:
     """Replace both warehouse tables from a CSV export, which is parsed once."""
     with scratch_scope(spark):
-        replace_listing_tables(materialize(read_export(spark, path, multiline)), warehouse, min_area)
+        raw = materialize(read_export(spark, path, multiline))
+        replace_listing_tables(raw, warehouse, min_area)
 
 
-def replace_listing_tables(raw: DataFrame, warehouse: Warehouse, min_area: float = MIN_AREA) -> None:
+def replace_listing_tables(
+    raw: DataFrame, warehouse: Warehouse, min_area: float = MIN_AREA
+) -> None:
     """Replace both warehouse tables from the same rows."""
     with cached(large_listings(raw, min_area)) as large:
         warehouse.replace(LARGE_LISTINGS, large)

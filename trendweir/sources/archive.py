@@ -3,8 +3,6 @@
 Reports read it directly. Jobs are backfilled from it, as streams or as a series of deliveries.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

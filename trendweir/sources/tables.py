@@ -90,7 +90,9 @@ class BatchTable(BatchLog):
         numbers = range(self.batch_count()) if batches is None else map(self.number, batches)
         return self._load([self._folder(number) for number in numbers])
 
-    def read_partitions(self, is_wanted: Callable[[str], bool], first: float = math.inf) -> DataFrame:
+    def read_partitions(
+        self, is_wanted: Callable[[str], bool], first: float = math.inf
+    ) -> DataFrame:
         """The rows under the wanted values, as text, of the first partition column.
 
         No other folder is opened. With `first`, only so many batches count.
