@@ -9,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows, run_sql
 from trendweir.drills import failing_midway
@@ -93,6 +94,13 @@ def test_rows_that_a_repeated_task_inserted_twice_fail_the_load(spark, database,
     assert rows(database.read("things")) == [(1, "a")]
 
 
+def test_a_database_table_is_read_by_several_tasks(spark, database):
+    things = [(number, "a") for number in (None, *range(-20, 20))]
+    database.replace("things", frame(spark, SCHEMA, things))
+    assert_rows(database.read("things"), things)
+    assert database.read("things").select(F.spark_partition_id()).distinct().count() > 10
+
+
 def test_table_names_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="table name"):
         database.replace("things; DROP TABLE others", spark.range(1))

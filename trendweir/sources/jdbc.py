@@ -20,6 +20,9 @@ LEDGER = "loaded_batches"
 # A database serves far fewer connections than a cluster has tasks. Properties override these.
 _WRITE_DEFAULTS = {"numPartitions": "32", "batchsize": "10000"}
 
+# A prime, so that round numbers do not all leave the same remainder.
+_READ_CONNECTIONS = 13
+
 # Properties that steer Spark and mean nothing to the database.
 _SPARK_PROPERTIES = {"driver", "numPartitions", "batchsize", "createTableColumnTypes", "truncate"}
 
@@ -31,8 +34,18 @@ class IncompleteLoad(RuntimeError):
 def read_table(
     spark: SparkSession, url: str, table: str, properties: Mapping[str, str]
 ) -> DataFrame:
-    """Read a table back through one connection. It is meant for checks, not for bulk export."""
-    return spark.read.jdbc(url, _checked(table), properties=dict(properties))
+    """Read a table through several connections, each for one remainder of a column's values.
+
+    That is the first integer column, or else the length of the first text column.
+    """
+    whole = spark.read.jdbc(url, _checked(table), properties=dict(properties))
+    numbers = [_quoted(name) for name, kind in whole.dtypes if kind in ("int", "bigint")]
+    numbers += [f"LENGTH({_quoted(name)})" for name, kind in whole.dtypes if kind == "string"]
+    if not numbers:
+        return whole
+    share = f"ABS(MOD(COALESCE({numbers[0]}, 0), {_READ_CONNECTIONS}))"
+    shares = [f"{share} = {number}" for number in range(_READ_CONNECTIONS)]
+    return spark.read.jdbc(url, table, predicates=shares, properties=dict(properties))
 
 
 def write_table(rows: DataFrame, url: str, table: str, properties: Mapping[str, str]) -> None:
