@@ -1,10 +1,10 @@
 """Joins of many rows to one, in which a single key may hold a large share of the rows."""
 
+import json
 import re
 from collections.abc import Sequence
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +71,9 @@ def salted_join(
         return join_groups(rows, table, keys, how)
 
     # `hot_keys` bounds the size of this table.
-    listed = pa.table({"_hot_key": list(shares), "_shares": list(shares.values())})
-    hot = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    listed = json.dumps([{"_hot_key": key, "_shares": count} for key, count in shares.items()])
+    entries = F.from_json(F.lit(listed), "array<struct<_hot_key: long, _shares: long>>")
+    hot = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.inline(entries)))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
