@@ -107,7 +107,7 @@ def test_responses_are_found_however_they_are_laid_out(spark, tmp_path, whole_fi
 
 
 def test_routed_and_collected_records_share_one_raw_zone(spark, space, run):
-    body = '[{"video_id": "a", "slot": "its own", "extra": [1]}, 7, {}]'
+    body = '[{"video_id": "a", "slot": "its own", "search_term": "its own"}, 7, {}]'
     printed, hit = [(1, VIDEOS, at(), body), (2, "other", at(), body)], {"id": {"videoId": "a"}}
     files = frame(spark, schemas.COLLECTOR_FILES, printed)
     searches = frame(spark, schemas.SEARCH_RESPONSES, [(9, at(), "cats", [hit])])

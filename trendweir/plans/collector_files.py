@@ -81,6 +81,8 @@ def route_files(
                 "slot",
                 F.col("landed_at").alias("fetched_at"),
                 "landed_at",
+                F.lit(None).cast("long").alias("run_id"),
+                F.lit(None).cast("string").alias("search_term"),
             )
             lake.land_json(records, batch)
             if broker:

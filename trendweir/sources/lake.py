@@ -90,7 +90,8 @@ class Lake:
         overrule any keys of the same names.
         """
         added = F.struct(*records.drop("feed", "record").columns)
-        ending = F.substr(F.to_json(added, {"timestampFormat": EXACT_TIME}), F.lit(2))
+        options = {"timestampFormat": EXACT_TIME, "ignoreNullFields": "false"}
+        ending = F.substr(F.to_json(added, options), F.lit(2))
         opening = F.left("record", F.length("record") - 1)
         line = F.concat(opening, F.when(opening == "{", "").otherwise(","), ending)
         day = utc_day(F.col("landed_at")).alias("landed_day")

@@ -12,7 +12,7 @@ _DAY = "filed_day"
 
 
 class Timeline(BatchTable):
-    """Batches of rows, each filed under the UTC day of its `time` column."""
+    """Batches of rows, each filed under the UTC day of its `time` column, which is never null."""
 
     def __init__(self, spark: SparkSession, path: str, time: str) -> None:
         super().__init__(spark, path, partition_by=[_DAY])
