@@ -86,6 +86,11 @@ def test_calibration_finds_the_temperature_that_made_the_labels():
     assert best_temperature(logits, labels) == pytest.approx(3, rel=0.05)
 
 
+def test_more_languages_than_the_model_may_hold_are_refused(spark):
+    with pytest.raises(ValueError, match="different values"):
+        fit_language_model(frame(spark, LABELLED, [("ka", str(number)) for number in range(300)]))
+
+
 def test_without_examples_no_language_is_known(spark, model):
     ignorant = fit_language_model(frame(spark, LABELLED, []))
     docs = documents(spark, [(1, "ka")])

@@ -23,6 +23,9 @@ UNDETERMINED = "und"
 # The most documents of one language that the weights and the temperature are fitted on.
 SAMPLE_PER_LANGUAGE = 1000
 
+# A language's weights take 1 MB, so this bounds the model. More labels than this are refused.
+MAX_LANGUAGES = 256
+
 _LONGEST_NGRAM = 4
 _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
@@ -68,7 +71,10 @@ def fit_language_model(
     """
     labelled = docs.select(F.make_valid_utf8("text").alias("text"), "lang")
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
+    texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = dict(texts.take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang holds more than {MAX_LANGUAGES} different values")
     languages = tuple(sorted(sizes))
     if not languages:
         return LanguageModel((), np.ones(_FEATURES), np.zeros((0, _FEATURES)), 1.0)

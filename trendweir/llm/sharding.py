@@ -3,7 +3,8 @@
 The first pass scatters the records by hash into buckets that fit in memory. The second puts each
 bucket in Fisher-Yates order and writes it. One bucket after the other, that is a uniform
 permutation of the corpus (Rao 1961, Sandelius 1962), and the shards are equal stretches of it. The
-records are shuffled between executors once, and no source or text can make a bucket larger.
+records are shuffled between executors once. Only rows of equal identity must share a bucket, so a
+large source or many copies of a text make none larger.
 """
 
 import math
