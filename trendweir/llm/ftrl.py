@@ -4,12 +4,16 @@ The learner is FTRL-Proximal (McMahan et al., "Ad click prediction: a view from
 the calibration is temperature scaling (Guo et al., "On calibration of modern neural networks").
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from trendweir.llm.arrays import offsets_of, owners, ranges, ranked, sums
+from trendweir.llm.arrays import offsets_of, owners, ranked, sums
+
+# The columns and values of one sparse row.
+Example = tuple[np.ndarray, np.ndarray]
 
 
 class SparseRows(NamedTuple):
@@ -19,11 +23,12 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
-    def take(self, rows: np.ndarray) -> Self:
-        """The matrix of these rows."""
-        lengths = np.diff(self.offsets)[rows]
-        entries = ranges(self.offsets[rows], lengths)
-        return type(self)(self.columns[entries], self.values[entries], offsets_of(lengths))
+    @classmethod
+    def stacked(cls, rows: Sequence[Example]) -> Self:
+        """The matrix of one or more rows."""
+        columns, values = zip(*rows, strict=True)
+        offsets = offsets_of(np.array([len(row) for row in columns]))
+        return cls(np.concatenate(columns), np.concatenate(values), offsets)
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
         """Each row's product with each class's row of weights."""
@@ -49,7 +54,7 @@ class Ftrl:
     batch_rows: int = 32
 
     def fit(
-        self, examples: SparseRows, labels: np.ndarray, shape: tuple[int, int], seed: int = 0
+        self, examples: Sequence[Example], labels: np.ndarray, shape: tuple[int, int], seed: int = 0
     ) -> np.ndarray:
         """The weights, by class and column. The L1 penalty leaves most of them exactly zero."""
         gradient_sums, squares = np.zeros(shape), np.zeros(shape)
@@ -58,7 +63,7 @@ class Ftrl:
             shuffled = random.permutation(len(labels))
             for first in range(0, len(labels), self.batch_rows):
                 rows = shuffled[first : first + self.batch_rows]
-                batch = examples.take(rows)
+                batch = SparseRows.stacked([examples[row] for row in rows])
                 active, local = ranked(batch.columns)
                 before = squares[:, active]
                 weights = self._leader(gradient_sums[:, active], before)

@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendweir.llm.arrays import counted, list_column, offsets_of, owners, sums
-from trendweir.llm.ftrl import Ftrl, SparseRows, best_temperature, softmax
+from trendweir.llm.arrays import counted, list_column, owners, sums
+from trendweir.llm.ftrl import Example, Ftrl, SparseRows, best_temperature, softmax
 from trendweir.llm.shipping import broadcast_model
 from trendweir.llm.texts import code_points, small_batches
 
@@ -80,19 +80,17 @@ def fit_language_model(
         return LanguageModel((), np.ones(_FEATURES), np.zeros((0, _FEATURES)), 1.0)
 
     idf = _inverse_document_frequencies(labelled)
-    sample = _sampled_features(labelled, sizes, sample_per_language, seed)
-    counts = SparseRows(
-        pc.list_flatten(sample["features"]).to_numpy(),
-        pc.list_flatten(sample["counts"]).to_numpy(),
-        offsets_of(pc.list_value_length(sample["features"]).to_numpy()),
-    )
-    examples = _tf_idf(counts, idf)
-    labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-    is_held_back = sample["place"].to_numpy() % _CALIBRATION_STRIDE == 0
-    shown, held_back = np.flatnonzero(~is_held_back), np.flatnonzero(is_held_back)
-
-    weights = learner.fit(examples.take(shown), labels[shown], (len(languages), _FEATURES), seed)
-    temperature = best_temperature(examples.take(held_back).logits(weights), labels[held_back])
+    sample = _featurized(_sample(labelled, sizes, sample_per_language, seed), idf)
+    shown = [key for key in sorted(sample) if key[0] % _CALIBRATION_STRIDE]
+    held_back = sorted(sample.keys() - shown)
+
+    def labels(keys: list[tuple[int, str]]) -> np.ndarray:
+        return np.array([languages.index(lang) for _, lang in keys], dtype=np.int64)
+
+    shape = len(languages), _FEATURES
+    weights = learner.fit([sample[key] for key in shown], labels(shown), shape, seed)
+    logits = [SparseRows.stacked([sample[key]]).logits(weights) for key in held_back]
+    temperature = best_temperature(np.reshape(logits, (-1, len(languages))), labels(held_back))
     return LanguageModel(languages, idf, weights, temperature)
 
 
@@ -182,23 +180,30 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))).astype(np.float32)
 
 
-def _sampled_features(docs: DataFrame, sizes: dict[str, int], wanted: int, seed: int) -> pa.Table:
-    """The n-gram counts of the `wanted` texts of lowest hash in each language, in that order."""
-
-    def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            features, counts, offsets = _ngram_counts(batch["text"])
-            lists = (list_column(flat.astype(np.int32), offsets) for flat in (features, counts))
-            names = ["lang", "place", "features", "counts"]
-            yield pa.record_batch([batch["lang"], batch["place"], *lists], names)
-
+def _sample(docs: DataFrame, sizes: dict[str, int], wanted: int, seed: int) -> DataFrame:
+    """The `wanted` texts of lowest hash in each language, with their `place` among them."""
     # A generous threshold on the hash spares the shuffle nearly all texts.
     shares = {lang: (1.2 * wanted + 30) / size for lang, size in sizes.items()}
     share = F.create_map(*(F.lit(item) for pair in shares.items() for item in pair))[F.col("lang")]
     drawn = docs.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     likely = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).dropDuplicates(["lang", "draw"])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = likely.withColumn("place", place).where(F.col("place") <= wanted)
-    schema = "lang string, place int, features array<int>, counts array<int>"
-    sample = chosen.mapInArrow(featurize, schema).toArrow()
-    return sample.sort_by([("place", "ascending"), ("lang", "ascending")])
+    return likely.withColumn("place", place).where(F.col("place") <= wanted)
+
+
+def _featurized(sample: DataFrame, idf: np.ndarray) -> dict[tuple[int, str], Example]:
+    """The features of each sampled text by place and language, as views of what was collected."""
+
+    def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _BATCH_BYTES):
+            features, values, offsets = _tf_idf(_ngram_counts(batch["text"]), idf)
+            lists = list_column(features.astype(np.int32), offsets), list_column(values, offsets)
+            names = ["place", "lang", "features", "values"]
+            yield pa.record_batch([batch["place"], batch["lang"], *lists], names)
+
+    schema = "place int, lang string, features array<int>, values array<float>"
+    columns = sample.mapInArrow(featurize, schema).toArrow().columns
+    return {
+        (place.as_py(), lang.as_py()): (features.values.to_numpy(), values.values.to_numpy())
+        for place, lang, features, values in zip(*columns, strict=True)
+    }
