@@ -139,19 +139,14 @@ def drop_near_duplicates(
     If several rows have that id, one stays for each of their texts. Documents without words belong
     to no group and stay. The rest is as in `near_duplicate_classes`.
     """
-    key = ["doc_id", "text_hash"]
     classes = near_duplicate_classes(docs, shingle_words, threshold)
+    # The hash of a long is one-to-one and never null, so both steps can share one shuffle on it.
+    key = ["id_hash", "text_hash"]
+    id_hash = F.xxhash64(F.col("doc_id").cast("long")).alias("id_hash")
     losers = classes.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keyed = docs.select(
-        F.struct(
-            F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-        ).alias("key"),
-        F.struct("*").alias("row"),
-    )
-    kept = keyed.dropDuplicates(["key"]).join(
-        losers.select(F.struct(*key).alias("key"), F.lit(True).alias("lost")), "key", "left"
-    )
-    return kept.where(F.col("lost").isNull()).select("row.*")
+    keyed = docs.select(id_hash, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    kept = keyed.join(losers.select(id_hash, "text_hash"), key, "left_anti")
+    return kept.dropDuplicates(key).select("row.*")
 
 
 def _exact(threshold: float) -> Fraction:
