@@ -82,8 +82,9 @@ def test_texts_and_ngrams_are_each_shuffled_once(spark, data_dir):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300))))
-def test_packed_numbers_come_back(rows):
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300))), st.integers(1, 50))
+def test_packed_numbers_come_back(short_rows, repeats):
+    rows = [row * repeats for row in short_rows]
     numbers = np.array([number for row in rows for number in row], dtype=np.int64)
     offsets = offsets_of(np.array([len(row) for row in rows], dtype=np.int64))
     unpacked, unpacked_offsets = unpack_numbers(pack_numbers(numbers, offsets))

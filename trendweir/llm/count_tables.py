@@ -12,6 +12,8 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
 from trendweir.llm.arrays import binary_column, bytes_of, offsets_of, owners, run_offsets
@@ -19,6 +21,12 @@ from trendweir.llm.blocks import Blocks, Columns
 
 Measures = dict[str, np.ndarray]
 
+# Rows of packed numbers are worth compressing if they have this many bytes on average.
+_COMPRESS_FROM = 256
+
+# This byte ends a compressed row. No LEB128 code ends with it.
+_COMPRESSED = b"\x80"
+
 
 @dataclass(frozen=True)
 class CountLayout:
@@ -132,11 +140,19 @@ def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
         codes[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) * np.uint8(0x80)
         longer = np.flatnonzero(goes_on)
         places, rest = places[longer] + 1, rest[longer] >> 7
-    return binary_column(codes, starts[offsets])
+    rows = binary_column(codes, starts[offsets])
+    if len(codes) < _COMPRESS_FROM * len(rows):
+        return rows
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(row) + _COMPRESSED for row in rows.to_pylist()], pa.binary())
 
 
 def unpack_numbers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers and offsets that `pack_numbers` was given."""
+    if pc.any(pc.ends_with(column, _COMPRESSED)).as_py():
+        expand = zstandard.ZstdDecompressor().decompress
+        rows = column.to_pylist()
+        column = pa.array([expand(row[:-1]) if row.endswith(_COMPRESSED) else row for row in rows])
     codes, byte_offsets = bytes_of(column)
     lasts = np.flatnonzero(codes < 0x80)
     numbers = codes[lasts].astype(np.int64)
