@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows, run_sql
-from trendweir.drills import failing_midway
+from trendweir.drills import Outage
 from trendweir.plans import listings, queries
 from trendweir.sources import jdbc
 from trendweir.sources.archive import read_table, stream_table
@@ -46,7 +46,7 @@ def test_replacing_changes_rows_and_columns(spark, warehouse):
 def test_a_replace_that_fails_midway_leaves_the_previous_rows(spark, warehouse):
     warehouse.replace("things", frame(spark, SCHEMA, [(1, "old")]))
     with pytest.raises(PySparkException, match="Outage"):
-        warehouse.replace("things", failing_midway(frame(spark, SCHEMA, [(2, "new")])))
+        warehouse.replace("things", Outage.amid(frame(spark, SCHEMA, [(2, "new")])))
     assert rows(warehouse.read("things")) == [(1, "old")]
 
 

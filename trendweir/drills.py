@@ -34,6 +34,13 @@ log = logging.getLogger(__name__)
 class Outage(RuntimeError):
     """The failure that a drill causes."""
 
+    @classmethod
+    def amid(cls, rows: DataFrame) -> DataFrame:
+        """The rows, followed by a task that fails while they are being written."""
+        failure = F.raise_error(f"{cls.__name__}: drill: the write breaks off")
+        last = rows.sparkSession.range(1, numPartitions=1).where(failure.isNull())
+        return rows.union(last.select(*(F.lit(None).cast(field.dataType) for field in rows.schema)))
+
 
 class Fault(Enum):
     """When a write fails."""
@@ -43,13 +50,6 @@ class Fault(Enum):
     AFTER_WRITE = auto()
 
 
-def failing_midway(rows: DataFrame) -> DataFrame:
-    """The rows, followed by a task that fails while they are being written."""
-    failure = F.raise_error(f"{Outage.__name__}: drill: the write breaks off")
-    last = rows.sparkSession.range(1, numPartitions=1).where(failure.isNull())
-    return rows.union(last.select(*(F.lit(None).cast(field.dataType) for field in rows.schema)))
-
-
 class UnreliableWarehouse(FolderWarehouse):
     """A warehouse whose first write to one table fails."""
 
@@ -74,7 +74,7 @@ class UnreliableWarehouse(FolderWarehouse):
         fault = self._pending.pop(table, None)
         if fault is Fault.BEFORE_WRITE:
             raise Outage(f"drill: {table} cannot be written")
-        yield failing_midway(rows) if fault is Fault.MID_WRITE else rows
+        yield Outage.amid(rows) if fault is Fault.MID_WRITE else rows
         if fault is Fault.AFTER_WRITE:
             raise Outage(f"drill: the write to {table} is not acknowledged")
 
@@ -83,7 +83,7 @@ class InterruptedBroker(FolderBroker):
     """A broker on which every publish breaks off midway."""
 
     def publish(self, messages: DataFrame, batch: str) -> None:
-        super().publish(failing_midway(messages), batch)
+        super().publish(Outage.amid(messages), batch)
 
 
 def warehouse_refresh(spark: SparkSession, archive: str) -> DataFrame:
