@@ -44,7 +44,6 @@ from trendweir.llm.arrays import (
     ranked,
     run_offsets,
     scramble,
-    sums,
     true_runs,
 )
 from trendweir.llm.blocks import BLOCK_BYTES, Blocks, Columns, column_named
@@ -65,7 +64,7 @@ _MERGE_BYTES = 96 * 1024
 
 _LAST_ID = np.iinfo(np.int64).max
 _PASSAGES = "home long, sliced boolean, block long, start long, doc_id long, passage binary"
-_MARKS = "block long, start long, end long, doc_id long, undecided binary"
+_MARKS = "block long, doc_id long, length long, undecided binary, start_list array<long>"
 
 
 def find_repeats(
@@ -248,17 +247,16 @@ def _mark_homes(passages: pa.Table, min_bytes: int) -> pa.Table:
     firsts = np.concatenate([run_starts, open_starts])
     lasts = np.concatenate([run_ends - 1, open_starts])
     row = np.searchsorted(offsets, firsts, "right") - 1
-    shift = start[row] - offsets[row]
     sent = np.repeat([0, min_bytes], [len(run_starts), len(open_starts)])
-    return pa.table(
-        {
-            "block": block[row],
-            "start": firsts + shift,
-            "end": lasts + shift + min_bytes,
-            "doc_id": doc_id[row],
-            "undecided": binary_column(data[ranges(firsts, sent)], offsets_of(sent)),
-        }
-    )
+    alike = {
+        "block": block[row],
+        "doc_id": doc_id[row],
+        "length": lasts - firsts + min_bytes,
+        "undecided": binary_column(data[ranges(firsts, sent)], offsets_of(sent)),
+    }
+    # However often a document repeats a window, it sends one row for it.
+    marks = pa.table({**alike, "start": firsts + start[row] - offsets[row]})
+    return marks.group_by(list(alike), use_threads=False).aggregate([("start", "list")])
 
 
 def _earliest_holders(passages: pa.ChunkedArray, doc_id: np.ndarray, min_bytes: int) -> np.ndarray:
@@ -289,15 +287,17 @@ def _earliest_holders(passages: pa.ChunkedArray, doc_id: np.ndarray, min_bytes:
 def _decided(marks: DataFrame) -> DataFrame:
     """The marked spans, and each undecided window that another slice holds under a smaller id."""
     is_span = F.length("undecided") == 0
-    rivals = Window.partitionBy("undecided", F.when(is_span, F.col("block")))
+    rivals = Window.partitionBy("undecided", F.when(is_span, F.xxhash64("block", "start_list")))
     judged = marks.withColumn("earliest", F.min("doc_id").over(rivals))
     repeated = judged.where(is_span | (F.col("earliest") < F.col("doc_id")))
-    return repeated.select("block", "start", "end")
+    return repeated.select("block", "length", "start_list")
 
 
 def _remove(whole_characters: bool, documents: pa.Table, spans: pa.Table) -> Columns:
     data, offsets = bytes_of(documents["text"])
-    starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
+    starts = pc.list_flatten(spans["start_list"]).to_numpy()
+    occurrences = pc.list_value_length(spans["start_list"]).to_numpy()
+    ends = starts + np.repeat(spans["length"].to_numpy(), occurrences)
     if whole_characters:
         is_inside = np.append((data & 0xC0) == 0x80, False)
         is_inside[offsets] = False
