@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     words_of,
 )
 from tests.support import assert_rows
+from trendweir.llm import jaccard
 from trendweir.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 
 
@@ -68,6 +69,34 @@ def test_classes_are_those_of_all_pairs(spark, n, threshold, sizes):
     assert_rows(columns, classes_by_all_pairs(docs, n, threshold))
 
 
+@pytest.mark.parametrize(("n", "threshold", "tile_entries"), [(3, 0.9, 400), (5, 0.8, 1500)])
+def test_groups_are_the_same_without_counting_links(spark, n, threshold, tile_entries, as_if_large):
+    docs = families() + odd_documents()
+    found = near_duplicate_classes(
+        documents(spark, docs), n, threshold, tile_entries=tile_entries, count_links=False
+    )
+    assert "n_links" not in found.columns
+    expected = [row[:3] for row in classes_by_all_pairs(docs, n, threshold)]
+    assert_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
+
+
+def test_a_large_group_is_connected_with_a_few_visits_for_each_member(spark, monkeypatch):
+    chance = random.Random(3)
+    popular = prose(chance, 130)
+    docs = [(doc_id, edited(chance, popular, 1)) for doc_id in range(1000)]
+    visits, seat = [], jaccard._seats
+
+    def counting(hosts, guests):
+        visits.append(guests.count())
+        return seat(hosts, guests)
+
+    monkeypatch.setattr(jaccard, "_seats", counting)
+    # That makes 100 blocks, of which the whole product would send each member to half.
+    found = near_duplicate_classes(documents(spark, docs), tile_entries=1280, count_links=False)
+    assert_rows(found.select("component_id").distinct(), [(0,)])
+    assert sum(visits) < 3 * len(docs)
+
+
 def test_each_pair_of_different_sets_is_listed_once(spark, as_if_large):
     docs = families()
     sets = {frozenset(shingles(text, 3)): doc_id for doc_id, text in reversed(docs)}
@@ -86,9 +115,10 @@ def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     assert_rows(similar_pairs(documents(spark, docs), 1, 0.9), [(1, 2, 9, 0.9)])
 
 
-def test_one_document_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("skip_connected", [False, True])
+def test_one_document_of_each_group_stays_with_its_columns(spark, skip_connected):
     table = with_clashing_columns(documents(spark, odd_documents()))
-    kept = drop_near_duplicates(table)
+    kept = drop_near_duplicates(table, skip_connected=skip_connected)
     assert kept.columns == table.columns
     stay = [-5, 9000, 9001, 9002, 9003, 9005, 9006, 9007, 9008, 9009, 9011, 9012, None, None]
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in stay])

@@ -11,8 +11,9 @@ overlap in `t * (a + b) / (1 + t)`, so nearly all of that product need not be co
    a row of a fitting size there has one of them in its prefix too.
 4. Each block is multiplied with itself and with its visitors, a bounded lane of them per task.
 
-A group of near copies is spread over as many tiles as it needs. Its pairs are counted, which takes
-quadratic arithmetic, but `near_duplicate_classes` never emits them.
+A group of near copies is spread over as many tiles as it needs, and `near_duplicate_classes` never
+emits its pairs. Counting them takes quadratic work. Without `count_links`, rows that are already
+connected do not meet again, and the work for a closely linked group is about linear.
 
 Words are runs of anything but ASCII white space, with A to Z read as lower case. A document's set
 holds the 64-bit hashes of its distinct shingles, and a text of fewer words than a shingle is one
@@ -20,6 +21,7 @@ shingle. A null or blank text has an empty set, which is similar to nothing.
 """
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -68,12 +70,14 @@ def near_duplicate_classes(
     threshold: float = 0.8,
     block_bytes: int = BLOCK_BYTES,
     tile_entries: int = TILE_ENTRIES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose similarity is at least `threshold`, and name the connected groups.
 
     Each input row gives `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead
     to, its own included), `n_links` (the other rows that it is linked to), `representative_id`
-    (the smallest id with the very same set) and `text_hash` (the `xxhash64` of its text).
+    (the smallest id with the very same set) and `text_hash` (the `xxhash64` of its text). Without
+    `count_links` there is no `n_links`, and the same groups are found from fewer comparisons.
 
     Every row is a document, so repeated rows are linked to each other. A null id takes part but
     names a group only if no other does. Other columns are ignored, and no rows give no rows.
@@ -84,10 +88,8 @@ def near_duplicate_classes(
     with scratch_scope(spark):
         matrix = _incidence_matrix(docs, shingle_words, least, block_bytes)
         sets = _distinct_sets(matrix)
-        summaries = _tiles(matrix, sets, least, tile_entries).applyInArrow(
-            lambda tile: link_summary(tile, least), "signature binary, leader binary, n_linked long"
-        )
-        classes = _classes(sets, materialize(summaries))
+        product = _Product(matrix, _row_blocks(sets, tile_entries), least, tile_entries)
+        classes = _classes(sets, product.all_links() if count_links else product.connecting_links())
         members = matrix.select("doc_id", "text_hash", "n_shingles", "signature")
         result = attach(members, classes, ["signature"]).select(
             "doc_id",
@@ -97,7 +99,7 @@ def near_duplicate_classes(
             F.coalesce("first_id", "doc_id").alias("representative_id"),
             "text_hash",
         )
-        return materialize(result, result_path)
+        return materialize(result if count_links else result.drop("n_links"), result_path)
 
 
 def similar_pairs(
@@ -118,7 +120,9 @@ def similar_pairs(
     with scratch_scope(spark):
         identified = docs.where(F.col("doc_id").isNotNull())
         matrix = _incidence_matrix(identified, shingle_words, least, block_bytes)
-        pairs = _tiles(matrix, _distinct_sets(matrix), least, tile_entries).applyInArrow(
+        placed = _row_blocks(_distinct_sets(matrix), tile_entries)
+        tiles = _Product(matrix, placed, least, tile_entries).all_tiles()
+        pairs = tiles.applyInArrow(
             lambda tile: linked_pairs(tile, least),
             "left_id long, right_id long, n_common long, n_union long",
         )
@@ -132,14 +136,17 @@ def similar_pairs(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, skip_connected: bool = False
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each connected group.
 
     If several rows have that id, one stays for each of their texts. Documents without words belong
     to no group and stay. The rest is as in `near_duplicate_classes`.
+
+    `skip_connected` keeps the same documents without comparing those already in one group. It takes
+    more Spark jobs, and is meant for corpora in which one group holds very many different texts.
     """
-    classes = near_duplicate_classes(docs, shingle_words, threshold)
+    classes = near_duplicate_classes(docs, shingle_words, threshold, count_links=not skip_connected)
     # The hash of a long is one-to-one and never null, so both steps can share one shuffle on it.
     key = ["id_hash", "text_hash"]
     id_hash = F.xxhash64(F.col("doc_id").cast("long")).alias("id_hash")
@@ -244,66 +251,141 @@ def _row_blocks(sets: DataFrame, tile_entries: int) -> DataFrame:
     return materialize(rows.withColumn("block", block).drop("home", "parts"))
 
 
-def _visits(prefixes: DataFrame, threshold: Fraction, tile_entries: int) -> DataFrame:
-    """The (signature, block, lane) of each set that must be compared with another block.
+@dataclass(frozen=True)
+class _Product:
+    """An incidence matrix times its transpose, once its sets are `placed` in row blocks.
 
-    Prefixes are joined block to block, so a column that a large group shares yields a row for
-    each pair of its blocks, not of its documents.
+    A posting lists the `sets` of a `block` that have a `column` in their prefix, with the `least`
+    and `most` of their sizes. A call takes the `sets` of a posting in block `origin` to another
+    posting of that column. So a column that a large group shares makes rows for blocks, never for
+    pairs of documents.
     """
-    part, whole = threshold.numerator, threshold.denominator
-    entries = prefixes.repartition("block").withColumn("column", F.explode("prefix"))
-    postings = entries.groupBy("block", "column")
-    guests = postings.agg(
-        F.collect_list(F.struct("signature", "n_shingles", "weight")).alias("sets")
-    ).withColumnRenamed("block", "origin")
-    hosts = postings.agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-
-    def fits(guest: Column) -> Column:
-        size = guest["n_shingles"]
-        return (size * whole >= F.col("least") * part) & (size * part <= F.col("most") * whole)
-
-    parties = (
-        guests.join(hosts, "column")
-        .where(F.col("origin") < F.col("block"))
-        .groupBy("block", "origin")
-        .agg(F.array_distinct(F.flatten(F.collect_set(F.filter("sets", fits)))).alias("sets"))
+
+    matrix: DataFrame
+    placed: DataFrame
+    threshold: Fraction
+    tile_entries: int
+
+    def all_tiles(self) -> GroupedData:
+        """Tiles in which each pair of similar sets meets exactly once."""
+        postings = self._postings()
+        guests = postings.select(F.col("block").alias("origin"), "column", "sets")
+        calls = guests.join(postings.drop("sets"), "column").where(F.col("origin") < F.col("block"))
+        return self._tiles(self._per_set("shared"), _seats(self.placed, self._visits(calls)))
+
+    def all_links(self) -> DataFrame:
+        """The summaries of all links."""
+        return self._summaries(self.all_tiles())
+
+    def connecting_links(self) -> DataFrame:
+        """The summaries of enough links to connect all that the whole product would connect.
+
+        At first a set calls only on the next block of each of its columns, which is enough to
+        chain the blocks of a large group together. The calls that were skipped are then made only
+        between sets that are still apart, from the smaller group to the larger.
+        """
+        along = Window.partitionBy("column")
+        neighbours = {
+            "host": F.lead(F.struct("block", "least", "most")).over(along.orderBy("block")),
+            "n_blocks": F.count("*").over(along),
+        }
+        postings = materialize(self._postings().withColumns(neighbours).where("n_blocks > 1"))
+        calls = postings.select(F.col("block").alias("origin"), "sets", "host.*")
+        seats = _seats(self.placed, self._visits(calls.where(F.col("block").isNotNull())))
+        near = self._summaries(self._tiles(self._per_set("shared"), seats))
+
+        visits = self._visits(_calls_between_groups(postings.where("n_blocks > 2"), _labels(near)))
+        hosts = self.placed.join(visits.select("block").distinct(), "block")
+        # Residents meet each other in lane 0, and they already have.
+        seats = materialize(_seats(hosts, visits).withColumn("lane", F.col("lane") + 1))
+        seated = self._per_set("shared").join(seats, "signature", "left_semi")
+        return near.unionByName(self._summaries(self._tiles(seated, seats)))
+
+    def _per_set(self, column: str) -> DataFrame:
+        linkable = self.matrix.where(F.col("home").isNotNull())
+        return linkable.select("signature", "n_shingles", column).dropDuplicates(["signature"])
+
+    def _postings(self) -> DataFrame:
+        prefixes = self._per_set("prefix").join(self.placed, "signature")
+        return _posted(prefixes.repartition("block").withColumn("column", F.explode("prefix")))
+
+    def _visits(self, calls: DataFrame) -> DataFrame:
+        """The (signature, block, lane) of each calling set whose size fits the posting called."""
+        part, whole = self.threshold.numerator, self.threshold.denominator
+
+        def fits(guest: Column) -> Column:
+            size = guest["n_shingles"]
+            return (size * whole >= F.col("least") * part) & (size * part <= F.col("most") * whole)
+
+        parties = calls.groupBy("block", "origin").agg(
+            F.array_distinct(F.flatten(F.collect_set(F.filter("sets", fits)))).alias("sets")
+        )
+        weight = F.aggregate("sets.weight", F.lit(0).cast("long"), lambda total, one: total + one)
+        queue = Window.partitionBy("block").orderBy("origin")
+        lane = F.floor((F.sum(weight).over(queue) - weight) / self.tile_entries)
+        guest = F.explode("sets.signature").alias("signature")
+        return materialize(parties.withColumn("lane", lane).select(guest, "block", "lane"))
+
+    def _tiles(self, rows: DataFrame, seats: DataFrame) -> GroupedData:
+        named = rows.join(self.placed.select("signature", "first_id", "copies"), "signature")
+        return named.join(seats, "signature").groupBy("block", "lane")
+
+    def _summaries(self, tiles: GroupedData) -> DataFrame:
+        threshold, schema = self.threshold, "signature binary, leader binary, n_linked long"
+        return materialize(tiles.applyInArrow(lambda tile: link_summary(tile, threshold), schema))
+
+
+def _posted(entries: DataFrame, *details: str) -> DataFrame:
+    """Gather the entries of prefixes into postings."""
+    return entries.groupBy("block", "column").agg(
+        F.collect_list(F.struct("signature", "n_shingles", "weight", *details)).alias("sets"),
+        F.min("n_shingles").alias("least"),
+        F.max("n_shingles").alias("most"),
     )
-    weight = F.aggregate("sets", F.lit(0).cast("long"), lambda total, one: total + one["weight"])
-    queue = Window.partitionBy("block").orderBy("origin")
-    lane = F.floor((F.sum(weight).over(queue) - weight) / tile_entries)
-    visits = parties.withColumn("lane", lane)
-    return visits.select(F.explode("sets.signature").alias("signature"), "block", "lane")
 
 
-def _tiles(
-    matrix: DataFrame, sets: DataFrame, threshold: Fraction, tile_entries: int
-) -> GroupedData:
-    """The rows of the tiles that have to be multiplied, grouped by tile."""
-    placed = _row_blocks(sets, tile_entries)
-    linkable = matrix.where(F.col("home").isNotNull())
+def _calls_between_groups(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """The calls of each set on the other blocks that list a set of a larger group in its columns.
+
+    The largest group of a column calls on nobody, and is left out before the postings are paired.
+    """
+    sized = attach(labels, labels.groupBy("component").count(), ["component"])
+    entries = postings.select("block", "column", F.inline("sets")).join(sized, "signature", "left")
+    rank = F.struct(F.coalesce("count", F.lit(1)), F.coalesce("component", "signature"))
+    hosts = _posted(entries.withColumn("rank", rank), "rank").withColumn(
+        "top", F.array_max("sets.rank")
+    )
+    outranked = F.array_min("sets.rank") < F.max("top").over(Window.partitionBy("column"))
+    guests = hosts.withColumn("outranked", outranked).where("outranked")
+    return (
+        guests.select(F.col("block").alias("origin"), "column", "sets")
+        .join(hosts.drop("sets"), "column")
+        .withColumn("sets", F.filter("sets", lambda guest: guest["rank"] < F.col("top")))
+        .where((F.col("origin") != F.col("block")) & (F.size("sets") > 0))
+    )
 
-    def per_set(column: str) -> DataFrame:
-        return linkable.select("signature", "n_shingles", column).dropDuplicates(["signature"])
 
-    prefixes = per_set("prefix").join(placed, "signature")
-    visits = materialize(_visits(prefixes, threshold, tile_entries))
+def _seats(hosts: DataFrame, visits: DataFrame) -> DataFrame:
+    """Who is in which tile: each visitor in its lane, and a block's residents in all its lanes."""
     last_lanes = visits.groupBy("block").agg(F.max("lane").alias("last_lane"))
     lanes = F.sequence(F.lit(0), F.coalesce("last_lane", F.lit(0)))
-    residents = placed.join(last_lanes, "block", "left").select(
+    residents = hosts.join(last_lanes, "block", "left").select(
         "signature", "block", F.explode(lanes).alias("lane"), F.lit(True).alias("resident")
     )
-    seats = residents.unionByName(visits.withColumn("resident", F.lit(False)))
-    rows = per_set("shared").join(placed.select("signature", "first_id", "copies"), "signature")
-    return rows.join(seats, "signature").groupBy("block", "lane")
+    return residents.unionByName(visits.withColumn("resident", F.lit(False)))
+
+
+def _labels(summaries: DataFrame) -> DataFrame:
+    """The `component` of each `signature` that has a link."""
+    forest = summaries.select(F.col("signature").alias("source"), F.col("leader").alias("target"))
+    return connected_components(forest).withColumnRenamed("node", "signature")
 
 
 def _classes(sets: DataFrame, summaries: DataFrame) -> DataFrame:
     """Each set's smallest id, the smallest id of its group, and the links of its documents."""
-    forest = summaries.select(F.col("signature").alias("source"), F.col("leader").alias("target"))
-    labels = connected_components(forest).withColumnRenamed("node", "signature")
     links = summaries.groupBy("signature").agg(F.sum("n_linked").alias("n_linked"))
     labelled = materialize(
-        sets.join(labels, "signature", "left")
+        sets.join(_labels(summaries), "signature", "left")
         .join(links, "signature", "left")
         .select(
             "signature",
