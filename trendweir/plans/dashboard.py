@@ -2,9 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from trendweir.functions.labels import lookup
 from trendweir.functions.numbers import wide
 from trendweir.operators.aggregates import top_rows
 from trendweir.plans.feeds import TRENDING_JOB, VIDEO_JOB
@@ -23,20 +24,25 @@ def refresh_dashboard(warehouse: Warehouse, bars: int = BARS) -> None:
     A label without a finite value has no bar. Each bar also says how many labels its panel had to
     choose from, and how many rows the panel's table holds.
     """
+    is_finite = F.abs("value") < float("inf")
+    measures = F.count_if(is_finite).alias("panel_labels"), F.sum("rows").alias("table_rows")
+    sizes = {name: Observation() for name in _panels()}
     panels = (
-        _panel(name, warehouse.read(table), label, value)
+        _panel(name, warehouse.read(table), label, value).observe(sizes[name], *measures)
         for name, (table, label, value) in _panels().items()
     )
+    # The tasks that store the labels also count them. With no shuffle between the two, Spark
+    # counts a task that is run again only once.
     values = materialize(reduce(DataFrame.unionByName, panels))
-    is_finite = F.abs("value") < float("inf")
-    sizes = values.groupBy("panel").agg(
-        F.count_if(is_finite).alias("panel_labels"), F.sum("rows").alias("table_rows")
-    )
+
+    def size(measure: str) -> Column:
+        by_panel = {name: observed.get[measure] for name, observed in sizes.items()}
+        return lookup(F.col("panel"), by_panel).cast("long").alias(measure)
+
     order = [F.desc("value"), F.asc_nulls_last("label")]
     highest = top_rows(values.where(is_finite), ["panel"], order, bars, "bar_rank")
-    warehouse.replace(
-        DASHBOARD, highest.select("panel", "bar_rank", "label", "value").join(sizes, "panel")
-    )
+    columns = "panel", "bar_rank", "label", "value", size("panel_labels"), size("table_rows")
+    warehouse.replace(DASHBOARD, highest.select(*columns))
 
 
 def _panels() -> dict[str, tuple[str, str, Column]]:
