@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,39 @@ def test_the_median_year_is_taken_before_small_listings_go(spark, space, export,
     assert_rows(space.warehouse.read(listings.COUNTRY_PRICES), COUNTRY_PRICES)
 
 
+def test_of_a_small_listing_only_the_year_is_stored(spark, space, export):
+    with patch.object(listings, "materialize", wraps=listings.materialize) as materialize:
+        listings.load_listings(spark, export, space.warehouse, min_area=120)
+    stored = materialize.call_args.args[0].drop("floor")
+    large = [("A", "200 m²", 200000.0, None), ("B", "150 m²", None, None)]
+    years = [(None, None, None, year) for year in (1990.0, 2000.0, 2011.0, 2020.0)]
+    assert_rows(stored, large + years)
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("min_area", [-1, 100, 1000])
+def test_odd_listings_load_as_from_the_whole_export(spark, space, tmp_path, multiline, min_area):
+    # Made up for the test: repeated, empty, short and corrupted lines, and a dotted column name.
+    lines = [
+        "listing_id,country,apartment_total_area,price_in_usd,building_construction_year,floor.no",
+        *["1,A,50 m²,1,1900,x"] * 3,
+        *["2,,200 m²,4,,y"] * 2,
+        '3,"",101,NaN,NaN,',
+        "4,A,,1,1950.9,",
+        "5,A,300 m²,cheap,2020,z",
+        "6,B,100 m²,1,1e12,",
+        "7,B,0 m²,1,,",
+        "8,B,150 m²",
+        ",,,,,",
+    ]
+    path = tmp_path / "odd.csv"
+    path.write_text("\n".join(lines), encoding="utf-8")
+    listings.load_listings(spark, str(path), space.warehouse, min_area, multiline)
+    large = listings.large_listings(listings.read_export(spark, str(path), multiline), min_area)
+    assert_rows(space.warehouse.read(listings.LARGE_LISTINGS), large)
+    assert_rows(space.warehouse.read(listings.COUNTRY_PRICES), listings.country_prices(large))
+
+
 def test_a_rerun_completes_a_load_that_stopped_between_its_tables(spark, space, export):
     warehouse = UnreliableWarehouse(space.warehouse, listings.COUNTRY_PRICES, Fault.BEFORE_WRITE)
     with pytest.raises(Outage):

@@ -66,7 +66,7 @@ def load_listings(
 ) -> None:
     """Replace both warehouse tables from a CSV export, which is parsed once."""
     with scratch_scope(spark):
-        raw = materialize(read_export(spark, path, multiline))
+        raw = materialize(_trim_small_listings(read_export(spark, path, multiline), min_area))
         replace_listing_tables(raw, warehouse, min_area)
 
 
@@ -77,3 +77,14 @@ def replace_listing_tables(
     with cached(large_listings(raw, min_area)) as large:
         warehouse.replace(LARGE_LISTINGS, large)
         warehouse.replace(COUNTRY_PRICES, country_prices(large))
+
+
+def _trim_small_listings(raw: DataFrame, min_area: float) -> DataFrame:
+    """A listing that is not large only adds its year to the median, so little of it is stored.
+
+    Without a year it goes, and with one its other declared columns become null.
+    """
+    is_large = first_number(F.col(_AREA)) > min_area
+    details = [name for name in LISTINGS_RAW.names if name in raw.columns and name != _YEAR]
+    needed = raw.where(F.col(_YEAR).isNotNull() | is_large)
+    return needed.withColumns({name: F.when(is_large, F.col(name)) for name in details})
