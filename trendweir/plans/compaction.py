Count raw records while compacting them

Symptom: compact_raw_zone read the whole raw JSON zone twice: once to compact it, and once more only to count each day's records for the report.
Fix: The grouping that removes copies now counts them and stores the count as landed_copies, an added column that compacted_records leaves out by default. The report sums it for the folders just compacted, and still counts the lines of any others.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 432 -> 452 s, shuffle 1.97 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 2.80 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1494 -> 1490 s, shuffle 11.93 -> 12.25 GB, spill 0.00 -> 0.00 GB, read 29.85 -> 16.87 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 439 -> 388 s, shuffle 1.96 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 2.79 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -11,18 +11,22 @@ from trendweir.functions.json_text import parse_record, payload_text
 from trendweir.functions.text import first_match
 from trendweir.functions.times import utc_day
 from trendweir.operators.rows import expand_struct
-from trendweir.schemas import DATE, combined, struct
+from trendweir.schemas import DATE, LONG, combined, struct
 from trendweir.sources import filesystem
 from trendweir.sources.files import read_parquet, write_partitions
 from trendweir.sources.lake import RAW_SCHEMAS, RECORD_KEY, Lake
 
+# Stored beside each compacted record: how often the raw zone held it when it was compacted.
+_COPIES = "landed_copies"
 
-def compact(spark: SparkSession, lake: Lake, feed: str, days: Sequence[date] = ()) -> None:
+
+def compact(spark: SparkSession, lake: Lake, feed: str, days: Sequence[date] = ()) -> list[str]:
     """Rewrite these landing days, by default all, with one copy of each batch stored twice.
 
     Other days are neither read nor touched, and the raw zone stays as it is, so after a stop the
     job is simply run again. It fails on a raw file outside a day's folder, and on a record without
-    batch, slot or a landing time of that day, rather than leave them out.
+    batch, slot or a landing time of that day, rather than leave them out. It returns the raw
+    folders that it has read.
     """
     zone = lake.raw(feed)
     for level, expected in ((f"{zone}/[^_.]*", "/batch="), (f"{zone}/*/[^_.]*", "/landed_day=")):
@@ -35,35 +39,53 @@ def compact(spark: SparkSession, lake: Lake, feed: str, days: Sequence[date] = (
     is_named = F.col("batch_id").isNotNull() & F.col("slot").isNotNull()
     is_placed = is_named & file.contains(F.concat(F.lit("/landed_day="), day.cast("string")))
     refusal = F.raise_error(F.concat(file, F.lit(" holds a record that cannot be compacted")))
-    records = landed.withColumn("landed_day", F.when(is_placed, day).otherwise(refusal)).distinct()
+    checked = landed.withColumn("landed_at", F.when(is_placed, landed.landed_at).otherwise(refusal))
+    unique = checked.groupBy(*landed.columns).agg(F.count("*").alias(_COPIES))
+    records = unique.withColumn("landed_day", day)
     # Rebalancing gathers a small day into one file and splits a large one over many tasks.
     write_partitions(records.hint("rebalance", "landed_day"), lake.compacted(feed), ["landed_day"])
+    return folders
+
 
+def compacted_records(
+    spark: SparkSession, lake: Lake, feed: str, with_copies: bool = False
+) -> DataFrame:
+    """The table that `compact` writes, on request with each record's `landed_copies`."""
+    schema = combined(RAW_SCHEMAS[feed], struct(landed_day=DATE)).add(_COPIES, LONG)
+    records = read_parquet(spark, lake.compacted(feed), schema)
+    return records if with_copies else records.drop(_COPIES)
 
-def compacted_records(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
-    """The table that `compact` writes."""
-    schema = combined(RAW_SCHEMAS[feed], struct(landed_day=DATE))
-    return read_parquet(spark, lake.compacted(feed), schema)
 
+def compaction_report(
+    spark: SparkSession, lake: Lake, feed: str, counted: Sequence[str] = ()
+) -> DataFrame:
+    """Per day, the records before and after compaction, and checksums of the titles kept.
 
-def compaction_report(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
-    """Per day, the records before and after compaction, and checksums of the titles kept."""
+    `counted` takes the folders that `compact` has just returned. It has counted their records, so
+    only the raw zone's other folders are read.
+    """
+    uncounted = sorted(set(_day_folders(spark, lake, feed)) - set(counted))
     # A raw record is a line, so counting them needs no parsing.
-    lines = spark.read.text(_day_folders(spark, lake, feed), recursiveFileLookup=True)
+    lines = spark.read.text(uncounted, recursiveFileLookup=True)
     files = lines.groupBy(F.input_file_name().alias("file")).count()
     day = first_match(F.col("file"), r"landed_day=([0-9-]+)/[^/]*\z").cast("date")
     before = files.groupBy(day.alias("landed_day")).agg(F.sum("count").alias("landed_records"))
+    counted_days = sorted({folder.rpartition("=")[2] for folder in counted})
+    is_counted = F.col("landed_day").cast("string").isin(counted_days)
     after = (
-        compacted_records(spark, lake, feed)
+        compacted_records(spark, lake, feed, with_copies=True)
         .groupBy("landed_day")
         .agg(
+            F.when(is_counted, F.sum(_COPIES)).alias(_COPIES),
             F.count("*").alias("kept_records"),
             F.count_distinct("batch_id").alias("batches"),
             F.count_if(F.col("title").isNull()).alias("null_titles"),
             F.sum(F.length("title")).alias("title_chars"),
         )
     )
-    return before.join(after, "landed_day", "left").fillna(0)
+    days = before.join(after, "landed_day", "full").fillna(0)
+    report = days.withColumn("landed_records", F.col("landed_records") + F.col(_COPIES))
+    return report.where(F.col("landed_records") > 0).drop(_COPIES)
 
 
 def lake_inventory(spark: SparkSession, lake: Lake, received: DataFrame) -> DataFrame:

@@ -138,8 +138,8 @@ def compact_raw_zone(spark: SparkSession, archive: str) -> DataFrame:
     lake = Workspace.scratch(spark).lake
     for name, records in deliveries(read_table(spark, archive, "videos_raw"), "landed_at").items():
         lake.land(records, VIDEOS, name)
-    compaction.compact(spark, lake, VIDEOS)
-    return compaction.compaction_report(spark, lake, VIDEOS)
+    counted = compaction.compact(spark, lake, VIDEOS)
+    return compaction.compaction_report(spark, lake, VIDEOS, counted)
 
 
 def publish_lake_records(spark: SparkSession, archive: str) -> DataFrame:
