@@ -17,7 +17,7 @@ from trendweir.plans import listings, queries
 from trendweir.sources import jdbc
 from trendweir.sources.archive import read_table, stream_table
 from trendweir.sources.files import write_csv
-from trendweir.sources.tables import replacing
+from trendweir.sources.tables import ReplacedTable, replacing
 from trendweir.sources.warehouse import open_warehouse, require_folder
 from trendweir.sql_twins import twin_sql
 from trendweir.streaming.aggregates import CURRENT_VIDEOS, both_topics
@@ -43,6 +43,27 @@ def test_replacing_changes_rows_and_columns(spark, warehouse):
     assert rows(warehouse.read("things")) == [(1, "é😀\n'"), (2, None)]
 
 
+def test_opening_a_replaced_folder_table_runs_no_job(spark, space):
+    space.warehouse.replace("things", frame(spark, SCHEMA, [(1, "a")]))
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs = scheduler.numTotalJobs()
+    assert space.warehouse.read("things").columns == ["id", "text"]
+    assert scheduler.numTotalJobs() == jobs
+
+
+@pytest.mark.parametrize("records", [[], [(None, None, None), *[(1, ["", None], {"a": 1.5})] * 2]])
+def test_a_version_reads_alike_with_and_without_a_logged_schema(spark, space, records):
+    things = frame(spark, "id int, tags array<string>, `a.b` struct<a: double>", records)
+    things = things.withColumn("never_null", F.lit(1).cast("decimal(28,0)"))
+    table = ReplacedTable(spark, f"{space.root}/things")
+    table.propose(table.write(things, "version"))
+    table.commit()
+    inferred = table.read()
+    table.replace(things)
+    assert table.read().schema == inferred.schema
+    assert rows(table.read()) == rows(inferred) == rows(things)
+
+
 def test_a_replace_that_fails_midway_leaves_the_previous_rows(spark, warehouse):
     warehouse.replace("things", frame(spark, SCHEMA, [(1, "old")]))
     with pytest.raises(PySparkException, match="Outage"):

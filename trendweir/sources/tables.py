@@ -37,12 +37,14 @@ class ReplacedTable(BatchLog):
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         folder = self.write(rows, "version")
-        self.propose(folder)
+        self.propose(folder, schema=rows.schema.jsonValue())
         self.commit()
 
     def read(self) -> DataFrame:
-        """The rows of the newest version."""
-        return self.spark.read.parquet(f"{self.path}/{self.newest()['name']}")
+        """The rows of the newest version. If the log lacks its schema, a Spark job infers it."""
+        version = self.newest()
+        schema = StructType.fromJson(version["schema"]) if "schema" in version else None
+        return self.spark.read.load(f"{self.path}/{version['name']}", "parquet", schema)
 
 
 class BatchTable(BatchLog):
